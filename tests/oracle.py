@@ -33,7 +33,8 @@ def _norm(v):
             return None
         if math.isinf(v):
             return float(v)
-        return float(f"{float(v):.9g}")
+        f = float(f"{float(v):.9g}")
+        return int(f) if f.is_integer() and abs(f) < 2**53 else f
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, decimal.Decimal):
@@ -44,7 +45,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
