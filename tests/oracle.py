@@ -15,14 +15,17 @@ TABLES = ["hourly_lines", "view_messages", "daily_lines", "topic_requests", "new
           "crawled_pages", "news_articles", "attention_weights"]
 
 
-def duck_rows(sql: str, tables_dir: str) -> pd.DataFrame:
+def duck_rows(sql: str, tables_dir: str):
+    """Column names and rows of the SQL result over the stored tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -50,8 +53,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
     if v is pd.NaT:
@@ -64,18 +69,16 @@ def _norm(v):
     return v
 
 
-def normalized(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = [tuple(_norm(r[c]) for c in columns) for _, r in frame.iterrows()]
-    return sorted(rows, key=repr)
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
 def assert_same(spark_df, sql: str, tables_dir: str, max_show: int = 5) -> int:
     """Assert equal columns and equal multisets of rows; return the row count."""
-    got = spark_df.toPandas()
-    want = duck_rows(sql, tables_dir)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    cols = list(got.columns)
-    g, w = normalized(got, cols), normalized(want, cols)
+    got_cols, got = spark_df.columns, [tuple(r) for r in spark_df.collect()]
+    want_cols, want = duck_rows(sql, tables_dir)
+    assert list(got_cols) == list(want_cols), (got_cols, want_cols)
+    g, w = normalized(got), normalized(want)
     if g != w:
         gs, ws = set(map(repr, g)), set(map(repr, w))
         only_got = [r for r in g if repr(r) not in ws][:max_show]
