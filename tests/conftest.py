@@ -9,6 +9,11 @@ import pytest
 
 from trendlens.session import build_session
 
+# Python workers must import helpers defined in test modules.
+_HERE = os.path.dirname(os.path.abspath(__file__))
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [os.path.dirname(_HERE), _HERE, os.environ.get("PYTHONPATH", "")] if p)
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
