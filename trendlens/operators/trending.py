@@ -162,3 +162,54 @@ def late_message_report(messages: DataFrame, late_after_seconds: int = 7200) ->
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(delay_us > late_after_seconds * 1_000_000).alias("late_messages"),
                  F.floor(F.max(delay_us) / 1_000_000).cast("bigint").alias("max_delay_seconds")))
+
+
+def dgim_estimate(window_count: Column, total_count: Column) -> Column:
+    """The count a DGIM sketch (at most two buckets per size) reports for a window.
+
+    After N unit arrivals the sketch's buckets, newest first, are d_0 buckets
+    of size 1, d_1 of size 2, d_2 of size 4, … where d_i in {1, 2} are the
+    digits of N in bijective base 2 (adding a unit and merging the two oldest
+    of three equal buckets is exactly the carry of that numeral system). With
+    M = N + 1, the first i+1 levels hold ``(M mod 2^(i+1)) + 2^(i+1) - 1``
+    units. The window holds the W newest units; the sketch sums every bucket
+    whose newest unit is inside and counts the oldest such bucket half, which
+    is within 50% of W. This evaluates that answer in closed form, so the
+    sketch never has to be replayed row by row.
+    """
+    m = total_count + F.lit(1)
+
+    def power(i: Column) -> Column:
+        return F.pow(F.lit(2.0), i).cast("bigint")  # exact below 2^63
+
+    def level_total(i: Column) -> Column:
+        size = power(i + 1)
+        return F.pmod(m, size) + size - 1
+
+    level = F.get(F.filter(F.sequence(F.lit(0), F.lit(61)), lambda i: level_total(i) >= window_count), 0)
+    size = power(level)
+    before = F.pmod(m, size) + size - 1
+    end = before + size * F.ceil((window_count - before) / size)
+    return (end - size / F.lit(2.0)).cast("double")
+
+
+def approx_recent_views(messages: DataFrame, as_of: Column | None = None,
+                        horizon_seconds: int = 3600, project: str = "en") -> DataFrame:
+    """Sketch estimates of each title's views in ``(as_of - horizon, as_of]``.
+
+    Two partial aggregates per title (views up to ``as_of``, and inside the
+    window) feed :func:`dgim_estimate`; only titles with views in the window
+    get a row.
+    """
+    rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
+    if as_of is None:
+        as_of = rows.select(F.max("kafka_ts")).scalar()
+    start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
+    in_window = (F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of)
+    counts = (rows.where(F.col("kafka_ts") <= as_of)
+              .groupBy("page_title")
+              .agg(F.sum(F.when(in_window, F.col("views")).otherwise(0)).alias("w"),
+                   F.sum("views").alias("n")))
+    return (counts.where(F.col("w") > 0)
+            .select("page_title",
+                    dgim_estimate(F.col("w"), F.greatest(F.col("n"), F.col("w"))).alias("est_views")))

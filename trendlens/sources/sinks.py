@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_lines(df: DataFrame, path: str, cols: Sequence[str], mode: str = "overwrite") -> str:
+def write_lines(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> str:
     """Write rows as text lines, fields joined by single spaces (nulls skipped)."""
     df.select(F.concat_ws(" ", *[F.col(c) for c in cols]).alias("value")).write.mode(mode).text(path)
     return path
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame
     return spark.read.text(path).select(*[F.get(parts, i).alias(c) for i, c in enumerate(cols)])
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write JSON lines, keeping null fields as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
     return path
@@ -34,7 +34,7 @@ def to_json_text(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("json"))
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = ()) -> str:
     writer = df.write.mode(mode)
     if partition_by:
