@@ -59,6 +59,24 @@ def provider_requests(requests: DataFrame, providers: Sequence[str] = ("newsapi"
                        F.lit(language).alias("language"))
 
 
+# Search endpoints of the registered providers; the transport adds credentials.
+SEARCH_TEMPLATES = {
+    "newsapi": "https://newsapi.org/v2/everything?q={query}&language={language}&sortBy=publishedAt",
+    "marketaux": "https://api.marketaux.com/v1/news/all?search={query}&language={language}",
+}
+
+
+def provider_search_urls(requests: DataFrame) -> DataFrame:
+    """Add each provider request's search URL (the query percent-encoded)."""
+    url = None
+    for name, template in SEARCH_TEMPLATES.items():
+        head, rest = template.split("{query}")
+        middle, tail = rest.split("{language}")
+        built = F.concat(F.lit(head), F.col("query_encoded"), F.lit(middle), F.col("language"), F.lit(tail))
+        url = F.when(F.col("provider") == name, built) if url is None else url.when(F.col("provider") == name, built)
+    return requests.withColumn("url", url)
+
+
 # ---------------------------------------------------------------------------
 # Listings
 
