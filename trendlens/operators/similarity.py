@@ -43,8 +43,17 @@ SEED = 42
 # Corpus and shingles
 
 def corpus(articles: DataFrame) -> DataFrame:
-    """One row per distinct article: article_id, title, document."""
-    distinct = articles.select("article_id", "title", "content").dropDuplicates(["article_id"])
+    """One row per distinct article: article_id, title, document.
+
+    Articles are hash-partitioned on their id into the session's shuffle
+    partition count, which both removes repeated rows without a second
+    shuffle and spreads the CPU-heavy text work over every task (adaptive
+    execution would otherwise merge a few large-but-few-bytes documents into
+    one task).
+    """
+    n = int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = (articles.select("article_id", "title", "content")
+                .repartition(n, "article_id").dropDuplicates(["article_id"]))
     return distinct.select("article_id", "title",
                            F.concat_ws(" ", "title", "content").alias("document"))
 
@@ -76,11 +85,17 @@ def shuffled_corpus(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def shingle_array(document: Column, size: int = SHINGLE_SIZE) -> Column:
-    """Distinct word k-grams of a text, sorted by code point."""
+    """Distinct word k-grams of a text, sorted by code point.
+
+    The word array is zipped with its own shifted copies, so each k-gram is
+    built from one struct in a single pass; the words are extracted once per
+    document, never once per position.
+    """
     w = words(document)
     n = F.size(w)
-    grams = F.transform(F.sequence(F.lit(0), n - size),
-                        lambda i: F.array_join(F.slice(w, i + 1, size), " "))
+    shifted = [w] + [F.slice(w, j + 1, F.greatest(n - j, F.lit(1))) for j in range(1, size)]
+    zipped = F.slice(F.arrays_zip(*shifted), 1, F.greatest(n - (size - 1), F.lit(1)))
+    grams = F.transform(zipped, lambda z: F.concat_ws(" ", *[z[str(j)] for j in range(size)]))
     return F.when(n >= size, F.array_sort(F.array_distinct(grams))).otherwise(
         F.array().cast("array<string>"))
 
