@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from trendlens.operators import news as nw
 from trendlens.operators import summarize as su
 from trendlens.session import scratch_path
-from trendlens.sources.sinks import write_json
+from trendlens.sources import http
+from trendlens.sources.sinks import write_json, write_parquet
 from trendlens.sources.tables import read_table
 
 LISTING_TYPE = ("array<struct<title:string,source_name:string,url:string,url_to_image:string,"
@@ -83,6 +84,16 @@ def digest(requests: DataFrame, responses: DataFrame, pages: DataFrame,
                     "page_summary"))
 
 
+def live_digest(spark: SparkSession, requests: DataFrame, responses: DataFrame,
+                transport: http.Transport, out_dir: str, model: su.Model | None = None) -> DataFrame:
+    """The digest with pages fetched now: each chosen URL is fetched once, stored, then used."""
+    urls = nw.top_article_urls(nw.all_listings(responses)).select("url")
+    pages = write_parquet(http.fetch_pages(urls, transport), f"{out_dir}/pages")
+    out = digest(requests, responses, spark.read.parquet(pages), model)
+    path = write_json(out, f"{out_dir}/digests")
+    return spark.read.schema(out.schema).json(path)
+
+
 def news_digest(spark: SparkSession, tables_dir: str, model: su.Model | None = None) -> DataFrame:
     """The digest job; writes digests as JSON (nulls kept) and returns them."""
     out = digest(read_table(spark, tables_dir, "topic_requests"),

@@ -76,5 +76,11 @@ def fetch_json(requests: DataFrame, transport: Transport, partitions: int = 8) -
 
 
 def fetch_pages(urls: DataFrame, transport: Transport, partitions: int = 8) -> DataFrame:
-    """Page fetches: only status 200 keeps a body; other statuses and errors give null."""
-    return fetch(urls, transport, partitions, body_only_on_200=True).withColumnRenamed("body", "html")
+    """Page fetches: only status 200 keeps a body; other statuses and errors give null.
+
+    Rows have the columns of a stored crawl (fetch_id, url, fetched_at,
+    http_status, html) plus the error text, so they feed extraction directly.
+    """
+    pages = fetch(urls, transport, partitions, body_only_on_200=True).withColumnRenamed("body", "html")
+    return pages.select(F.xxhash64("url", "fetched_at").alias("fetch_id"), "url", "fetched_at",
+                        "http_status", "html", "error")
