@@ -21,8 +21,10 @@ from tests.oracle import assert_same, duck_rows
     (plan.stream_sliding_totals, batch_plan.SLIDING_TOTALS_SQL),
     (plan.trending_leaderboard, batch_plan.TRENDING_LEADERBOARD_SQL),
 ], ids=["stream_window_scores", "stream_sliding_totals", "trending_leaderboard"])
-def test_stream_equals_batch(spark, sf_dir, job, sql):
-    assert assert_same(job(spark, sf_dir), sql, sf_dir) > 0
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_stream_equals_batch(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert assert_same(job(spark, tables_dir), sql, tables_dir) > 0
 
 
 def _split_topic(sf_dir, out_dir, parts):
