@@ -3,9 +3,10 @@
 Each round lets every node take the smallest label among itself and its
 neighbours, then jumps pointers (a node takes its label's label), so labels
 shrink towards the smallest id of the component along paths of doubling
-length. Rounds run until no label changes. Every round's labels are
-checkpointed to the session's checkpoint folder, which cuts lineage and lets
-a lost executor recompute from the last round rather than from the input.
+length. Rounds run until no label changes. Every round's labels are written
+as a table in the session's work folder and read back, which cuts lineage
+(a lost executor recomputes from the last round, not from the input) and
+computes each round exactly once.
 
 Only nodes that have an edge take part in the loop; isolated nodes keep
 their own id. The result does not depend on partitioning or round order.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.session import work_dir
+from trendlens.session import scratch_path
 
 MAX_ROUNDS = 64
 
@@ -31,10 +32,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component) with component = smallest node id in the component."""
     spark = nodes.sparkSession
-    work_dir(spark)  # make sure a checkpoint folder is set
-    adj = undirected(edges).checkpoint()
-    labels = adj.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    base = scratch_path(spark, "components")
+    undirected(edges).write.parquet(f"{base}/edges")
+    adj = spark.read.parquet(f"{base}/edges")
+    adj.select(F.col("a").alias("id")).distinct().withColumn("label", F.col("id")) \
+        .write.parquet(f"{base}/round-0")
+    labels = spark.read.parquet(f"{base}/round-0")
+    for round_no in range(1, max_rounds + 1):
         from_nbrs = (adj.join(labels, adj["a"] == labels["id"])
                      .select(adj["b"].alias("id"), labels["label"]))
         step = (labels.unionByName(from_nbrs)
@@ -42,11 +46,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "id
         target = step.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
         jumped = (step.join(target, step["label"] == target["t_id"], "left")
                   .select("id", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label")))
-                          .alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
+                          .alias("label")))
+        jumped.write.parquet(f"{base}/round-{round_no}")
+        new_labels = spark.read.parquet(f"{base}/round-{round_no}")
+        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        labels = new_labels
         if changed == 0:
             break
     else:
