@@ -186,10 +186,86 @@ def lsh_pairs(signatures: DataFrame, bands: int, rows: int, key: str = "article_
             .select("src", "dst").distinct())
 
 
-def lsh_candidates(signatures: DataFrame, threshold: float = 0.2,
-                   num_perm: int = NUM_PERM) -> DataFrame:
+def lsh_rep_candidates(signatures: DataFrame, threshold: float = 0.2, num_perm: int = NUM_PERM,
+                       key: str = "article_id") -> tuple[DataFrame, DataFrame]:
+    """(members, rep_pairs): LSH candidates among distinct signatures only.
+
+    Identical signatures share every band, so they are collapsed to one
+    representative before the band join; a group of copies then costs one
+    row per band instead of all its pairs in every band.
+    """
+    members = collapse_identical(signatures, "signature", key)
+    reps = signatures.join(members.where(F.col(key) == F.col("rep")).select(key), key)
     bands, rows = band_shape(threshold, num_perm)
-    return lsh_pairs(signatures, bands, rows)
+    return members, lsh_pairs(reps, bands, rows, key)
+
+
+def lsh_candidates(signatures: DataFrame, threshold: float = 0.2,
+                   num_perm: int = NUM_PERM, key: str = "article_id") -> DataFrame:
+    """Candidate pairs of documents sharing a band, identical signatures always paired."""
+    members, rep_pairs = lsh_rep_candidates(signatures, threshold, num_perm, key)
+    return expand_pairs(rep_pairs, members, key).select("src", "dst")
+
+
+# ---------------------------------------------------------------------------
+# Identical sets
+
+def set_fingerprint(set_col: str) -> Column:
+    """A 192-bit fingerprint of an array's exact contents (two independent hashes and the size)."""
+    return F.struct(F.xxhash64(F.col(set_col)).alias("h"),
+                    F.md5(F.array_join(F.col(set_col).cast("array<string>"), "\u0001")).alias("m"),
+                    F.size(F.col(set_col)).alias("n"))
+
+
+def collapse_identical(sets: DataFrame, set_col: str, key: str = "article_id") -> DataFrame:
+    """(key, rep) for every non-empty set: rep = smallest key with an identical set.
+
+    Grouping runs on the fingerprint with a partial ``min``; the join back
+    to members is skew-split by adaptive execution when one group of copies
+    holds a large share of all rows.
+    """
+    keyed = sets.where(F.size(set_col) > 0).select(key, set_fingerprint(set_col).alias("_fp"))
+    reps = keyed.groupBy("_fp").agg(F.min(key).alias("rep"))
+    return keyed.join(reps, "_fp").select(key, "rep")
+
+
+def expand_pairs(rep_pairs: DataFrame, members: DataFrame, key: str = "article_id") -> DataFrame:
+    """Document pairs from representative pairs, plus the pairs inside each group of copies.
+
+    Extra columns of ``rep_pairs`` (such as ``jaccard``) are carried over;
+    copies of one set pair with each other at Jaccard 1.
+    """
+    extra = [c for c in rep_pairs.columns if c not in ("src", "dst")]
+    a = members.select(F.col(key).alias("_a"), F.col("rep").alias("src"))
+    b = members.select(F.col(key).alias("_b"), F.col("rep").alias("dst"))
+    across = (rep_pairs.join(a, "src").join(b, "dst")
+              .select(F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst"), *extra))
+    inside = (a.join(b, a["src"] == b["dst"]).where(F.col("_a") < F.col("_b"))
+              .select(F.col("_a").alias("src"), F.col("_b").alias("dst"),
+                      *[F.lit(1.0).alias(c) if c == "jaccard" else F.lit(None).alias(c) for c in extra]))
+    return across.unionByName(inside)
+
+
+def group_edges(rep_pairs: DataFrame, members: DataFrame, key: str = "article_id") -> DataFrame:
+    """Edges with the same connected components as the expanded pairs.
+
+    Each copy links to its representative (a star, not a clique), and
+    representatives link as paired, so components never see all pairs of a
+    large group of copies.
+    """
+    stars = (members.where(F.col(key) != F.col("rep"))
+             .select(F.col(key).alias("src"), F.col("rep").alias("dst")))
+    return rep_pairs.select("src", "dst").unionByName(stars)
+
+
+def expanded_pair_count(rep_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """One row, ``pairs``: how many document pairs :func:`expand_pairs` yields, without expanding."""
+    sizes = members.groupBy("rep").agg(F.count(F.lit(1)).alias("_g"))
+    across = (rep_pairs.join(sizes.select(F.col("rep").alias("src"), F.col("_g").alias("_gs")), "src")
+              .join(sizes.select(F.col("rep").alias("dst"), F.col("_g").alias("_gd")), "dst")
+              .select((F.col("_gs") * F.col("_gd")).alias("_p")))
+    inside = sizes.select((F.col("_g") * (F.col("_g") - 1) / 2).cast("bigint").alias("_p"))
+    return across.unionByName(inside).agg(F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("pairs"))
 
 
 # ---------------------------------------------------------------------------
@@ -209,9 +285,9 @@ def score_pairs(pairs: DataFrame, sets: DataFrame, set_col: str = "shingles",
             .select("src", "dst", jaccard(F.col("_a"), F.col("_b")).alias("jaccard")))
 
 
-def exact_pairs(sets: DataFrame, threshold: float = 0.2, set_col: str = "shingles",
-                key: str = "article_id") -> DataFrame:
-    """All pairs src < dst with Jaccard >= threshold, computed exactly.
+def prefix_filter_pairs(sets: DataFrame, threshold: float, set_col: str = "shingles",
+                        key: str = "article_id") -> DataFrame:
+    """Pairs src < dst of (distinct) sets with Jaccard >= threshold, exactly.
 
     Prefix filtering: order each set's members by global frequency (rarest
     first); two sets with Jaccard >= t must share a member among the first
@@ -239,6 +315,26 @@ def exact_pairs(sets: DataFrame, threshold: float = 0.2, set_col: str = "shingle
     return scored.where(F.col("jaccard") >= threshold)
 
 
+def exact_rep_pairs(sets: DataFrame, threshold: float = 0.2, set_col: str = "shingles",
+                    key: str = "article_id") -> tuple[DataFrame, DataFrame]:
+    """(members, rep_pairs): exact similar pairs among distinct non-empty sets.
+
+    Copies of one set are collapsed first, so prefix filtering only ever
+    joins distinct sets: a group of copies holding a third of the corpus is
+    one row per prefix member, not all its pairs once per member.
+    """
+    members = collapse_identical(sets, set_col, key)
+    reps = sets.join(members.where(F.col(key) == F.col("rep")).select(key), key)
+    return members, prefix_filter_pairs(reps, threshold, set_col, key)
+
+
+def exact_pairs(sets: DataFrame, threshold: float = 0.2, set_col: str = "shingles",
+                key: str = "article_id") -> DataFrame:
+    """All pairs src < dst with Jaccard >= threshold, computed exactly."""
+    members, rep_pairs = exact_rep_pairs(sets, threshold, set_col, key)
+    return expand_pairs(rep_pairs, members, key)
+
+
 # ---------------------------------------------------------------------------
 # Pairs by equal headline
 

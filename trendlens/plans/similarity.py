@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import similarity as sm
-from trendlens.session import scratch_path
+from trendlens.session import materialize, scratch_path
 from trendlens.sources.sinks import write_parquet
 from trendlens.sources.tables import read_table
 
@@ -30,7 +30,9 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.article_shingles(_docs(spark, tables_dir))
+    """Shingle sets, computed once per job and stored: candidate search,
+    copy collapsing and verification all read them."""
+    return materialize(sm.article_shingles(_docs(spark, tables_dir)), "shingles")
 
 
 def _exact(spark: SparkSession, tables_dir: str, threshold: float = EXACT_THRESHOLD) -> DataFrame:
@@ -42,11 +44,11 @@ def shuffled_corpus(spark: SparkSession, tables_dir: str, seed: int = sm.SEED) -
 
 
 def article_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _shingles(spark, tables_dir)
+    return sm.article_shingles(_docs(spark, tables_dir))
 
 
 def minhash_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.minhash(_shingles(spark, tables_dir), "shingles")
+    return sm.minhash(sm.article_shingles(_docs(spark, tables_dir)), "shingles")
 
 
 def exact_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def exact_similar_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lsh_candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.lsh_candidates(minhash_signatures(spark, tables_dir), EXACT_THRESHOLD)
+    signatures = materialize(minhash_signatures(spark, tables_dir), "signatures")
+    return sm.lsh_candidates(signatures, EXACT_THRESHOLD)
 
 
 def jaccard_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,36 +77,51 @@ def neighbor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = _exact(spark, tables_dir).select("src", "dst").checkpoint()
+    pairs = materialize(_exact(spark, tables_dir).select("src", "dst"), "similar-pairs")
     sets = sm.neighbor_sets(_docs(spark, tables_dir), pairs)
     return sm.group_graph(sets, pairs)
 
 
+def _bucket_edges(spark: SparkSession, tables_dir: str, threshold: float = EXACT_THRESHOLD) -> DataFrame:
+    """Edges with the components of the exact similar pairs (copies as stars)."""
+    members, rep_pairs = sm.exact_rep_pairs(_shingles(spark, tables_dir), threshold)
+    return sm.group_edges(rep_pairs, members)
+
+
 def story_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sm.buckets(_docs(spark, tables_dir), _exact(spark, tables_dir))
+    return sm.buckets(_docs(spark, tables_dir), _bucket_edges(spark, tables_dir))
 
 
 def bucket_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _docs(spark, tables_dir)
-    return sm.bucket_representatives(sm.buckets(docs, _exact(spark, tables_dir)), docs)
+    return sm.bucket_representatives(sm.buckets(docs, _bucket_edges(spark, tables_dir)), docs)
 
 
 def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> DataFrame:
     """Pairs, distinct neighbour sets and buckets per threshold.
 
-    Exact pairs are computed once at the lowest threshold and filtered for
-    the others, since a pair above a higher threshold is above the lowest.
+    Exact pairs among distinct sets are computed once at the lowest
+    threshold, stored, and filtered for the others (a pair above a higher
+    threshold is above the lowest). Pair counts come from group sizes
+    without expanding copies; components see copies as stars.
     """
-    docs = _docs(spark, tables_dir).select("article_id").checkpoint()
-    scored = _exact(spark, tables_dir, min(thresholds)).checkpoint()
+    base = scratch_path(spark, "threshold-sweep")
+    write_parquet(_docs(spark, tables_dir).select("article_id"), f"{base}/ids")
+    members, rep_pairs = sm.exact_rep_pairs(_shingles(spark, tables_dir), min(thresholds))
+    write_parquet(members, f"{base}/members")
+    write_parquet(rep_pairs, f"{base}/rep_pairs")
+    docs = spark.read.parquet(f"{base}/ids")
+    members = spark.read.parquet(f"{base}/members")
+    rep_pairs = spark.read.parquet(f"{base}/rep_pairs")
     stats = None
     for t in thresholds:
-        pairs = scored.where(F.col("jaccard") >= t).select("src", "dst")
+        kept = rep_pairs.where(F.col("jaccard") >= t)
         counts = [
-            pairs.agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit("pairs")),
-            sm.neighbor_groups(sm.neighbor_sets(docs, pairs))
+            sm.expanded_pair_count(kept, members).select(F.col("pairs").alias("value"))
+            .withColumn("metric", F.lit("pairs")),
+            sm.neighbor_groups(sm.neighbor_sets(docs, sm.expand_pairs(kept, members)))
             .agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit("groups")),
-            sm.buckets(docs, pairs).agg(F.countDistinct("bucket_id").alias("value"))
+            sm.buckets(docs, sm.group_edges(kept, members)).agg(F.countDistinct("bucket_id").alias("value"))
             .withColumn("metric", F.lit("buckets")),
         ]
         for c in counts:
@@ -119,7 +137,7 @@ def article_similarity_graph(spark: SparkSession, tables_dir: str,
     """Word-MinHash article graph; writes node and edge tables, returns edges."""
     docs = _docs(spark, tables_dir)
     word_sets = docs.select("article_id", sm.word_set(F.col("document")).alias("words"))
-    sigs = sm.minhash(word_sets, "words").checkpoint()
+    sigs = materialize(sm.minhash(word_sets, "words"), "word-signatures")
     cand = sm.lsh_pairs(sigs, GRAPH_BANDS, GRAPH_ROWS)
     left = sigs.select(F.col("article_id").alias("src"), F.col("signature").alias("_a"))
     right = sigs.select(F.col("article_id").alias("dst"), F.col("signature").alias("_b"))
@@ -137,16 +155,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str, seed: int = sm.S
 
     Seeded corpus order -> 5-word shingles -> 128-slot signatures (written
     for reuse) -> LSH candidates at 0.2 -> connected components. The group
-    graph's nodes and candidate edges are written beside the signatures.
+    graph's nodes and edges are written beside the signatures; copies of one
+    signature are linked to their representative rather than to each other.
     """
     out = scratch_path(spark, "near-duplicates")
     docs = sm.shuffled_corpus(_docs(spark, tables_dir), seed)
     shingles = sm.article_shingles(docs)
     write_parquet(sm.minhash(shingles, "shingles"), f"{out}/signatures")
     sigs = spark.read.parquet(f"{out}/signatures")
-    pairs = sm.lsh_candidates(sigs, EXACT_THRESHOLD)
+    members, rep_pairs = sm.lsh_rep_candidates(sigs, EXACT_THRESHOLD)
     write_parquet(docs.select(F.col("article_id").alias("id"), "doc_id"), f"{out}/nodes")
-    write_parquet(pairs, f"{out}/edges")
+    # Candidate pairs between distinct signatures, plus each copy linked to its
+    # representative: the same components as all candidate pairs.
+    write_parquet(sm.group_edges(rep_pairs, members), f"{out}/edges")
     bucketed = sm.buckets(docs.select("article_id"), spark.read.parquet(f"{out}/edges"))
     write_parquet(bucketed, f"{out}/buckets")
     return spark.read.parquet(f"{out}/buckets")

@@ -80,3 +80,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a table under the work folder and return it read back.
+
+    Cuts lineage like a reliable checkpoint, but computes ``df`` once (an
+    uncached checkpoint computes it twice: once to count, once to write).
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
