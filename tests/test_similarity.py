@@ -128,3 +128,42 @@ def test_shuffled_corpus_ids(spark, sf_dir):
     assert again == {r.article_id: r.doc_id for r in rows}
     other = {r.article_id: r.doc_id for r in plan.shuffled_corpus(spark, sf_dir, seed=8).collect()}
     assert other != again
+
+
+def test_rep_level_sets_and_graph_by_hand(spark):
+    # Made-up corpus: docs 1-3 are copies, 4 is close to them, 5 is close to 4, 6 is unrelated,
+    # 7 is too short to have shingles.
+    base = "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10"
+    rows = [(1, "t", base), (2, "t", base), (3, "t", base), (4, "u", base + " x1"),
+            (5, "v", "w6 w7 w8 w9 w10 x1 y1 y2"), (6, "z", "q1 q2 q3 q4 q5 q6"), (7, "s", "short")]
+    docs = _docs(spark, rows)
+    sh = sm.article_shingles(docs)
+    full = {(r.src, r.dst) for r in sm.exact_pairs(sh, 0.2).collect()}
+    members, rep_pairs = sm.exact_rep_pairs(sh, 0.2)
+    ids = docs.select("article_id")
+    want_groups = sorted(tuple(r.members) for r in sm.neighbor_groups(
+        sm.neighbor_sets(ids, sm.exact_pairs(sh, 0.2))).collect())
+    got_groups = sorted(tuple(r.members) for r in sm.rep_neighbor_groups(
+        sm.rep_neighbor_sets(ids, members, rep_pairs)).collect())
+    assert got_groups == want_groups
+    pairs_df = sm.exact_pairs(sh, 0.2).select("src", "dst")
+    want_edges = sorted(tuple(r) for r in sm.group_graph(sm.neighbor_sets(ids, pairs_df), pairs_df).collect())
+    got_edges = sorted(tuple(r) for r in sm.rep_group_graph(ids, members, rep_pairs).collect())
+    assert got_edges == want_edges
+    assert {(1, 2), (1, 3), (2, 3)} <= full
+    count = sm.expanded_pair_count(rep_pairs, members).first().pairs
+    assert count == len(full)
+
+
+def test_large_group_of_copies(spark):
+    # Made-up corpus where one story is copied 120 times next to 40 unrelated ones.
+    story = " ".join(f"s{i}" for i in range(30))
+    rows = [(i, "copy", story) for i in range(120)]
+    rows += [(1000 + i, f"o{i}", " ".join(f"o{i}w{j}" for j in range(12))) for i in range(40)]
+    docs = _docs(spark, rows)
+    sh = sm.article_shingles(docs)
+    members, rep_pairs = sm.exact_rep_pairs(sh, 0.2)
+    assert rep_pairs.count() == 0
+    assert sm.exact_pairs(sh, 0.2).count() == 120 * 119 // 2
+    b = {r.article_id: r.bucket_id for r in sm.buckets(docs, sm.group_edges(rep_pairs, members)).collect()}
+    assert all(b[i] == 0 for i in range(120)) and all(b[1000 + i] == 1000 + i for i in range(40))

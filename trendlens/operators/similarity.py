@@ -407,6 +407,74 @@ def group_graph(sets: DataFrame, pairs: DataFrame, key: str = "article_id") -> D
             .select("src", "dst", "label_src", "label_dst"))
 
 
+def _all_members(ids: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """(key, rep) for every article; an article without shingles is its own rep."""
+    return (ids.select(key).distinct().join(members, key, "left")
+            .select(key, F.coalesce(F.col("rep"), F.col(key)).alias("rep")))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return (pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+            .unionByName(pairs.select(F.col("dst").alias("a"), F.col("src").alias("b"))))
+
+
+def rep_neighbor_sets(ids: DataFrame, members: DataFrame, rep_pairs: DataFrame,
+                      key: str = "article_id") -> DataFrame:
+    """(rep, members): the neighbour set shared by every copy of a representative.
+
+    A copy's set is its own group of copies plus the groups of every similar
+    representative, the same for all copies, so it is built once per
+    representative rather than once per article.
+    """
+    everyone = _all_members(ids, members, key)
+    own = everyone.select(F.col("rep").alias("r"), F.col(key).alias("m"))
+    via = (_both_ways(rep_pairs).join(everyone.select(F.col("rep").alias("b"), F.col(key).alias("m")), "b")
+           .select(F.col("a").alias("r"), "m"))
+    return (own.unionByName(via).groupBy("r").agg(F.array_sort(F.collect_list("m")).alias("members"))
+            .select(F.col("r").alias("rep"), "members"))
+
+
+def rep_neighbor_groups(sets: DataFrame) -> DataFrame:
+    """Distinct neighbour sets; group_id = smallest article owning the set."""
+    return (sets.groupBy("members").agg(F.min("rep").alias("group_id"))
+            .select("group_id", "members", F.size("members").cast("int").alias("size")))
+
+
+def rep_group_graph(ids: DataFrame, members: DataFrame, rep_pairs: DataFrame,
+                    key: str = "article_id") -> DataFrame:
+    """Edges between any two members of a neighbour set, with group labels.
+
+    Work happens between representatives: two representatives are linked
+    when similar or similar to a common one, and a group of two or more
+    copies links to itself. Only the final expansion to articles produces
+    one row per output edge, so a large group of copies costs its output
+    size, never more.
+    """
+    everyone = _all_members(ids, members, key)
+    both = _both_ways(rep_pairs)
+    two_step = (both.alias("x").join(both.alias("y"), F.col("x.a") == F.col("y.a"))
+                .where(F.col("x.b") != F.col("y.b"))
+                .select(F.least("x.b", "y.b").alias("ra"), F.greatest("x.b", "y.b").alias("rb")))
+    sizes = everyone.groupBy("rep").agg(F.count(F.lit(1)).alias("_g"))
+    selfs = sizes.where(F.col("_g") >= 2).select(F.col("rep").alias("ra"), F.col("rep").alias("rb"))
+    rep_edges = (rep_pairs.select(F.col("src").alias("ra"), F.col("dst").alias("rb"))
+                 .unionByName(two_step).unionByName(selfs).distinct())
+    a = everyone.select(F.col(key).alias("_a"), F.col("rep").alias("ra"))
+    b = everyone.select(F.col(key).alias("_b"), F.col("rep").alias("rb"))
+    edges = (rep_edges.join(a, "ra").join(b, "rb")
+             .where((F.col("ra") != F.col("rb")) | (F.col("_a") < F.col("_b")))
+             .select(F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst")))
+    sets = rep_neighbor_sets(ids, members, rep_pairs, key)
+    gid = sets.join(rep_neighbor_groups(sets).select("members", "group_id"), "members").select("rep", "group_id")
+    holders = (both.join(gid.withColumnRenamed("rep", "b"), "b").select(F.col("a").alias("rep"), "group_id")
+               .unionByName(gid))
+    rep_label = holders.groupBy("rep").agg(F.max("group_id").alias("label"))
+    label = everyone.join(rep_label, "rep").select(key, "label")
+    return (edges.join(label.select(F.col(key).alias("src"), F.col("label").alias("label_src")), "src")
+            .join(label.select(F.col(key).alias("dst"), F.col("label").alias("label_dst")), "dst")
+            .select("src", "dst", "label_src", "label_dst"))
+
+
 def buckets(ids: DataFrame, pairs: DataFrame, key: str = "article_id") -> DataFrame:
     """(key, bucket_id): connected components over all articles."""
     comps = connected_components(ids.select(key), pairs.select("src", "dst"), node_col=key)

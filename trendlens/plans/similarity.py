@@ -72,14 +72,15 @@ def cosine_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sets = sm.neighbor_sets(_docs(spark, tables_dir), _exact(spark, tables_dir))
-    return sm.neighbor_groups(sets)
+    members, rep_pairs = sm.exact_rep_pairs(_shingles(spark, tables_dir), EXACT_THRESHOLD)
+    sets = sm.rep_neighbor_sets(_docs(spark, tables_dir), members, rep_pairs)
+    return sm.rep_neighbor_groups(sets)
 
 
 def group_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = materialize(_exact(spark, tables_dir).select("src", "dst"), "similar-pairs")
-    sets = sm.neighbor_sets(_docs(spark, tables_dir), pairs)
-    return sm.group_graph(sets, pairs)
+    members, rep_pairs = sm.exact_rep_pairs(_shingles(spark, tables_dir), EXACT_THRESHOLD)
+    rep_pairs = materialize(rep_pairs.select("src", "dst"), "similar-rep-pairs")
+    return sm.rep_group_graph(_docs(spark, tables_dir), members, rep_pairs)
 
 
 def _bucket_edges(spark: SparkSession, tables_dir: str, threshold: float = EXACT_THRESHOLD) -> DataFrame:
@@ -119,7 +120,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> D
         counts = [
             sm.expanded_pair_count(kept, members).select(F.col("pairs").alias("value"))
             .withColumn("metric", F.lit("pairs")),
-            sm.neighbor_groups(sm.neighbor_sets(docs, sm.expand_pairs(kept, members)))
+            sm.rep_neighbor_groups(sm.rep_neighbor_sets(docs, members, kept))
             .agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit("groups")),
             sm.buckets(docs, sm.group_edges(kept, members)).agg(F.countDistinct("bucket_id").alias("value"))
             .withColumn("metric", F.lit("buckets")),
