@@ -60,3 +60,22 @@ def test_default_model_limits_length(spark, sf_dir):
     assert out and all(r.summary is not None and len(r.summary.split()) <= 250 for r in out)
     long_ones = [r for r in out if r.summary and len(r.summary.split()) >= 200]
     assert long_ones or all(len(r.summary.split()) < 200 for r in out)
+
+
+def test_trending_digest_with_identity_model(spark, sf_dir):
+    from trendlens.plans import news as news_plan
+    rows = {r.page_title: r for r in plan.trending_digest(spark, sf_dir, model=identity).collect()}
+    board = news_plan.tr.trending_topics(news_plan.parsed_messages(spark, sf_dir), k=100).collect()
+    assert set(rows) == {r.page_title for r in board}
+    links = {}
+    for r in news_plan.trending_news_links(spark, sf_dir).collect():
+        links.setdefault(r.page_title, []).append((r.article_rank, r.article_id))
+    arts = {r.article_id: r for r in spark.read.parquet(f"{sf_dir}/news_articles.parquet").collect()}
+    for title, row in rows.items():
+        want = [a for _, a in sorted(links.get(title, []))]
+        assert row.article_ids == want
+        if want:
+            texts = [" \n ".join(x for x in (arts[a].title, arts[a].content) if x is not None) for a in want]
+            assert row.page_summary == "\n".join(texts)
+        else:
+            assert row.page_summary is None

@@ -28,3 +28,10 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert assert_same(job(spark, tables_dir), sql, tables_dir) > 0
+
+
+def test_skipped_files_report(spark, sf_dir):
+    from trendlens.operators import pageviews as pv
+    lines = spark.read.parquet(f"{sf_dir}/hourly_lines.parquet")
+    skipped = {r.file_name for r in pv.skipped_hourly_files(lines).collect()}
+    assert "notes.gz" in skipped and all(not n.startswith("pageviews-202403") for n in skipped)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import news as nw
 from trendlens.operators import summarize as su
+from trendlens.operators import trending as tr
+from trendlens.plans import news as news_plan
+from trendlens.plans.trending import parsed_messages
 from trendlens.session import scratch_path
 from trendlens.sources import http
 from trendlens.sources.sinks import write_json, write_parquet
@@ -129,3 +132,31 @@ TOP_ATTRIBUTED_TOKENS_SQL = "WITH " + _MEANS_SQL_CTE + r"""
 SELECT doc_id, CAST(r AS INTEGER) AS rank, pos, token, attribution FROM (
   SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY mean_weight DESC, pos) AS r
   FROM attributed WHERE mean_weight IS NOT NULL) WHERE r <= 5"""
+
+
+def trending_digest(spark: SparkSession, tables_dir: str, model: su.Model | None = None,
+                    k: int = 5) -> DataFrame:
+    """Digest of the trending leaderboard from the stored article corpus.
+
+    For each of the top 100 titles: the k newest stored articles that
+    mention it as a phrase, each summarised once (an article linked to
+    several titles is summarised once), then those summaries joined in
+    order and summarised again. Titles without articles keep their row with
+    an empty list and a null summary.
+    """
+    board = tr.trending_topics(parsed_messages(spark, tables_dir), k=100).select("rank", "page_title")
+    links = news_plan.trending_news_links(spark, tables_dir, k=k)
+    articles = (read_table(spark, tables_dir, "news_articles")
+                .select("article_id", "title", "content").dropDuplicates(["article_id"]))
+    linked = links.select("article_id").distinct().join(articles, "article_id")
+    texts = linked.select("article_id", F.concat_ws(" \n ", "title", "content").alias("input_text"))
+    summaries = su.summarize_articles(texts, "input_text", model).select("article_id", "summary")
+    per_title = links.join(summaries, "article_id")
+    topics = su.summarize_topics(per_title.withColumnRenamed("page_title", "title_key"),
+                                 "title_key", "article_rank", model)
+    ids = links.groupBy("page_title").agg(su.ordered_list("article_rank", "article_id").alias("_ids"))
+    return (board.join(ids, "page_title", "left")
+            .join(topics.select(F.col("title_key").alias("page_title"), "page_summary"), "page_title", "left")
+            .select("rank", "page_title",
+                    F.coalesce("_ids", F.array().cast("array<bigint>")).alias("article_ids"),
+                    "page_summary"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
+from trendlens.session import scratch_path
+from trendlens.sources.sinks import write_parquet
 from trendlens.sources.tables import read_table, read_view_messages
 
 
@@ -74,7 +76,10 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_hourly_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsed_hourly(spark, tables_dir)
+    """Typed hourly rows; files skipped for unusable names are reported beside them."""
+    lines = read_table(spark, tables_dir, "hourly_lines")
+    write_parquet(pv.skipped_hourly_files(lines), scratch_path(spark, "skipped-hourly-files"))
+    return pv.parse_hourly_lines(lines)
 
 
 def hourly_top_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
