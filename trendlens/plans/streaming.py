@@ -39,8 +39,12 @@ def stream_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_event_time_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-event-scores")
-    sj.stream_event_time_scores(_messages_stream(spark, tables_dir), f"{base}/windows",
-                                f"{base}/checkpoint").awaitTermination()
+    query = sj.stream_event_time_scores(_messages_stream(spark, tables_dir), f"{base}/windows",
+                                        f"{base}/checkpoint")
+    query.awaitTermination()
+    # The late-row count of this run is kept beside the windows.
+    spark.createDataFrame([(sj.dropped_by_watermark(query),)], "dropped_late_rows bigint") \
+        .write.json(f"{base}/dropped")
     return spark.read.parquet(f"{base}/windows")
 
 

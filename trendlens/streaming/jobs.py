@@ -99,10 +99,14 @@ def stream_event_time_scores(messages: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
+def _field(obj, name):
+    return obj.get(name) if isinstance(obj, dict) else getattr(obj, name, None)
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Messages the query dropped as too late, summed over its recent progress."""
+    """Rows the query's stateful operators dropped as too late, over its recent progress."""
     total = 0
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
+        for op in _field(progress, "stateOperators") or []:
+            total += int(_field(op, "numRowsDroppedByWatermark") or 0)
     return total
