@@ -86,6 +86,10 @@ def test_event_time_stream_drops_only_late_messages(spark, sf_dir, scratch):
     joined = windows.alias("s").join(batch.alias("b"), ["window_start", "page_title"])
     assert windows.count() > 0
     assert joined.where("s.avg_view_count IS NOT NULL AND b.avg_view_count IS NULL").count() == 0
+    # Windows that only late messages would fill are never emitted: late rows were dropped.
+    late_only = batch.join(windows, ["window_start", "page_title"], "left_anti")
+    closed = late_only.where(F.col("window_end") <= windows.agg(F.max("window_end")).first()[0])
+    assert closed.count() > 0
 
 
 def test_approx_recent_views_bounds(spark, sf_dir):

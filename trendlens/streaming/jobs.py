@@ -5,8 +5,7 @@
 * sliding totals: the same for exact totals of project 'en', no watermark;
 * event-time scores: windows on the dump hour with a watermark; append mode
   emits each window once, when it closes, and drops messages that arrive
-  after that (their count is reported by the query progress as
-  ``numRowsDroppedByWatermark``).
+  after that; windows still open when the input ends are not emitted.
 
 Batch and streaming share the same transformations (``operators``), so the
 latest revision of every key equals the batch answer over the same messages.
@@ -97,16 +96,3 @@ def stream_event_time_scores(messages: DataFrame, output: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def _field(obj, name):
-    return obj.get(name) if isinstance(obj, dict) else getattr(obj, name, None)
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in _field(progress, "stateOperators") or []:
-            total += int(_field(op, "numRowsDroppedByWatermark") or 0)
-    return total
