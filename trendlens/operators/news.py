@@ -229,11 +229,34 @@ def lookup_articles_by_url(top_urls: DataFrame, articles: DataFrame) -> DataFram
 # Topic matching
 
 @F.pandas_udf(T.StringType())
-def nfc(texts: pd.Series) -> pd.Series:
-    """Unicode NFC normalisation (Spark has no built-in for it)."""
+def _nfc_python(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))
 
 
+def _has_icu(spark) -> bool:
+    try:
+        spark._jvm.java.lang.Class.forName("com.ibm.icu.text.Normalizer")
+        return True
+    except Exception:  # no ICU4J on this Spark's classpath
+        return False
+
+
+def nfc(text: Column, spark=None) -> Column:
+    """Unicode NFC normalisation.
+
+    Spark has no built-in for it, but ships ICU4J (used by its collations);
+    ICU's static ``Normalizer.compose(text, false)`` is NFC and is called
+    through ``reflect``, so it runs in the JVM. Without ICU4J on the
+    classpath an Arrow-batched Python helper does the same.
+    """
+    from pyspark.sql import SparkSession
+    session = spark or SparkSession.getActiveSession()
+    if session is not None and _has_icu(session):
+        return F.when(text.isNotNull(), F.call_function(
+            "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)))
+    return _nfc_python(text)
+
+
 def normalize_phrase(text: Column) -> Column:
     """NFC, lower case, '_' read as a space, white-space runs as one space."""
     lowered = F.lower(nfc(text))
