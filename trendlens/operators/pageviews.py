@@ -132,17 +132,21 @@ def hourly_line_quality(lines: DataFrame) -> DataFrame:
     Lines are split at single spaces without trimming: fewer than four fields
     is a short line, four or more with a non-integer third field is a bad
     count, the rest are good. Repeats count in every column; ``repeated_lines``
-    is lines minus distinct line texts. Partial aggregation per (file, line)
-    keeps a hot file from landing whole in one task.
+    is lines minus distinct line texts. Partial aggregation per (file, line
+    fingerprint) keeps a hot file from landing whole in one task.
     """
     fields = split_fields("line")
     n = F.size(fields)
+    # Distinct texts are told apart by a 96-bit fingerprint plus the length,
+    # so the shuffle carries 16 bytes per distinct line instead of its text.
     per_text = (lines
-                .select("file_name", "line",
+                .select("file_name",
+                        F.xxhash64("line").alias("_h64"), F.hash("line").alias("_h32"),
+                        F.length("line").alias("_len"),
                         (n < 4).alias("short"),
                         ((n >= 4) & ~F.coalesce(field(fields, 2).rlike(COUNT_PATTERN),
                                                 F.lit(False))).alias("bad"))
-                .groupBy("file_name", "line", "short", "bad")
+                .groupBy("file_name", "_h64", "_h32", "_len", "short", "bad")
                 .agg(F.count(F.lit(1)).alias("copies")))
     return (per_text.groupBy("file_name")
             .agg(F.sum("copies").alias("lines"),
