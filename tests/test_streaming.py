@@ -125,3 +125,14 @@ def test_dgim_closed_form_matches_simulation(spark):
     df = spark.createDataFrame([(w, n) for w, n, _ in cases], "w bigint, n bigint")
     got = [r.e for r in df.select(tr.dgim_estimate(F.col("w"), F.col("n")).alias("e")).collect()]
     assert got == [e for _, _, e in cases]
+
+
+def test_dump_to_leaderboard_equals_batch_over_its_topic(spark, sf_dir, scratch):
+    lines = spark.read.parquet(os.path.join(sf_dir, "hourly_lines.parquet"))
+    base = os.path.join(scratch, "d2l")
+    board = {r.page_title: (r.rank, r.decay_exponent) for r in plan.publish_and_rank(spark, lines, base).collect()}
+    published = spark.read.parquet(os.path.join(base, "topic"))
+    assert published.count() == pv.producer_messages(lines).count()
+    batch = tr.trending_topics(pv.parse_messages(published))
+    assert board == {r.page_title: (r.rank, r.decay_exponent) for r in batch.collect()}
+    assert len(board) > 0

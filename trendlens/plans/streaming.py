@@ -70,12 +70,16 @@ def publish_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages
 
 
+def publish_and_rank(spark: SparkSession, lines: DataFrame, base: str, k: int = 100) -> DataFrame:
+    """Producer output to a topic log under ``base``, streamed into scores and ranked."""
+    topic.publish_log(pv.producer_messages(lines).select("value"), f"{base}/topic")
+    return leaderboard_from_log(spark, topic.read_log(spark, f"{base}/topic"), f"{base}/scores", k)
+
+
 def dump_to_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump files -> producer -> topic log -> streaming scores -> leaderboard."""
-    lines = read_table(spark, tables_dir, "hourly_lines")
-    base = scratch_path(spark, "dump-to-leaderboard")
-    topic.publish_log(pv.producer_messages(lines).select("value"), f"{base}/topic")
-    return leaderboard_from_log(spark, topic.read_log(spark, f"{base}/topic"), f"{base}/scores")
+    return publish_and_rank(spark, read_table(spark, tables_dir, "hourly_lines"),
+                            scratch_path(spark, "dump-to-leaderboard"))
 
 
 def approx_recent_views(spark: SparkSession, tables_dir: str) -> DataFrame:
