@@ -167,3 +167,26 @@ def test_large_group_of_copies(spark):
     assert sm.exact_pairs(sh, 0.2).count() == 120 * 119 // 2
     b = {r.article_id: r.bucket_id for r in sm.buckets(docs, sm.group_edges(rep_pairs, members)).collect()}
     assert all(b[i] == 0 for i in range(120)) and all(b[1000 + i] == 1000 + i for i in range(40))
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.35, 0.5, 0.8])
+def test_exact_pairs_equal_brute_force_on_random_sets(spark, threshold):
+    import random
+    rng = random.Random(7)
+    vocab = [f"t{i}" for i in range(40)]
+    sets = {}
+    for i in range(80):
+        base = rng.sample(vocab, rng.randint(1, 25))
+        if i % 5 == 0 and sets:
+            other = sets[rng.choice(list(sets))]
+            base = list(set(other) | set(rng.sample(vocab, rng.randint(0, 4))))
+        sets[i] = sorted(set(base))
+    df = spark.createDataFrame([(k, v) for k, v in sets.items()], "article_id bigint, shingles array<string>")
+    got = {(r.src, r.dst): r.jaccard for r in sm.exact_pairs(df, threshold).collect()}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        j = len(set(sets[a]) & set(sets[b])) / len(set(sets[a]) | set(sets[b]))
+        if j >= threshold:
+            want[(a, b)] = j
+    assert set(got) == set(want)
+    assert all(abs(got[p] - want[p]) < 1e-12 for p in want)

@@ -289,11 +289,15 @@ def prefix_filter_pairs(sets: DataFrame, threshold: float, set_col: str = "shing
                         key: str = "article_id") -> DataFrame:
     """Pairs src < dst of (distinct) sets with Jaccard >= threshold, exactly.
 
-    Prefix filtering: order each set's members by global frequency (rarest
-    first); two sets with Jaccard >= t must share a member among the first
-    ``n - ceil(t * n) + 1`` of either, so only those prefix members are
-    joined. A length filter drops pairs whose sizes alone rule them out.
-    Every candidate is then verified with the exact Jaccard.
+    Prefix filtering with an index/probe split (Bayardo et al. 2007; Xiao
+    et al. 2008): members of each set are ordered by global frequency,
+    rarest first. For a pair with |x| <= |y| and Jaccard >= t the overlap is
+    at least ceil(2t/(1+t)|x|) and at least ceil(t|y|), so x's first
+    ``|x| - ceil(2t/(1+t)|x|) + 1`` members (its index prefix) share a member
+    with y's first ``|y| - ceil(t|y|) + 1`` (its probe prefix). Only those
+    rows are joined, the smaller set always on the index side; a length
+    filter drops pairs whose sizes rule them out, and every candidate is
+    verified with the exact Jaccard.
     """
     if not 0.0 < threshold <= 1.0:
         raise ValueError("threshold must be in (0, 1]")
@@ -302,15 +306,22 @@ def prefix_filter_pairs(sets: DataFrame, threshold: float, set_col: str = "shing
     freq = members.groupBy("m").agg(F.count(F.lit(1)).alias("_df"))
     ranked = members.join(freq, "m")
     order = Window.partitionBy(key).orderBy("_df", F.xxhash64("m"), "m")
-    prefix_len = F.col("_n") - F.ceil(F.lit(threshold) * F.col("_n") - F.lit(1e-9)) + 1
+
+    def prefix_len(fraction: float) -> Column:
+        # Rounding down the required overlap only lengthens the prefix (safe).
+        return F.col("_n") - F.ceil(F.lit(fraction) * F.col("_n") - F.lit(1e-9)) + 1
+
     prefix = (ranked.withColumn("_r", F.row_number().over(order))
-              .where(F.col("_r") <= prefix_len).select(key, "_n", "m"))
-    a = prefix.select(F.col(key).alias("src"), F.col("_n").alias("na"), "m")
-    b = prefix.select(F.col(key).alias("dst"), F.col("_n").alias("nb"), "m")
-    cand = (a.join(b, "m").where(F.col("src") < F.col("dst"))
-            .where((F.col("na") >= F.lit(threshold) * F.col("nb") - 1e-9)
-                   & (F.col("nb") >= F.lit(threshold) * F.col("na") - 1e-9))
-            .select("src", "dst").distinct())
+              .where(F.col("_r") <= prefix_len(threshold))
+              .withColumn("_index", F.col("_r") <= prefix_len(2 * threshold / (1 + threshold)))
+              .select(key, "_n", "m", "_index"))
+    small = prefix.where("_index").select(F.col(key).alias("_x"), F.col("_n").alias("_nx"), "m")
+    large = prefix.select(F.col(key).alias("_y"), F.col("_n").alias("_ny"), "m")
+    smaller_first = (F.col("_nx") < F.col("_ny")) | ((F.col("_nx") == F.col("_ny")) & (F.col("_x") < F.col("_y")))
+    cand = (small.join(large, "m").where(smaller_first)
+            .where(F.col("_nx") >= F.lit(threshold) * F.col("_ny") - 1e-9)
+            .select(F.least("_x", "_y").alias("src"), F.greatest("_x", "_y").alias("dst"))
+            .distinct())
     scored = score_pairs(cand, sized, set_col, key)
     return scored.where(F.col("jaccard") >= threshold)
 
