@@ -79,3 +79,13 @@ def test_trending_digest_with_identity_model(spark, sf_dir):
             assert row.page_summary == "\n".join(texts)
         else:
             assert row.page_summary is None
+
+
+def test_summarize_topics_joins_in_rank_order(spark, sf_dir):
+    out = {r.request_id: r for r in plan.summarize_topics(spark, sf_dir, model=identity).collect()}
+    inputs = {}
+    for r in news_plan.summary_inputs(spark, sf_dir).collect():
+        inputs.setdefault(r.request_id, []).append((r.article_rank, r.input_text))
+    assert set(out) == set(inputs)
+    for rid, rows in inputs.items():
+        assert out[rid].page_summary == "\n".join(t for _, t in sorted(rows))
