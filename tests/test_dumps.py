@@ -34,3 +34,19 @@ def test_gzip_dumps_round_trip(spark, sf_dir, scratch):
     assert parsed.where("file_name = 'notes.gz'").count() == 0
     assert parsed.count() == sum(len(v) for k, v in by_file.items()
                                  if k.startswith("pageviews-2024030") or k.startswith("pageviews-2024031"))
+
+
+def test_line_numbers_across_splits_of_one_plain_file(spark, scratch):
+    folder = os.path.join(scratch, "plain")
+    os.makedirs(folder)
+    lines = [f"en Title_{i} {i} desktop" for i in range(20000)]
+    with open(os.path.join(folder, "pageviews-20240304-user"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_dump_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 1
+        rows = sorted((r.line_no, r.line) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == [(i + 1, line) for i, line in enumerate(lines)]

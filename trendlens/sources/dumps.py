@@ -8,9 +8,9 @@ take it from there and skip files whose names carry no valid date.
 
 Gzip does not split, so a compressed file is read by one task and
 parallelism comes from the number of files. ``line_no`` numbers lines from 1
-in file order: each file's lines are ordered by split start and position
-within the split, which needs one shuffle by file name (a file's lines meet
-in one task, as they already did when it was decompressed).
+in file order without gathering a file in one task: each split's line count
+is summed into an offset (one small row per split) and a line's number is
+its split's offset plus its position within the split.
 """
 
 from __future__ import annotations
@@ -32,8 +32,16 @@ def read_dump_lines(spark: SparkSession, path: str, pattern: str | None = None)
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"))
-    order = Window.partitionBy("file_name").orderBy("_start", "_pos")
-    return raw.select("file_name", F.row_number().over(order).cast("bigint").alias("line_no"), "line")
+    # One row per file split: where its ids start and how many lines it holds.
+    splits = raw.groupBy("file_name", "_start").agg(F.min("_pos").alias("_first"),
+                                                     F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_name", "_start", "_first",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (raw.join(offsets, ["file_name", "_start"])
+            .select("file_name",
+                    (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                    "line"))
 
 
 def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
