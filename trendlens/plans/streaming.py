@@ -48,8 +48,10 @@ def leaderboard_from_log(spark: SparkSession, messages: DataFrame, base: str, k:
     """Stream scores into a revision log, read the latest revisions, rank, and serve as JSON."""
     paths = sj.StreamPaths.under(base)
     sj.stream_window_scores(messages, paths).awaitTermination()
-    board = tr.top_topics(tr.topic_totals(tr.latest_per_title(sj.latest_scores(spark, paths))), k)
-    write_json(board, f"{base}/leaderboard")
+    write_parquet(tr.top_topics(tr.topic_totals(tr.latest_per_title(sj.latest_scores(spark, paths))), k),
+                  f"{base}/leaderboard")
+    board = spark.read.parquet(f"{base}/leaderboard")
+    write_json(board, f"{base}/leaderboard-json")
     return board
 
 
