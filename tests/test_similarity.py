@@ -109,7 +109,9 @@ def test_near_duplicate_groups_meet_bounds(spark, sf_dir):
     assert len(set(got.values())) >= 0.95 * len(set(exact.values()))
 
 
-def test_word_graph_meets_bounds(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_word_graph_meets_bounds(spark, request, which):
+    sf_dir = request.getfixturevalue(which)
     docs = sm.corpus(plan.read_table(spark, sf_dir, "news_articles")).collect()
     ws = {r.article_id: set(r.document.split()) for r in docs}
     edges = {(r.src, r.dst): r.weight for r in plan.article_similarity_graph(spark, sf_dir).collect()}

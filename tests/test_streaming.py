@@ -92,7 +92,9 @@ def test_event_time_stream_drops_only_late_messages(spark, sf_dir, scratch):
     assert closed.count() > 0
 
 
-def test_approx_recent_views_bounds(spark, sf_dir):
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_approx_recent_views_bounds(spark, request, which):
+    sf_dir = request.getfixturevalue(which)
     got = {r.page_title: r.est_views for r in plan.approx_recent_views(spark, sf_dir).collect()}
     cols, rows = duck_rows("WITH " + batch_plan.MESSAGES_SQL_CTE + r"""
         SELECT page_title, sum(views) FROM parsed
