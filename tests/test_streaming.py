@@ -138,3 +138,22 @@ def test_dump_to_leaderboard_equals_batch_over_its_topic(spark, sf_dir, scratch)
     batch = tr.trending_topics(pv.parse_messages(published))
     assert board == {r.page_title: (r.rank, r.decay_exponent) for r in batch.collect()}
     assert len(board) > 0
+
+
+def test_topic_log_round_trip(spark, scratch):
+    # Made-up producer values, with non-ASCII titles.
+    values = ["2024-03-04 01 en Zébei_Gogof 3 desktop", "2024-03-04 01 en 光川鳥 1 mobile-web",
+              "2024-03-04 02 en.m X 7 mobile-app"]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert [bytes(r.value).decode("utf-8") for r in topic.to_kafka_records(df).collect()] == values
+    log = os.path.join(scratch, "log")
+    topic.publish_log(df, log, partitions=2)
+    stream = topic.read_log(spark, log)
+    q = (stream.selectExpr("CAST(value AS STRING) AS v", "kafka_partition", "kafka_offset")
+         .writeStream.format("memory").queryName("topic_round_trip").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = spark.sql("SELECT * FROM topic_round_trip").collect()
+    assert sorted(r.v for r in rows) == sorted(values)
+    assert len({(r.kafka_partition, r.kafka_offset) for r in rows}) == len(values)
+    parsed = {r.page_title: r.views for r in pv.parse_messages(spark.read.parquet(log)).collect()}
+    assert parsed == {"Zébei_Gogof": 3, "光川鳥": 1, "X": 7}
