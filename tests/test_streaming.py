@@ -157,3 +157,14 @@ def test_topic_log_round_trip(spark, scratch):
     assert len({(r.kafka_partition, r.kafka_offset) for r in rows}) == len(values)
     parsed = {r.page_title: r.views for r in pv.parse_messages(spark.read.parquet(log)).collect()}
     assert parsed == {"Zébei_Gogof": 3, "光川鳥": 1, "X": 7}
+
+
+def test_sketch_from_streamed_totals_equals_batch(spark, sf_dir, scratch):
+    paths = sj.StreamPaths.under(os.path.join(scratch, "totals"))
+    sj.stream_title_totals(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),
+                           paths).awaitTermination()
+    totals = sj.latest_title_totals(spark, paths)
+    msgs = pv.parse_messages(spark.read.parquet(os.path.join(sf_dir, "view_messages.parquet")))
+    got = {r.page_title: r.est_views for r in tr.approx_views_from_totals(msgs, totals).collect()}
+    want = {r.page_title: r.est_views for r in plan.approx_recent_views(spark, sf_dir).collect()}
+    assert got == want and got

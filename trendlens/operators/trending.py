@@ -213,3 +213,22 @@ def approx_recent_views(messages: DataFrame, as_of: Column | None = None,
     return (counts.where(F.col("w") > 0)
             .select("page_title",
                     dgim_estimate(F.col("w"), F.greatest(F.col("n"), F.col("w"))).alias("est_views")))
+
+
+def approx_views_from_totals(messages: DataFrame, totals: DataFrame, as_of: Column | None = None,
+                             horizon_seconds: int = 3600, project: str = "en") -> DataFrame:
+    """The sketch estimate from running totals kept by a stream plus the last hour of messages.
+
+    ``totals`` holds each title's views up to ``as_of`` (``page_title``,
+    ``total_views``); only messages inside the window are scanned.
+    """
+    rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
+    if as_of is None:
+        as_of = rows.select(F.max("kafka_ts")).scalar()
+    start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
+    window = (rows.where((F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of))
+              .groupBy("page_title").agg(F.sum("views").alias("w")))
+    return (window.where(F.col("w") > 0).join(totals.select("page_title", "total_views"), "page_title", "left")
+            .select("page_title",
+                    dgim_estimate(F.col("w"), F.greatest(F.coalesce("total_views", F.col("w")), F.col("w")))
+                    .alias("est_views")))

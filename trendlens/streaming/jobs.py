@@ -96,3 +96,22 @@ def stream_event_time_scores(messages: DataFrame, output: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def stream_title_totals(messages: DataFrame, paths: StreamPaths, project: str = "en",
+                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Running view totals per title, the count a DGIM sketch is built on.
+
+    Kept as streaming state and appended to a revision log, so a sliding
+    estimate only needs the last hour of messages plus the latest totals,
+    never a scan of all history.
+    """
+    parsed = (pv.filter_project(pv.parse_messages(messages), project)
+              .where(F.col("views").isNotNull()))
+    totals = parsed.groupBy("page_title").agg(F.sum("views").alias("total_views"),
+                                              F.max("kafka_ts").alias("last_ts"))
+    return _run(totals, paths, "update", available_now, name)
+
+
+def latest_title_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_latest(spark, paths.output, ["page_title"]).select("page_title", "total_views", "last_ts")
