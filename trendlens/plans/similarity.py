@@ -20,7 +20,10 @@ from trendlens.sources.tables import read_table
 EXACT_THRESHOLD = 0.2
 GRAPH_THRESHOLD = 0.3
 # Three-row bands put the banding S-curve's midpoint, (1/42)^(1/3) ~ 0.29,
-# at the word graph's edge threshold.
+# at the word graph's edge threshold. A second family regroups the same slots
+# as (i, i+42, i+84); each of its bands shares at most one slot with any band
+# of the first, so the two families act almost independently: a pair at
+# J = 0.45 is missed with probability about (1 - 0.45^3)^84 ~ 0.0003.
 GRAPH_BANDS, GRAPH_ROWS = 42, 3
 SWEEP = (0.2, 0.5, 0.8)
 
@@ -139,7 +142,12 @@ def article_similarity_graph(spark: SparkSession, tables_dir: str,
     docs = _docs(spark, tables_dir)
     word_sets = docs.select("article_id", sm.word_set(F.col("document")).alias("words"))
     sigs = materialize(sm.minhash(word_sets, "words"), "word-signatures")
-    cand = sm.lsh_pairs(sigs, GRAPH_BANDS, GRAPH_ROWS)
+    width = GRAPH_BANDS * GRAPH_ROWS
+    regrouped = [i + GRAPH_BANDS * r for i in range(GRAPH_BANDS) for r in range(GRAPH_ROWS)]
+    both_families = sigs.select("article_id", F.concat(
+        F.slice("signature", 1, width),
+        F.array(*[F.element_at("signature", k + 1) for k in regrouped])).alias("signature"))
+    cand = sm.lsh_pairs(both_families, 2 * GRAPH_BANDS, GRAPH_ROWS)
     left = sigs.select(F.col("article_id").alias("src"), F.col("signature").alias("_a"))
     right = sigs.select(F.col("article_id").alias("dst"), F.col("signature").alias("_b"))
     edges = (cand.join(left, "src").join(right, "dst")
