@@ -31,8 +31,8 @@ SPAN = 6          # letters that a triple may stretch over
 DECAY = 0.6       # weight lost with each letter of that stretch
 LETTERS = 32      # a-z, and five classes of other letters
 MAX_TRAINING_DOCS = 2000   # labelled documents of each label that the machine is fitted on
-LANDMARKS = 600
-ROUNDS = 6         # training passes, each with the clean words that the last one misjudged most
+LANDMARKS = 400
+ROUNDS = 5         # training passes, each with the clean words that the last one misjudged most
 SCHEMA = "doc_id long, score double, predicted int"
 
 _PAIRS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
@@ -108,16 +108,26 @@ def word_margins(codes: np.ndarray, word: np.ndarray, weights: np.ndarray) -> np
     return np.add.reduceat(total, first) / _length_norm(np.diff(first, append=n))
 
 
-def _features(words: list[str], column: np.ndarray) -> np.ndarray:
-    """Each word's weights for the letter triples that have a column, by its length's norm."""
-    out = np.zeros((len(words), column.max() + 1))
+def _triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' letter triples: of which word, which triple, and its weight by the word's norm."""
     codes, word, of = letters_of(words)
-    codes = codes.astype(np.int64)
+    codes, norm = codes.astype(np.int64), _length_norm(np.bincount(of[word], minlength=len(words)))
+    parts = []
     for i, j in _PAIRS:
         at = np.flatnonzero(word[j:] == word[:-j])
-        triple = column[(codes[at] * LETTERS + codes[at + i]) * LETTERS + codes[at + j]]
-        np.add.at(out, (of[word[at[triple >= 0]]], triple[triple >= 0]), DECAY ** (j + 1))
-    return out / _length_norm(np.bincount(of[word], minlength=len(words)))[:, None]
+        owner = of[word[at]]
+        parts.append((owner, (codes[at] * LETTERS + codes[at + i]) * LETTERS + codes[at + j],
+                      DECAY ** (j + 1) / norm[owner]))
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
+def _features(words: list[str], column: np.ndarray) -> np.ndarray:
+    """Each word's weights for the letter triples that have a column."""
+    out = np.zeros((len(words), column.max() + 1))
+    owner, triple, weight = _triples(words)
+    has = column[triple] >= 0
+    np.add.at(out, (owner[has], column[triple[has]]), weight[has])
+    return out
 
 
 @dataclass(frozen=True)
@@ -140,16 +150,20 @@ class ToxicityModel:
 
 
 def _svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 40) -> np.ndarray:
-    """Weights of a linear support vector machine with squared hinge loss; the last is its bias.
+    """Weights of a linear support vector machine with squared hinge loss.
 
     Newton's method: each step solves for the rows that are within the margin.
     """
-    x = np.hstack([x, np.ones((len(x), 1))])
     w, inside = np.zeros(x.shape[1]), np.ones(len(x), bool)
     for _ in range(steps):
-        near = x[inside] * cost[inside, None]
-        w = np.linalg.solve(near.T @ x[inside] + np.eye(x.shape[1]), near.T @ y[inside])
-        now = y * (x @ w) < 1
+        left, right = np.eye(len(w)), np.zeros(len(w))
+        for i in range(0, len(x), 2000):
+            near = x[i:i + 2000][inside[i:i + 2000]].astype(float)
+            scaled = near * cost[i:i + 2000][inside[i:i + 2000], None]
+            left += scaled.T @ near
+            right += scaled.T @ y[i:i + 2000][inside[i:i + 2000]]
+        w = np.linalg.solve(left, right)
+        now = y * (x @ w.astype(np.float32)) < 1
         if (now == inside).all():
             break
         inside = now
@@ -172,12 +186,11 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     bad = sorted(telling, key=lambda w: (-telling[w], w))[:2000]
     clean = [w for w, _ in sorted(seen[0].items(), key=lambda p: (-p[1], p[0])) if len(w) > 2]
     every = sorted(set(clean) | set(bad))
-    codes, word, of = letters_of(every)
     rivals, weights, bias = clean[:1000] + clean[1000::max(1, len(clean) // 3000)], np.zeros(LETTERS ** 3, np.float32), 0.0
     for _ in range(ROUNDS if bad else 0):
         # only triples of insults can speak for one, so the kernel is taken over these
         column = np.full(LETTERS ** 3, -1)
-        used = np.flatnonzero(_features(bad, np.arange(LETTERS ** 3)).any(0))
+        used = np.unique(_triples(bad)[1])
         column[used] = np.arange(len(used))
         marks = _features(bad[:LANDMARKS // 2] + rivals[::-1][:LANDMARKS // 2], column)
         value, vector = np.linalg.eigh(marks @ marks.T)
@@ -185,18 +198,22 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         project = marks.T @ (vector[:, keep] / np.sqrt(value[keep]))   # triples to Nystroem features
         told = np.array([min(seen[1][w], 100) for w in bad] + [100] * len(rivals), float)
         words = bad + rivals
-        x = np.vstack([_features(words[i:i + 1000], column) @ project for i in range(0, len(words), 1000)])
+        x = np.ones((len(words), project.shape[1] + 1), np.float32)
+        for i in range(0, len(words), 1000):
+            x[i:i + 1000, :-1] = _features(words[i:i + 1000], column) @ project
         solved = _svm(x, np.repeat([1.0, -1.0], [len(bad), len(rivals)]), told)
         weights[:] = 0
         weights[used], bias = project @ solved[:-1], solved[-1]
         margin = np.zeros(len(every))
-        margin[of] = word_margins(codes, word, weights) + bias
+        for i in range(0, len(every), 20_000):
+            codes, word, of = letters_of(every[i:i + 20_000])
+            margin[i + of] = word_margins(codes, word, weights) + bias
         by_word = dict(zip(every, margin))
         # the clean words judged worst join the rivals
         taken = set(rivals)
         rivals += [w for w in sorted(clean, key=by_word.get, reverse=True)[:2000] if w not in taken and by_word[w] > -1]
     model = ToxicityModel(weights, 1.0, 0.0)
-    top = np.concatenate([model.highest(texts[i:i + 64]) for i in range(0, len(texts), 64)])
+    top = np.concatenate([model.highest(texts[i:i + 16]) for i in range(0, len(texts), 16)])
     cut = _best_cut(top, labels)
     spread = max(np.abs(top - cut).mean(), 1e-3)
     return ToxicityModel(weights, float(4 / spread), float(-4 * cut / spread))
