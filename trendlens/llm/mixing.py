@@ -24,7 +24,7 @@ from trendlens.session import materialize
 
 BLOCK_DOCS = 64
 PERIOD = 1000          # slots after which a phase's schedule repeats
-BUCKET_DOCS = 20_000   # documents that one task numbers at a time
+BUCKET_DOCS = 4_000   # documents that one task numbers at a time
 
 
 def shares_of(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:

@@ -26,7 +26,7 @@ from trendlens.session import materialize
 
 SHINGLE = 3
 MAX_BITS = 2
-SHARD_ROWS = 20_000   # fingerprints that a shard of the tree should hold
+SHARD_ROWS = 4_000   # fingerprints that a shard of the tree should hold
 LEAF = 256            # fingerprints that are compared directly
 SEED = 42
 
