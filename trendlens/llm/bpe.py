@@ -104,6 +104,10 @@ class ChunkCodec:
             at = m.end()
         return out + self._encode_plain(text[at:])
 
+    def encode_word(self, word: str) -> list[int]:
+        """Token ids of a single word, read as ordinary text."""
+        return self._bpe.encode_ordinary(word)
+
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""
         return b"".join(map(self._pieces.__getitem__, ids)).decode("utf-8", "replace")
