@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -38,22 +39,33 @@ def _split_topic(sf_dir, out_dir, parts):
         os.utime(os.path.join(out_dir, f"part-{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
 
 
+def _partition_files(sf_dir, out_dir):
+    """Write each log partition as one file, the hardest order for a single watermark."""
+    table = pq.read_table(os.path.join(sf_dir, "view_messages.parquet")).sort_by("kafka_offset")
+    os.makedirs(out_dir)
+    for p in sorted(set(table["kafka_partition"].to_pylist())):
+        pq.write_table(table.filter(pc.equal(table["kafka_partition"], p)), os.path.join(out_dir, f"part-{p:03d}.parquet"))
+        os.utime(os.path.join(out_dir, f"part-{p:03d}.parquet"), (1_700_000_000 + p, 1_700_000_000 + p))
+
+
 def test_batches_and_restart_do_not_change_result(spark, sf_dir, scratch):
     log = os.path.join(scratch, "topic")
-    _split_topic(sf_dir, log, 4)
+    _partition_files(sf_dir, log)
+    parts = topic.log_partitions(spark, log)
     paths = sj.StreamPaths.under(os.path.join(scratch, "run"))
     first = sj.stream_window_scores(topic.read_log(spark, log, max_files_per_trigger=1), paths,
-                                    available_now=False, watermark="100 days")
+                                    parts, available_now=False)
     first.processAllAvailable()
     first.stop()
     # Restart from the checkpoint, then replay the last batch by hand.
-    second = sj.stream_window_scores(topic.read_log(spark, log, max_files_per_trigger=1), paths,
-                                     watermark="100 days")
+    second = sj.stream_window_scores(topic.read_log(spark, log, max_files_per_trigger=1), paths, parts)
     second.awaitTermination()
     batches = sorted(int(d.split("=")[1]) for d in os.listdir(paths.output) if d.startswith("batch_id="))
     assert len(batches) >= 4
     last = spark.read.parquet(os.path.join(paths.output, f"batch_id={batches[-1]}"))
+    rows = last.count()
     batch_writer(paths.output)(last, batches[-1])
+    assert spark.read.parquet(os.path.join(paths.output, f"batch_id={batches[-1]}")).count() == rows
     assert_same(sj.latest_scores(spark, paths), batch_plan.WINDOW_SCORES_SQL, sf_dir)
 
 
@@ -99,8 +111,8 @@ def test_approx_recent_views_bounds(spark, request, which):
     cols, rows = duck_rows("WITH " + batch_plan.MESSAGES_SQL_CTE + r"""
         SELECT page_title, sum(views) FROM parsed
         WHERE project = 'en' AND views IS NOT NULL
-          AND kafka_ts > (SELECT max(kafka_ts) FROM parsed WHERE project = 'en' AND views IS NOT NULL) - INTERVAL 1 HOUR
-          AND kafka_ts <= (SELECT max(kafka_ts) FROM parsed WHERE project = 'en' AND views IS NOT NULL)
+          AND kafka_ts > (SELECT max(kafka_ts) FROM parsed) - INTERVAL 1 HOUR
+          AND kafka_ts <= (SELECT max(kafka_ts) FROM parsed)
         GROUP BY page_title HAVING sum(views) > 0""", sf_dir)
     exact = dict(rows)
     assert set(got) == set(exact)
@@ -159,6 +171,15 @@ def test_topic_log_round_trip(spark, scratch):
     assert parsed == {"Zébei_Gogof": 3, "光川鳥": 1, "X": 7}
 
 
+def test_second_append_goes_on_from_the_first(spark, scratch):
+    values = spark.createDataFrame([(f"2024-03-04 01 en T{n} 3 desktop",) for n in range(50)], "value string")
+    log = os.path.join(scratch, "log")
+    topic.publish_log(values, log)
+    topic.publish_log(values, log)
+    rows = spark.read.parquet(log).select("kafka_partition", "kafka_offset")
+    assert rows.count() == rows.distinct().count() == 100
+
+
 def test_sketch_from_streamed_totals_equals_batch(spark, sf_dir, scratch):
     paths = sj.StreamPaths.under(os.path.join(scratch, "totals"))
     sj.stream_title_totals(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),

@@ -18,6 +18,7 @@ CASES = [
     (plan.parse_hourly_dumps, plan.PARSE_HOURLY_DUMPS_SQL),
     (plan.hourly_top_titles, plan.HOURLY_TOP_TITLES_SQL),
     (plan.decayed_popularity, plan.DECAYED_POPULARITY_SQL),
+    (plan.most_read_leaderboard, plan.MOST_READ_LEADERBOARD_SQL),
     (plan.dump_line_quality, plan.DUMP_LINE_QUALITY_SQL),
     (plan.publish_hourly_messages, plan.PUBLISH_HOURLY_MESSAGES_SQL),
 ]

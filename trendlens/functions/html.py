@@ -33,7 +33,7 @@ _CONTAINERS = ("body|html|div|section|article|main|header|footer|nav|aside|li|ul
                "td|th|tr|table|blockquote|form|figure|figcaption|details|dd|dl")
 _PARAGRAPH = (r"(?is)<p\b[^>]*>(.*?)(?=</p\s*>|<p\b|</(?:" + _CONTAINERS + r")\s*>|\z)")
 _TAG = r"(?s)<[^>]*>"
-_ENTITY = r"&(#[0-9]{1,8}|#[xX][0-9a-fA-F]{1,7}|[A-Za-z][A-Za-z0-9]{0,31});"
+_ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]{0,31});"
 
 # Named character references with their terminating semicolon, from Python's
 # standard HTML5 table (name -> replacement text).
@@ -54,10 +54,11 @@ def _code_point_text(code: Column) -> Column:
 
 
 def _decode_entity(ref: Column, named: Column) -> Column:
-    dec = F.when(ref.rlike(r"\A#[0-9]+\z"), F.substring(ref, 2, 8).cast("int"))
-    hexa = F.when(ref.rlike(r"\A#[xX][0-9a-fA-F]+\z"),
-                  F.conv(F.substring(ref, 3, 8), 16, 10).cast("int"))
-    code = F.coalesce(dec, hexa)
+    digits = F.regexp_extract(ref, r"\A#[xX]?0*([0-9a-fA-F]*)\z", 1)
+    # Eight digits are beyond the last code point in either base.
+    number = F.when(F.length(digits) > 7, F.lit(0)).when(digits == "", F.lit(0)).otherwise(
+        F.when(ref.rlike(r"\A#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int"))
+    code = F.when(ref.startswith("#"), number)
     return F.when(code.isNotNull(), _code_point_text(code)).otherwise(
         F.coalesce(F.element_at(named, ref), F.concat(F.lit("&"), ref, F.lit(";"))))
 

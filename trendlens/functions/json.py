@@ -8,7 +8,7 @@ fields are read per element with ``try_variant_get``, so one odd element
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The registered providers, in registry order, and where each keeps its
@@ -40,9 +40,19 @@ _TOKEN = _STRING + r"(?:\s*+:\s*+" + _STRING + r")?"
 _URL_PAIR = r'\A"url"\s*:\s*("(?s:.*))\z'
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects that repeat a key, as JSON permits; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_body(body: Column) -> Column:
-    """VARIANT of a JSON body, or null when the body is not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of a JSON body, or null when the body is not valid JSON.
+
+    The parser alone would ignore text after the first value, so the body is also
+    read as the only element of an array.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n]"))), "$", "array<variant>")
+    return F.when(F.size(alone) == 1, F.try_parse_json(body))
 
 
 def listing_array(doc: Column, provider: str) -> Column:

@@ -55,7 +55,7 @@ def hourly_dump_hour(file_name: Column | str) -> Column:
     day = F.regexp_extract(name, HOURLY_NAME_PATTERN, 1)
     hour = F.regexp_extract(name, HOURLY_NAME_PATTERN, 2)
     return F.when(name.rlike(HOURLY_NAME_PATTERN),
-                  F.try_to_timestamp(F.concat(day, hour), F.lit("yyyyMMddHH")))
+                  F.try_to_timestamp(F.concat(day, hour, F.lit(" +00")), F.lit("yyyyMMddHH x")))
 
 
 def daily_dump_day(file_name: Column | str) -> Column:
@@ -69,8 +69,8 @@ def daily_dump_day(file_name: Column | str) -> Column:
 def message_event_time(date_text: Column, hour_text: Column) -> Column:
     """UTC time of a message's dump: ``YYYY-MM-DD`` plus a two-digit hour."""
     ok = date_text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & hour_text.rlike(r"\A[0-9]{2}\z")
-    return F.when(ok, F.try_to_timestamp(F.concat_ws(" ", date_text, hour_text),
-                                         F.lit("yyyy-MM-dd HH")))
+    return F.when(ok, F.try_to_timestamp(F.concat_ws(" ", date_text, hour_text, F.lit("+00")),
+                                         F.lit("yyyy-MM-dd HH x")))
 
 
 def words(text: Column | str) -> Column:

@@ -83,6 +83,7 @@ def provider_search_urls(requests: DataFrame) -> DataFrame:
 def provider_listings(responses: DataFrame, provider: str) -> DataFrame:
     """Flatten one provider's bodies into listing rows, pos from 0."""
     rank = J.PROVIDERS[provider]["rank"]
+    J.allow_repeated_keys(responses.sparkSession)
     doc = J.parse_body(F.col("body"))
     rows = (responses.where(F.col("provider") == provider)
             .select("request_id", "response_id", "provider",
@@ -105,6 +106,7 @@ def all_listings(responses: DataFrame, providers: Sequence[str] = ("newsapi", "m
 
 def error_log(responses: DataFrame) -> DataFrame:
     """Responses that yield no listing, with the reason, for retrying."""
+    J.allow_repeated_keys(responses.sparkSession)
     doc = J.parse_body(F.col("body"))
     n_items = F.coalesce(
         F.when(F.col("provider") == "newsapi", F.size(J.listing_array(doc, "newsapi")))
@@ -120,6 +122,7 @@ def error_log(responses: DataFrame) -> DataFrame:
 
 def harvest_urls(responses: DataFrame) -> DataFrame:
     """Every string under a key named ``url`` in valid bodies, in text order."""
+    J.allow_repeated_keys(responses.sparkSession)
     valid = responses.where(J.parse_body(F.col("body")).isNotNull())
     return (valid.select("response_id", F.posexplode(J.url_values(F.col("body"))).alias("ord", "url"))
             .select("response_id", F.col("ord").cast("int").alias("ord"), "url"))

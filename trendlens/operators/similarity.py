@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.text import words
 from trendlens.operators.graph import connected_components
+from trendlens.session import materialize
 
 NUM_PERM = 128
 SHINGLE_SIZE = 5
@@ -73,7 +74,9 @@ def shuffled_corpus(docs: DataFrame, seed: int = SEED) -> DataFrame:
                .sortWithinPartitions("_k", "article_id")
                .withColumn("_p", F.spark_partition_id())
                .withColumn("_i", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_i", F.col("_i") - F.shiftleft(F.col("_p").cast("bigint"), 33))
+    # Stored once: a second evaluation may cut the ranges elsewhere, and rows would get lost.
+    ordered = materialize(ordered.withColumn("_i", F.col("_i") - F.shiftleft(F.col("_p").cast("bigint"), 33)),
+                          "corpus-order")
     counts = ordered.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_p", (F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)))

@@ -102,9 +102,16 @@ def top_topics(totals: DataFrame, k: int = 100) -> DataFrame:
 
 
 def trending_topics(pageviews: DataFrame, k: int = 100, time_col: str = "kafka_ts",
-                    rate: float = DECAY_RATE) -> DataFrame:
-    """Window scores -> latest window per title -> mean > 1 -> top k."""
-    latest = latest_per_title(window_scores(pageviews, time_col=time_col, rate=rate))
+                    rate: float = DECAY_RATE, horizon: str | None = None) -> DataFrame:
+    """Window scores -> latest window per title -> mean > 1 -> top k.
+
+    With a ``horizon`` such as "1 hour", only windows that start within it before the
+    newest message count, so titles last seen long ago leave the board.
+    """
+    scores = window_scores(pageviews, time_col=time_col, rate=rate)
+    if horizon:
+        scores = recent_windows(scores, pageviews.select(F.max(time_col)).scalar(), horizon)
+    latest = latest_per_title(scores)
     return top_topics(topic_totals(latest), k)
 
 
@@ -138,6 +145,13 @@ def decayed_popularity(pageviews: DataFrame, as_of: Column | None = None,
                  F.sum("views").alias("views")))
 
 
+def most_read(popularity: DataFrame, k: int = 100) -> DataFrame:
+    """The k titles with the highest decayed score (to 6 decimals), then by title; ranked 1..k."""
+    order = [F.round("score", 6).desc(), F.col("page_title").asc_nulls_last()]
+    top = popularity.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "page_title", "score", "views")
+
+
 def hourly_top_titles(pageviews: DataFrame, k: int = 10) -> DataFrame:
     """The k most-viewed titles of each dump hour, summed over projects and devices.
 
@@ -203,7 +217,7 @@ def approx_recent_views(messages: DataFrame, as_of: Column | None = None,
     """
     rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
     if as_of is None:
-        as_of = rows.select(F.max("kafka_ts")).scalar()
+        as_of = messages.select(F.max("kafka_ts")).scalar()
     start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
     in_window = (F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of)
     counts = (rows.where(F.col("kafka_ts") <= as_of)
@@ -224,7 +238,7 @@ def approx_views_from_totals(messages: DataFrame, totals: DataFrame, as_of: Colu
     """
     rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
     if as_of is None:
-        as_of = rows.select(F.max("kafka_ts")).scalar()
+        as_of = messages.select(F.max("kafka_ts")).scalar()
     start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
     window = (rows.where((F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of))
               .groupBy("page_title").agg(F.sum("views").alias("w")))

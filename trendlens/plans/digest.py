@@ -62,8 +62,8 @@ def summarize_topics(spark: SparkSession, tables_dir: str, model: su.Model | Non
 def digest(requests: DataFrame, responses: DataFrame, pages: DataFrame,
            model: su.Model | None = None, k: int = nw.TOP_K) -> DataFrame:
     """One row per non-blank keyword request: listings, URLs, summarised URLs, summary."""
-    reqs = (requests.where(F.col("keyword").isNotNull() & (F.trim("keyword") != ""))
-            .select("request_id", F.regexp_replace("keyword", r"\A\s+|\s+\z", "").alias("keyword")))
+    reqs = (requests.select("request_id", F.regexp_replace("keyword", r"(?U)\A\s+|\s+\z", "").alias("keyword"))
+            .where("keyword <> ''"))
     listings = nw.all_listings(responses)
     first = nw.first_listings(listings, k)
     top = nw.top_article_urls(listings, k)

@@ -27,7 +27,8 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_window_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = sj.StreamPaths.under(scratch_path(spark, "stream-scores"))
-    sj.stream_window_scores(_messages_stream(spark, tables_dir), paths).awaitTermination()
+    parts = topic.log_partitions(spark, table_path(tables_dir, "view_messages"))
+    sj.stream_window_scores(_messages_stream(spark, tables_dir), paths, parts).awaitTermination()
     return sj.latest_scores(spark, paths)
 
 
@@ -44,10 +45,10 @@ def stream_event_time_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/windows")
 
 
-def leaderboard_from_log(spark: SparkSession, messages: DataFrame, base: str, k: int = 100) -> DataFrame:
+def leaderboard_from_log(spark: SparkSession, log: str, base: str, k: int = 100) -> DataFrame:
     """Stream scores into a revision log, read the latest revisions, rank, and serve as JSON."""
     paths = sj.StreamPaths.under(base)
-    sj.stream_window_scores(messages, paths).awaitTermination()
+    sj.stream_window_scores(topic.read_log(spark, log), paths, topic.log_partitions(spark, log)).awaitTermination()
     write_parquet(tr.top_topics(tr.topic_totals(tr.latest_per_title(sj.latest_scores(spark, paths))), k),
                   f"{base}/leaderboard")
     board = spark.read.parquet(f"{base}/leaderboard")
@@ -57,7 +58,7 @@ def leaderboard_from_log(spark: SparkSession, messages: DataFrame, base: str, k:
 
 def trending_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trending job: topic from its start -> revision log -> top 100 (also as JSON)."""
-    return leaderboard_from_log(spark, _messages_stream(spark, tables_dir),
+    return leaderboard_from_log(spark, table_path(tables_dir, "view_messages"),
                                 scratch_path(spark, "trending"))
 
 
@@ -75,7 +76,7 @@ def publish_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_and_rank(spark: SparkSession, lines: DataFrame, base: str, k: int = 100) -> DataFrame:
     """Producer output to a topic log under ``base``, streamed into scores and ranked."""
     topic.publish_log(pv.producer_messages(lines).select("value"), f"{base}/topic")
-    return leaderboard_from_log(spark, topic.read_log(spark, f"{base}/topic"), f"{base}/scores", k)
+    return leaderboard_from_log(spark, f"{base}/topic", f"{base}/scores", k)
 
 
 def dump_to_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:

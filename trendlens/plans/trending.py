@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
 from trendlens.session import scratch_path
-from trendlens.sources.sinks import write_parquet
+from trendlens.sources.sinks import write_json, write_parquet
 from trendlens.sources.tables import read_table, read_view_messages
 
 
@@ -90,6 +90,15 @@ def decayed_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.decayed_popularity(parsed_hourly(spark, tables_dir))
 
 
+def most_read_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people read most now: the top 100 by views that fade with each hour of age, also as JSON."""
+    base = scratch_path(spark, "most-read")
+    write_parquet(tr.most_read(tr.decayed_popularity(parsed_hourly(spark, tables_dir))), f"{base}/board")
+    board = spark.read.parquet(f"{base}/board")
+    write_json(board, f"{base}/board-json")
+    return board
+
+
 def dump_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.hourly_line_quality(read_table(spark, tables_dir, "hourly_lines"))
 
@@ -200,6 +209,10 @@ SELECT page_title,
 FROM hourly WHERE views IS NOT NULL AND event_time <= (SELECT max(event_time) FROM hourly)
 GROUP BY page_title"""
 
+MOST_READ_LEADERBOARD_SQL = f"""
+SELECT row_number() OVER (ORDER BY round(score, 6) DESC, page_title)::INT AS rank, page_title, score, views
+FROM ({DECAYED_POPULARITY_SQL}) ORDER BY rank LIMIT 100"""
+
 DUMP_LINE_QUALITY_SQL = r"""
 SELECT file_name,
   regexp_matches(file_name, '^pageviews-[0-9]{8}-[0-9]{2}[^/]*\.gz$')

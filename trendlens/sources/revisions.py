@@ -2,10 +2,11 @@
 
 Each micro-batch's changed aggregates are appended to their own
 ``batch_id=N`` folder. A batch replayed after a failure covers the same
-offsets from the same state, so it writes the same rows again into the same
-folder; readers keep one row per key from the highest batch (the latest
-revision), so a replay never counts twice and nothing is ever deleted. One
-output path belongs to one checkpoint.
+offsets from the same state, so its rows are those that a finished folder
+already holds, and it is left as it is. Readers keep one row per key from the
+highest batch (the latest revision), so the remains of an unfinished write
+never count twice and nothing is ever deleted. One output path belongs to one
+checkpoint.
 """
 
 from __future__ import annotations
@@ -16,10 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into the folder was completed, by the marker that Spark leaves."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def batch_writer(path: str):
     """A ``foreachBatch`` function writing each batch idempotently under ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        folder = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if not _finished(batch.sparkSession, folder):
+            batch.write.mode("append").parquet(folder)
     return write
 
 

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 TOPIC = "pageviews-hourly"
 
@@ -57,6 +58,20 @@ def read_log(spark: SparkSession, path: str, max_files_per_trigger: int | None =
     return reader.parquet(log_glob(path)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
+def log_partitions(spark: SparkSession, path: str) -> list[int]:
+    """The partitions of a recorded topic; a topic has few."""
+    found = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select("kafka_partition").distinct().collect()
+    return sorted(r.kafka_partition for r in found)
+
+
+def _next_offset(spark: SparkSession, path: str) -> int:
+    try:
+        last = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("kafka_offset")).first()[0]
+    except AnalysisException:   # no log yet
+        last = None
+    return 0 if last is None else last + 1
+
+
 def to_kafka_records(values: DataFrame) -> DataFrame:
     """Unkeyed UTF-8 records from a string ``value`` column."""
     return values.select(F.encode(F.col("value"), "UTF-8").alias("value"))
@@ -72,14 +87,16 @@ def publish_log(values: DataFrame, path: str, topic: str = TOPIC, partitions: in
     """Append string values to a recorded log as messages, stamped on append.
 
     Messages are spread over ``partitions`` log partitions by a hash of the
-    value, like unkeyed producers spreading load; offsets are unique and
-    increasing within each written file. The arrival time is the append time.
+    value, like unkeyed producers spreading load; offsets are unique, rise
+    within each written file and go on from those of earlier appends. The
+    arrival time is the append time.
     """
+    start = _next_offset(values.sparkSession, path)
     msgs = (to_kafka_records(values)
             .withColumn("kafka_partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
             .repartition(partitions, "kafka_partition")
             .select(F.lit(topic).alias("topic"), "kafka_partition",
-                    F.monotonically_increasing_id().alias("kafka_offset"),
+                    (F.monotonically_increasing_id() + start).alias("kafka_offset"),
                     F.current_timestamp().alias("kafka_ts"), "value"))
     msgs.write.mode("append").parquet(path)
     return path

@@ -14,7 +14,9 @@ State partitions are fixed by the first checkpoint of a query.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +55,28 @@ def _run(stream: DataFrame, paths: StreamPaths, mode: str, available_now: bool,
     return writer.start()
 
 
-def stream_window_scores(messages: DataFrame, paths: StreamPaths, watermark: str = "2 minutes",
-                         available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start the decayed-window score stream; revisions go to ``paths.output``."""
-    parsed = pv.parse_messages(messages).withWatermark("kafka_ts", watermark)
+def _watermarked(messages: DataFrame, partitions: Sequence[int], watermark: str) -> DataFrame:
+    """The messages with a watermark of their own for each log partition.
+
+    Arrival times rise within a partition but not across them, and a micro-batch may
+    hold any mix. Spark takes the slowest of several watermarks, so state is evicted only
+    once every partition has passed it, and no message is ever too late.
+    """
+    each = [messages.where(F.col("kafka_partition") == p).withWatermark("kafka_ts", watermark) for p in partitions]
+    return reduce(DataFrame.unionByName, each)
+
+
+def stream_window_scores(messages: DataFrame, paths: StreamPaths, partitions: Sequence[int] = (),
+                         watermark: str = "2 minutes", available_now: bool = True,
+                         name: str | None = None) -> StreamingQuery:
+    """Start the decayed-window score stream; revisions go to ``paths.output``.
+
+    ``partitions`` names all partitions of the topic; without it, state is never evicted.
+    The result does not depend on how the messages fall into micro-batches.
+    """
+    if partitions:
+        messages = _watermarked(messages, partitions, watermark)
+    parsed = pv.parse_messages(messages)
     return _run(tr.window_scores(parsed), paths, "update", available_now, name)
 
 
