@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.common import salted_left_join
+from trendlens.session import materialize
 
 DEPTH = 3            # path segments that a template tells apart; deeper ones share a wildcard
 MIN_PAGES = 5        # a segment seen on fewer pages of its host is a wildcard
@@ -73,13 +74,13 @@ def rejected_templates(judged: DataFrame) -> DataFrame:
     ``judged`` has host, shape and label (1 blocked, 0 allowed, null unknown). Addresses
     are counted per host and shape before any shuffle, so hot hosts stay small.
     """
-    seen = judged.groupBy("host", "shape").agg(
-        F.count("*").alias("n"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked"))
-    level = _templates(seen)
-    everything = seen.agg((F.sum("blocked") / F.greatest(F.sum("labelled"), F.lit(1))).alias("base"))
+    seen = materialize(judged.groupBy("host", "shape").agg(
+        F.count("*").alias("n"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("blocked")),
+        "address-shapes")
+    level = materialize(_templates(seen), "address-templates")
+    base = F.lit(seen.agg(F.try_divide(F.sum("blocked"), F.sum("labelled"))).first()[0] or 0.0)
     hosts = (seen.groupBy("host").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-             .join(F.broadcast(everything))   # one row
-             .select("host", ((F.col("b") + PRIOR * F.col("base")) / (F.col("l") + PRIOR)).alias("host_share")))
+             .select("host", ((F.col("b") + PRIOR * base) / (F.col("l") + PRIOR)).alias("host_share")))
     pure = (level.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
             .join(hosts, "host")
             .withColumn("blocked_share", (F.col("b") + PRIOR * F.col("host_share")) / (F.col("l") + PRIOR))
