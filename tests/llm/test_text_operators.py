@@ -169,9 +169,9 @@ def test_language_model_scores(spark, docs, texts, none):
 
 def test_attention_gradients_and_windows():
     rng = np.random.default_rng(0)
-    windows = rng.integers(0, 200, (64, lm.WINDOW + 1))
-    m = lm.train_attention(windows, np.ones(200), passes=1)
-    loss = lambda: -np.take_along_axis(m.forward(windows[:, :-1])[0].astype(float), m.group[windows[:, 1:]][..., None], 2).mean()
+    windows, starts_word = rng.integers(1, 200, (64, lm.WINDOW + 1)), np.arange(200) % 2 == 0
+    m = lm.train_attention(windows, np.ones(200), starts_word, least_steps=4)
+    loss = lambda: -np.log(np.take_along_axis(m.chances(m.read(windows[:, :-1])[0]).astype(float), m.group[windows[:, 1:]][..., None], 2)).mean()
     for name, g in lm._gradients(m, windows[:, :-1], m.group[windows[:, 1:]]).items():
         p, at = getattr(m, name), np.unravel_index(np.abs(g).argmax(), g.shape)
         p[at] += 1e-2
@@ -179,10 +179,31 @@ def test_attention_gradients_and_windows():
         p[at] -= 2e-2
         assert (up - loss()) / 2e-2 == pytest.approx(g[at], rel=0.1, abs=1e-4)
         p[at] += 1e-2
-    ids = rng.integers(0, 200, 100)
-    alone = m.forward(ids[None, :lm.WINDOW])[0][0]
-    first = alone[np.arange(lm.WINDOW), m.group[ids[1:lm.WINDOW + 1]]] * np.log10(np.e) + m.within[ids[1:lm.WINDOW + 1]]
-    assert len(m.token_scores(ids)) == 99 and np.allclose(m.token_scores(ids)[:lm.STRIDE - 8], first[:lm.STRIDE - 8], atol=1e-4)
+
+    # three texts in a row, scored at once and one by one from the windows' definition
+    texts = [rng.integers(1, 200, n) for n in (100, 0, 31)]
+    ids = np.concatenate([[0], *[np.append(t, 0) for t in texts]])
+    start = np.array([0, 101, 102])
+    own, starts = m.id_scores(ids, start, np.ones(len(ids), bool))
+    for s, t in zip(start, texts):
+        row = np.concatenate([[0], t, [0]])
+        for n in range(1, len(row)):
+            k = max(0, -(-(n - lm.WINDOW) // lm.STRIDE)) * lm.STRIDE
+            chance = m.chances(m.read(row[None, k:n])[0])[0, -1]
+            assert own[s + n] == pytest.approx(np.log10(chance[m.group[row[n]]]), abs=1e-3)
+            assert starts[s + n] == pytest.approx(np.log10(chance[:lm.STARTS].sum()), abs=1e-3)
+
+
+def test_language_model_uses_context(spark):
+    """On made-up texts of two vocabularies the model beats word frequencies, whatever the batches."""
+    rng = np.random.default_rng(3)
+    kinds = [[f"{a}{b}" for a in "bdfg" for b in "aeiou"], [f"{b}{a}" for a in "klmn" for b in "aeiou"]]
+    rows = [(n, " ".join(rng.choice(kinds[n % 2], 60)), n % 10 < 2) for n in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = lm.score_documents(docs.repartition(3), vocabulary()).where("held_out").collect()
+    assert sum(r.score for r in found) > sum(r.base_score for r in found) + 0.1 * sum(r.n_tokens for r in found)
+    again = {r.doc_id: r.score for r in lm.score_documents(docs.repartition(7), vocabulary()).collect()}
+    assert all(again[r.doc_id] == pytest.approx(r.score, rel=1e-4) for r in found)
 
 
 def test_address_rules_and_templates(spark, none):
