@@ -58,8 +58,15 @@ def test_digest_with_identity_model(spark, sf_dir):
 def test_default_model_limits_length(spark, sf_dir):
     out = plan.summarize_articles(spark, sf_dir).collect()
     assert out and all(r.summary is not None and len(r.summary.split()) <= 250 for r in out)
-    long_ones = [r for r in out if r.summary and len(r.summary.split()) >= 200]
-    assert long_ones or all(len(r.summary.split()) < 200 for r in out)
+
+
+def test_default_model_fills_long_summaries():
+    # Made-up prose: sentences of 90 words, then short ones, then one sentence of 900.
+    for size, count in ((90, 30), (7, 400), (900, 1)):
+        text = " ".join(" ".join(f"word{(i * k) % 50}" for k in range(size)) + "." for i in range(1, count + 1))
+        summary = su.extractive_model(pd.Series([text]), 200, 250)[0]
+        assert 200 <= len(summary.split()) <= 250
+    assert list(su.extractive_model(pd.Series(["Short one. Another.", "", None]), 200, 250)) == ["Short one. Another.", "", None]
 
 
 def test_trending_digest_with_identity_model(spark, sf_dir):

@@ -192,3 +192,14 @@ def test_exact_pairs_equal_brute_force_on_random_sets(spark, threshold):
             want[(a, b)] = j
     assert set(got) == set(want)
     assert all(abs(got[p] - want[p]) < 1e-12 for p in want)
+
+
+def test_band_links_grow_with_articles_not_pairs(spark):
+    """Near copies that share most bands: linear links, the components of all pairs."""
+    rows = [(i, [i if k == i % 8 else k for k in range(8)]) for i in range(400)] + [(1000, list(range(50, 58)))]
+    sigs = spark.createDataFrame(rows, "article_id bigint, signature array<bigint>")
+    ids = sigs.select("article_id")
+    links, pairs = sm.lsh_links(sigs, 4, 2), sm.lsh_pairs(sigs, 4, 2)
+    assert links.count() <= 4 * 401 and pairs.count() > 50_000
+    label = lambda edges: {r.article_id: r.bucket_id for r in sm.buckets(ids, edges).collect()}
+    assert label(links) == label(pairs) == {**dict.fromkeys(range(400), 0), 1000: 1000}

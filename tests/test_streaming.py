@@ -147,6 +147,8 @@ def test_dump_to_leaderboard_equals_batch_over_its_topic(spark, sf_dir, scratch)
     board = {r.page_title: (r.rank, r.decay_exponent) for r in plan.publish_and_rank(spark, lines, base).collect()}
     published = spark.read.parquet(os.path.join(base, "topic"))
     assert published.count() == pv.producer_messages(lines).count()
+    assert published.where("date_format(kafka_ts, 'mm:ss') = '00:00'").count() == published.count()
+    assert published.select("kafka_ts").distinct().count() == pv.producer_messages(lines).selectExpr("substring(value, 1, 13)").distinct().count()
     batch = tr.trending_topics(pv.parse_messages(published))
     assert board == {r.page_title: (r.rank, r.decay_exponent) for r in batch.collect()}
     assert len(board) > 0

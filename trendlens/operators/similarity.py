@@ -189,6 +189,25 @@ def lsh_pairs(signatures: DataFrame, bands: int, rows: int, key: str = "article_
             .select("src", "dst").distinct())
 
 
+def lsh_links(signatures: DataFrame, bands: int, rows: int, key: str = "article_id") -> DataFrame:
+    """Links (src > dst) with the same connected components as :func:`lsh_pairs`.
+
+    Each document links to the smallest one that shares a band with it, so a band that
+    many documents share costs one row for each of them instead of all their pairs.
+    """
+    bk = band_keys(signatures, bands, rows, key)
+    least = (bk.groupBy("band", "bh").agg(F.min(key).alias("dst"), F.count(F.lit(1)).alias("_n"))
+             .where("_n > 1").drop("_n"))
+    return (bk.withColumnRenamed(key, "src").join(least, ["band", "bh"])
+            .where(F.col("src") > F.col("dst")).select("src", "dst").distinct())
+
+
+def distinct_signatures(signatures: DataFrame, key: str = "article_id") -> tuple[DataFrame, DataFrame]:
+    """(members, signatures of representatives): identical signatures collapsed to one."""
+    members = collapse_identical(signatures, "signature", key)
+    return members, signatures.join(members.where(F.col(key) == F.col("rep")).select(key), key)
+
+
 def lsh_rep_candidates(signatures: DataFrame, threshold: float = 0.2, num_perm: int = NUM_PERM,
                        key: str = "article_id") -> tuple[DataFrame, DataFrame]:
     """(members, rep_pairs): LSH candidates among distinct signatures only.
@@ -197,8 +216,7 @@ def lsh_rep_candidates(signatures: DataFrame, threshold: float = 0.2, num_perm:
     representative before the band join; a group of copies then costs one
     row per band instead of all its pairs in every band.
     """
-    members = collapse_identical(signatures, "signature", key)
-    reps = signatures.join(members.where(F.col(key) == F.col("rep")).select(key), key)
+    members, reps = distinct_signatures(signatures, key)
     bands, rows = band_shape(threshold, num_perm)
     return members, lsh_pairs(reps, bands, rows, key)
 

@@ -8,7 +8,8 @@ on the JVM side before it is shipped to Python.
 
 The default model is extractive (Luhn 1958): sentences are scored by the
 density of the document's frequent words and the best ones are kept, in
-their original order, up to ``max_length`` words.
+their original order, until they have ``min_length`` words; what goes beyond
+``max_length`` words is cut off.
 """
 
 from __future__ import annotations
@@ -51,11 +52,8 @@ def _luhn(text: str | None, min_length: int, max_length: int) -> str | None:
     for _, neg_i in sorted(scores, reverse=True):
         if length >= min_length:
             break
-        n = len(sentences[-neg_i].split())
-        if chosen and length + n > max_length:
-            continue
         chosen.add(-neg_i)
-        length += n
+        length += len(sentences[-neg_i].split())
     summary = " ".join(sentences[i] for i in sorted(chosen))
     return " ".join(summary.split()[:max_length])
 

@@ -17,7 +17,7 @@ from trendlens.operators import summarize as su
 from trendlens.operators import trending as tr
 from trendlens.plans import news as news_plan
 from trendlens.plans.trending import parsed_messages
-from trendlens.session import scratch_path
+from trendlens.session import materialize, scratch_path
 from trendlens.sources import http
 from trendlens.sources.sinks import write_json, write_parquet
 from trendlens.sources.tables import read_table
@@ -64,9 +64,9 @@ def digest(requests: DataFrame, responses: DataFrame, pages: DataFrame,
     """One row per non-blank keyword request: listings, URLs, summarised URLs, summary."""
     reqs = (requests.select("request_id", F.regexp_replace("keyword", r"(?U)\A\s+|\s+\z", "").alias("keyword"))
             .where("keyword <> ''"))
-    listings = nw.all_listings(responses)
+    listings = materialize(nw.all_listings(responses), "listings")
     first = nw.first_listings(listings, k)
-    top = nw.top_article_urls(listings, k)
+    top = materialize(nw.top_article_urls(listings, k), "top-urls")
     urls = top.groupBy("request_id").agg(su.ordered_list("article_rank", "url").alias("_u"))
     good = nw.good_fetches(pages).select("url").distinct()
     summarized = top.join(good, "url", "left_semi")
@@ -145,7 +145,7 @@ def trending_digest(spark: SparkSession, tables_dir: str, model: su.Model | None
     an empty list and a null summary.
     """
     board = tr.trending_topics(parsed_messages(spark, tables_dir), k=100).select("rank", "page_title")
-    links = news_plan.trending_news_links(spark, tables_dir, k=k)
+    links = materialize(news_plan.trending_news_links(spark, tables_dir, k=k), "trending-links")
     articles = (read_table(spark, tables_dir, "news_articles")
                 .select("article_id", "title", "content").dropDuplicates(["article_id"]))
     linked = links.select("article_id").distinct().join(articles, "article_id")

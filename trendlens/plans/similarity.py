@@ -164,19 +164,20 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str, seed: int = sm.S
 
     Seeded corpus order -> 5-word shingles -> 128-slot signatures (written
     for reuse) -> LSH candidates at 0.2 -> connected components. The group
-    graph's nodes and edges are written beside the signatures; copies of one
-    signature are linked to their representative rather than to each other.
+    graph's nodes and edges are written beside the signatures; articles that
+    share a band are linked to the smallest of them rather than to each other.
     """
     out = scratch_path(spark, "near-duplicates")
     docs = sm.shuffled_corpus(_docs(spark, tables_dir), seed)
     shingles = sm.article_shingles(docs)
     write_parquet(sm.minhash(shingles, "shingles"), f"{out}/signatures")
     sigs = spark.read.parquet(f"{out}/signatures")
-    members, rep_pairs = sm.lsh_rep_candidates(sigs, EXACT_THRESHOLD)
+    members, reps = sm.distinct_signatures(sigs)
+    links = sm.lsh_links(reps, *sm.band_shape(EXACT_THRESHOLD))
     write_parquet(docs.select(F.col("article_id").alias("id"), "doc_id"), f"{out}/nodes")
-    # Candidate pairs between distinct signatures, plus each copy linked to its
+    # Links between distinct signatures, plus each copy linked to its
     # representative: the same components as all candidate pairs.
-    write_parquet(sm.group_edges(rep_pairs, members), f"{out}/edges")
+    write_parquet(sm.group_edges(links, members), f"{out}/edges")
     bucketed = sm.buckets(docs.select("article_id"), spark.read.parquet(f"{out}/edges"))
     write_parquet(bucketed, f"{out}/buckets")
     return spark.read.parquet(f"{out}/buckets")

@@ -74,8 +74,14 @@ def publish_hourly_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_and_rank(spark: SparkSession, lines: DataFrame, base: str, k: int = 100) -> DataFrame:
-    """Producer output to a topic log under ``base``, streamed into scores and ranked."""
-    topic.publish_log(pv.producer_messages(lines).select("value"), f"{base}/topic")
+    """Producer output to a topic log under ``base``, streamed into scores and ranked.
+
+    Each dump arrives when its hour is over, so a title's latest window holds its latest
+    hour and not its whole history.
+    """
+    hour = F.try_to_timestamp(F.concat(F.substring("value", 1, 13), F.lit(" +00")), F.lit("yyyy-MM-dd HH x"))
+    messages = pv.producer_messages(lines).select("value", (hour + F.expr("INTERVAL 1 HOUR")).alias("arrival"))
+    topic.publish_log(messages, f"{base}/topic")
     return leaderboard_from_log(spark, f"{base}/topic", f"{base}/scores", k)
 
 

@@ -84,19 +84,24 @@ def publish_kafka(values: DataFrame, servers: str, topic: str = TOPIC) -> None:
 
 
 def publish_log(values: DataFrame, path: str, topic: str = TOPIC, partitions: int = 8) -> str:
-    """Append string values to a recorded log as messages, stamped on append.
+    """Append string values to a recorded log as messages.
 
     Messages are spread over ``partitions`` log partitions by a hash of the
     value, like unkeyed producers spreading load; offsets are unique, rise
-    within each written file and go on from those of earlier appends. The
-    arrival time is the append time.
+    with the arrival time within a partition and go on from those of earlier
+    appends. The arrival time is that of an ``arrival`` column, where there is
+    one and it is not null, else the append time. The number of tasks and files
+    follows the size of the data, not that of the topic.
     """
     start = _next_offset(values.sparkSession, path)
-    msgs = (to_kafka_records(values)
-            .withColumn("kafka_partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
-            .repartition(partitions, "kafka_partition")
+    arrival = F.coalesce("arrival", F.current_timestamp()) if "arrival" in values.columns else F.current_timestamp()
+    order = ["kafka_partition", "kafka_ts", "_spread"]
+    msgs = (values.select(F.encode("value", "UTF-8").alias("value"), arrival.alias("kafka_ts"))
+            .withColumn("_spread", F.xxhash64("value"))
+            .withColumn("kafka_partition", F.pmod("_spread", F.lit(partitions)).cast("int"))
+            .repartitionByRange(*order).sortWithinPartitions(*order)
             .select(F.lit(topic).alias("topic"), "kafka_partition",
                     (F.monotonically_increasing_id() + start).alias("kafka_offset"),
-                    F.current_timestamp().alias("kafka_ts"), "value"))
+                    "kafka_ts", "value"))
     msgs.write.mode("append").parquet(path)
     return path
