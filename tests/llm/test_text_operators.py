@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -105,25 +106,40 @@ def test_tree_finds_all_links(spark, bits):
 
 def test_mixture_keeps_to_weights(docs, texts, none):
     weights = {"s0": 1, "s1": 2, "s2": 5}
-    rows = mixing.place_documents(docs, weights, block_docs=4, period=40).collect()
+    rows = mixing.place_documents(docs, weights, block_docs=4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts))) and len({r.position for r in rows}) == len(texts)
     share = {**{s: w / (8 + 8 / 3) for s, w in weights.items()}, None: 0.25}
     slots = {r.slot: r.source for r in rows if r.phase == 0}
     seen = Counter()
     for slot in range(len(slots)):
         seen[slots[slot]] += 1
-        assert all(abs(seen[s] - w * (slot + 1)) < 1.2 for s, w in share.items())   # shares are rounded to 1/40
+        assert all(abs(seen[s] - w * (slot + 1)) < 1 for s, w in share.items())
     order = [r.doc_id for r in mixing.mixed_order(docs, weights, 4).collect()]
     assert sorted(order) == list(range(len(texts)))
     assert mixing.place_documents(none).count() == 0 and mixing.mixed_order(none).count() == 0
 
 
-def test_one_period_is_fair():
-    shares = mixing.shares_of({"a": 0.61, "b": 0.3, "c": 0.09})
-    slots = mixing.one_period(shares)
-    assert sorted(sum(slots.values(), [])) == list(range(1000))
-    for s, n in shares.items():
-        assert all(k * 1000 // n <= at < -(-(k + 1) * 1000 // n) for k, at in enumerate(slots[s]))
+@pytest.mark.parametrize("weights", [
+    {"a": 1, "b": 1, "c": 1}, {"a": 0.9, "b": 0.1}, {"a": 0.61, "b": 0.3, "c": 0.09}, {None: 1 / 3, "None": 1 / 6, "c": 0.5},
+    {str(n): 1 for n in range(20)}, {"a": 0.123457, "b": 0.654321, "c": 0.2}])
+def test_mixture_never_drifts(weights):
+    """In every phase each source stays less than a block from its target, over many periods."""
+    blocks = {s: 1_000 + 200 * n for n, s in enumerate(weights)}
+    runs = defaultdict(dict)
+    for s, phase, first, end, start, slots, period in mixing.phases(blocks, weights):
+        runs[phase][s] = [start + k // len(slots) * period + slots[k % len(slots)] for k in range(end - first)]
+    used, left = 0, dict(blocks)
+    for phase in range(len(runs)):
+        exact = {s: Fraction(weights[s]).limit_denominator(1_000_000) for s, n in left.items() if n}
+        size = sum(map(len, runs[phase].values()))
+        assert sorted(sum(runs[phase].values(), [])) == list(range(used, used + size))
+        for s, slots in runs[phase].items():
+            share = exact[s] / sum(exact.values())
+            for k, slot in enumerate(slots):   # just before and just after each of its blocks
+                assert abs(share * (slot - used) - k) < 1 and abs(share * (slot - used + 1) - k - 1) < 1
+            left[s] -= len(slots)
+        used += size
+    assert not any(left.values())
 
 
 def test_bpe_equals_the_tokenizer(docs, texts, none):

@@ -4,8 +4,9 @@ Each source's documents are dealt into blocks of a fixed size, and the mixture i
 of slots of one block each. A source of weight w has its k-th block released at slot
 floor((k - 1) / w) and due at slot ceil(k / w); each slot goes to the released block that
 is due first. So after any number of slots each source is less than one block away from
-its target. Weights are whole shares of a period, after which the schedule repeats: only
-one period is ever worked out, whatever the number of documents.
+its target. Weights are taken exactly, as whole numbers without a common factor. After as
+many slots as their sum the schedule repeats: at most one period is worked out, and less
+if a source runs dry within it.
 
 No document is dropped or repeated. When a source runs dry, a new phase starts in which
 the others share its slots in proportion to their weights; readers who want the target
@@ -15,7 +16,10 @@ weights only can stop after phase 0.
 from __future__ import annotations
 
 import heapq
+import math
+from bisect import bisect_left
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,50 +27,57 @@ from pyspark.sql import functions as F
 from trendlens.session import materialize
 
 BLOCK_DOCS = 64
-PERIOD = 1000          # slots after which a phase's schedule repeats
 BUCKET_DOCS = 4_000   # documents that one task numbers at a time
 
 
-def shares_of(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Whole shares of a period, at least one each, closest to the weights."""
-    total = sum(weights.values())
-    spare = max(period, 2 * len(weights)) - len(weights)
-    exact = {s: spare * w / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    short = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))
-    for s in short[:spare + len(weights) - sum(shares.values())]:
-        shares[s] += 1
-    return shares
+def whole_weights(weights: Mapping[str | None, float | Fraction]) -> dict[str | None, int]:
+    """Whole numbers without a common factor, in the exact proportion of the weights."""
+    exact = {s: _fraction(w) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {s: int(w * scale) for s, w in exact.items()}
+    common = math.gcd(*whole.values())
+    return {s: w // common for s, w in whole.items()}
 
 
-def one_period(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks in one period: earliest deadline first among those released."""
+def _fraction(weight: float | Fraction) -> Fraction:
+    """The weight as written: 0.1 is a tenth, not the binary number next to it."""
+    exact = Fraction(weight)
+    simple = exact.limit_denominator(1_000_000)
+    return simple if isinstance(weight, float) and float(simple) == weight else exact
+
+
+def first_slots(shares: Mapping[str | None, int], length: int) -> dict[str | None, list[int]]:
+    """Each source's slots among the first ``length``: earliest deadline first among released blocks."""
     period = sum(shares.values())
     slots: dict[str | None, list[int]] = {s: [] for s in shares}
-    coming = [(0, str(s), s) for s in shares]   # by release
+    coming = [(0, str(s), s is None, s) for s in shares]   # by release
     heapq.heapify(coming)
-    ready: list[tuple] = []                     # by deadline
-    for slot in range(period):
+    ready: list[tuple] = []                                # by deadline
+    for slot in range(length):
         while coming and coming[0][0] <= slot:
-            _, name, s = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), name, s))
-        _, name, s = heapq.heappop(ready)
+            _, *name, s = heapq.heappop(coming)
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // shares[s]), *name, s))
+        _, *name, s = heapq.heappop(ready)
         slots[s].append(slot)
-        if len(slots[s]) < shares[s]:
-            heapq.heappush(coming, (len(slots[s]) * period // shares[s], name, s))
+        heapq.heappush(coming, (len(slots[s]) * period // shares[s], *name, s))
     return slots
 
 
-def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float], period: int = PERIOD) -> list[tuple]:
+def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float | Fraction]) -> list[tuple]:
     """(source, phase, first block, end block, first slot, slots of one period, period) for every phase."""
     left, first, start, out = dict(blocks), dict.fromkeys(blocks, 0), 0, []
     phase = 0
     while left := {s: n for s, n in left.items() if n}:
-        slots = one_period(shares_of({s: weights[s] for s in left}, period))
-        length = sum(map(len, slots.values()))
-        last = min((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] for s, n in left.items())
+        shares = whole_weights({s: weights[s] for s in left})
+        period = sum(shares.values())
+        # a source's last block is due by then, so no later slot of the period is needed
+        length = min(period, *(-(-n * period // shares[s]) for s, n in left.items()))
+        slots = first_slots(shares, length)
+        last = min((n - 1) // shares[s] * period + slots[s][(n - 1) % shares[s]]
+                   for s, n in left.items() if (n - 1) % shares[s] < len(slots[s]))
+        rounds, rest = divmod(last + 1, period)
         for s in left:
-            used = (last + 1) // length * len(slots[s]) + sum(x < (last + 1) % length for x in slots[s])
+            used = rounds * shares[s] + bisect_left(slots[s], rest)
             if used:
                 out.append((s, phase, first[s], first[s] + used, start, slots[s], length))
             first[s] += used
@@ -76,7 +87,7 @@ def phases(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]
 
 
 def place_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
-                    block_docs: int = BLOCK_DOCS, period: int = PERIOD) -> DataFrame:
+                    block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` with its place in the mixture: phase, block (of its source), slot and position.
 
     ``weights`` gives each source's target weight, above zero; sources it does not name get
@@ -96,10 +107,10 @@ def place_documents(docs: DataFrame, weights: Mapping[str | None, float] | None
     starts = materialize(docs.groupBy("source", bucket.alias("_bucket")).count()
                          .select("source", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start")),
                          "source-buckets")
-    given = {s: w for s, w in (weights or {}).items() if s in sizes}
-    usual = sum(given.values()) / len(given) if given else 1.0
+    given = {s: _fraction(w) for s, w in (weights or {}).items() if s in sizes}
+    usual = sum(given.values()) / len(given) if given else Fraction(1)
     plan = spark.createDataFrame(
-        phases({s: -(-n // block_docs) for s, n in sizes.items()}, {s: given.get(s, usual) for s in sizes}, period),
+        phases({s: -(-n // block_docs) for s, n in sizes.items()}, {s: given.get(s, usual) for s in sizes}),
         "_source string, phase int, _first long, _end long, _slot long, _slots array<int>, _period int")
     in_bucket = Window.partitionBy("source", "_bucket").orderBy(key, "doc_id")
     nth = F.row_number().over(in_bucket) - 1
