@@ -1,7 +1,8 @@
 """From raw documents to a token stream: five stages, each over all that the last one kept.
 
 Each stage takes (spark, docs, sf_dir), docs having the columns of the documents table,
-and is written as a table that the next one reads.
+and is written as a table that the next one reads. Mixing adds each document's slot and
+position, by which the token table can be read in the order of the mixture.
 """
 
 from __future__ import annotations
@@ -33,13 +34,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Puts the documents in the order of a mixture in which all sources weigh the same."""
+    """Gives the documents their places in a mixture in which all sources weigh the same."""
     return mixing.mixed_order(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and token ids of every document, in order."""
-    return bpe.encode_documents(docs, vocabulary_path())
+    """doc_id, token ids, slot and position of every document."""
+    return bpe.encode_documents(docs, vocabulary_path(), also=["slot", "position"])
 
 
 STAGES = [

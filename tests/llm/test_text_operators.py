@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trendlens.llm import (bpe, exact_dedup, html_extract, lm, mixing, quality, simhash, toxicity, transcripts,
                            url_filter)
 from trendlens.llm.common import keep_rows
@@ -142,6 +143,14 @@ def test_mixture_never_drifts(weights):
     assert not any(left.values())
 
 
+def test_token_table_carries_the_mixture(spark, docs, texts):
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    tokens = corpus_pipeline.encode_tokens(spark, mixed.repartition(5), "").collect()
+    places = {r.doc_id: (r.slot, r.position) for r in mixing.place_documents(docs).collect()}
+    assert {r.doc_id: (r.slot, r.position) for r in tokens} == places and len(tokens) == len(texts)
+    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.position)] == [r.doc_id for r in mixed.collect()]
+
+
 def test_bpe_equals_the_tokenizer(docs, texts, none):
     from tokenizers import Tokenizer
     whole, codec, rng = Tokenizer.from_file(vocabulary()), bpe.ChunkCodec(vocabulary()), random.Random(1)

@@ -13,13 +13,14 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendlens.llm.common import BYTE_VALUES, texts_of
 
@@ -119,17 +120,23 @@ def _definition(docs: DataFrame, path: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, ids): the token ids of each whole text; null and empty texts have none."""
+def encode_documents(docs: DataFrame, tokenizer_path: str, also: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, ids): the token ids of each whole text; null and empty texts have none.
+
+    The columns that ``also`` names are passed on.
+    """
     shared = _definition(docs, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChunkCodec(definition=shared.value)
         for batch in batches:
             ids = [codec.encode(t.decode("utf-8")) for t in texts_of(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), *batch.columns[2:]],
+                                             ["doc_id", "ids", *also])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    schema = StructType.fromDDL("doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text", *also).mapInArrow(
+        run, StructType([*schema, *docs.select(*also).schema]))
 
 
 def decode_documents(tokens: DataFrame, tokenizer_path: str) -> DataFrame:

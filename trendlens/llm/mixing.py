@@ -131,10 +131,14 @@ def place_documents(docs: DataFrame, weights: Mapping[str | None, float] | None
 
 def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                 block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """The same documents in the order of the mixture, over partitions and within them."""
+    """The same documents in the order of the mixture, each with its slot and position.
+
+    Rows are sorted over partitions and within them; once they are stored and read again,
+    only the position tells their order.
+    """
     spark = docs.sparkSession
     narrow = materialize(place_documents(docs.select("doc_id", "source"), weights, block_docs)
-                         .select("doc_id", "source", "position"), "mixture")
+                         .select("doc_id", "source", "slot", "position"), "mixture")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     end = (narrow.agg(F.max("position")).first()[0] or 0) + 1
     # rows that share a doc_id and source take their places in the order of their texts
@@ -148,4 +152,5 @@ def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     same = [F.col(c).eqNullSafe(F.col(f"_{c}_")) for c in [*ids, *([] if again else ["_copy"])]]
     placed = left.join(right, same)
     return (placed.repartitionById(parts, F.floor(F.col("_position_") * parts / F.lit(end)).cast("int"))
-            .sortWithinPartitions("_position_").select(*docs.columns))
+            .sortWithinPartitions("_position_")
+            .select(*docs.columns, F.col("_slot_").alias("slot"), F.col("_position_").alias("position")))
