@@ -248,6 +248,13 @@ def test_address_rules_and_templates(spark, none):
     assert url_filter.judge_urls(none.select(F.col("row").alias("page_id"), F.col("text").alias("url")), rules).count() == 0
 
 
+def test_scripts_are_not_read_as_tags():
+    for hidden in ["<script>for(i=0;i<n;i++)f(i);</script>", "<SCRIPT async>if(a<b)s='<!--'</Script >", "<style>a<b{c:'</styles>'}</style>",
+                   "<svg><title/><path d='M0'/></svg>", "<template><script>x<y</script><p>no</p></template>", "<title>a <b 'c</title>"]:
+        page = html_extract.parse(f"<p>One{hidden}</p><p>two</p><script>g()</script><p>three</p>")
+        assert html_extract.text_of(page, np.ones(len(page.tags), bool)) == "One\ntwo\nthree"
+
+
 def test_page_texts(spark):
     trees, rng = html_extract.train(), random.Random(77)
     right = 0

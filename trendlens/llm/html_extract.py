@@ -27,6 +27,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\
 _ATTR = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("script style noscript template svg iframe textarea select title object canvas".split())
+# the content of these is text up to their own end tag, whatever it looks like
+_RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>?", re.I) for t in "script style noscript iframe textarea title".split()}
 _INLINE = frozenset("""a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp
 small span strike strong sub sup time tt u var""".split())
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -60,9 +62,14 @@ def parse(source: str) -> Page:
         links -= sum(t == "a" for t, _ in stack[at:])
         del stack[at:]
 
-    for m in _TOKEN.finditer(source):
+    at = 0
+    while m := _TOKEN.match(source, at):
+        at = m.end()
         start, attrs, end = m.group(1, 2, 3)
-        if hidden:
+        if start and start.lower() in _RAW_END and not (hidden and attrs.endswith("/")):   # drawings may hold <title/>
+            over = _RAW_END[start.lower()].search(source, at)
+            at = over.end() if over else len(source)
+        elif hidden:
             hidden = "" if end and end.lower() == hidden else hidden
         elif start:
             tag = start.lower()
