@@ -248,6 +248,17 @@ def test_address_rules_and_templates(spark, none):
     assert url_filter.judge_urls(none.select(F.col("row").alias("page_id"), F.col("text").alias("url")), rules).count() == 0
 
 
+def test_addresses_are_blocked_on_evidence_of_their_own(spark):
+    """Unlabelled pages stay, though nearly all labelled ones of their host and of the table are blocked."""
+    rules = [("com/fr/", False), ("com/de/", True)]
+    urls = [f"http://a.com/de/{n}" for n in range(60)] + [f"http://a.com/en/{n}" for n in range(20)]
+    urls += ["http://a.com/it/1", "http://b.net/x", "http://b.net/y/1", None]
+    urls += [f"http://c.com/de/{n}" for n in range(200)] + ["http://c.com/fr/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    blocked = {r.page_id for r in url_filter.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {n for n, u in enumerate(urls) if u and "/de/" in u}
+
+
 def test_scripts_are_not_read_as_tags():
     for hidden in ["<script>for(i=0;i<n;i++)f(i);</script>", "<SCRIPT async>if(a<b)s='<!--'</Script >", "<style>a<b{c:'</styles>'}</style>",
                    "<svg><title/><path d='M0'/></svg>", "<template><script>x<y</script><p>no</p></template>", "<title>a <b 'c</title>"]:

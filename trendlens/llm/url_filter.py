@@ -3,9 +3,10 @@
 Each host's paths form a tree of templates. Segments that vary (numbers, or many values
 that occur a few times) become wildcards; sibling branches whose share of blocked
 addresses doesn't differ more than chance allows are merged. A template is rejected when
-the share of blocked addresses among its labelled ones, smoothed towards its host's and
-that towards the whole table's, passes a threshold. So what rules say about some pages of
-a kind extends to the others.
+the share of blocked addresses among its labelled ones passes a threshold, both as it is
+and smoothed towards its host's (and that towards the whole table's). So what rules say
+about some pages of a kind extends to the others, and a template without labelled pages is
+never rejected for what else its host or the table holds.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from trendlens.session import materialize
 DEPTH = 3            # path segments that a template tells apart; deeper ones share a wildcard
 MIN_PAGES = 5        # a segment seen on fewer pages of its host is a wildcard
 PRIOR = 10.0         # weight of the smoothing, in labelled addresses
-REJECT = 0.7         # smoothed share of blocked addresses from which a template is rejected
+REJECT = 0.7         # share of blocked addresses from which a template is rejected
 SIMILAR = 1.96       # standard errors within which sibling branches count as alike
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -48,7 +49,8 @@ def _templates(seen: DataFrame) -> DataFrame:
     """(host, shape, template, n, labelled, blocked) from counts per host and shape.
 
     Level by level, rare segments give way to a wildcard, and so do segments whose share
-    of blocked addresses is like that of all their siblings.
+    of blocked addresses is like that of all their siblings. A segment that holds all labelled
+    addresses keeps its name: there is nothing to compare it with.
     """
     level = seen.withColumn("template", F.lit(""))
     for k in range(DEPTH):
@@ -59,7 +61,7 @@ def _templates(seen: DataFrame) -> DataFrame:
         parent = branch.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "labelled", "blocked")])
         share, whole = F.try_divide("blocked", "labelled"), F.try_divide("all_blocked", "all_labelled")
         error = F.sqrt(F.try_divide(whole * (1 - whole), F.col("labelled")))
-        alike = F.coalesce(F.abs(share - whole) <= SIMILAR * error, F.lit(False))
+        alike = F.coalesce(F.abs(share - whole) <= SIMILAR * error, F.lit(False)) & (F.col("labelled") < F.col("all_labelled"))
         named = (branch.join(parent, ["host", "template"])
                  .select("host", "template", "part", F.when((F.col("n") < MIN_PAGES) | alike, F.lit("*"))
                          .otherwise(F.col("part")).alias("to")))
@@ -82,7 +84,7 @@ def rejected_templates(judged: DataFrame) -> DataFrame:
     hosts = (seen.groupBy("host").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
              .select("host", ((F.col("b") + PRIOR * base) / (F.col("l") + PRIOR)).alias("host_share")))
     pure = (level.groupBy("host", "template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-            .join(hosts, "host")
+            .where((F.col("l") > 0) & (F.col("b") >= REJECT * F.col("l"))).join(hosts, "host")
             .withColumn("blocked_share", (F.col("b") + PRIOR * F.col("host_share")) / (F.col("l") + PRIOR))
             .where(F.col("blocked_share") >= REJECT).select("host", "template", "blocked_share"))
     return level.join(pure, ["host", "template"]).select("host", "shape", "template", "blocked_share")
