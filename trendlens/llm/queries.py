@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import bpe, exact_dedup, html_extract, lm, mixing, quality, simhash, toxicity, url_filter
+from trendlens.llm import (bpe, exact_dedup, html_extract, lm, mixing, quality, quality_model, simhash, toxicity,
+                           url_filter)
 from trendlens.sources.tables import read_table
 
 
@@ -78,3 +79,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(_bucket(5) != 0))
     return toxicity.score_documents(docs, model).select(
         "doc_id", (_bucket(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four folds of five."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality_model.train(docs, labels.where(_bucket(5) != 0))
+    return quality_model.score_documents(docs, model).select(
+        "doc_id", (_bucket(5) == 0).alias("held_out"), "score", "predicted")
