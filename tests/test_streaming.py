@@ -1,10 +1,12 @@
 """Streaming jobs: final revisions equal the batch answers, across batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from trendlens.operators import pageviews as pv
@@ -28,45 +30,41 @@ def test_stream_equals_batch(spark, request, which, job, sql):
     assert assert_same(job(spark, tables_dir), sql, tables_dir) > 0
 
 
-def _split_topic(sf_dir, out_dir, parts):
-    """Write the stored topic as several files in offset order (a replayable log)."""
-    table = pq.read_table(os.path.join(sf_dir, "view_messages.parquet")).sort_by(
-        [("kafka_ts", "ascending"), ("kafka_partition", "ascending"), ("kafka_offset", "ascending")])
-    os.makedirs(out_dir)
-    step = -(-table.num_rows // parts)
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(out_dir, f"part-{i:03d}.parquet"))
-        os.utime(os.path.join(out_dir, f"part-{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
-
-
 def _partition_files(sf_dir, out_dir):
-    """Write each log partition as one file, the hardest order for a single watermark."""
+    """Write each log partition as one file, the hardest order for a watermark."""
     table = pq.read_table(os.path.join(sf_dir, "view_messages.parquet")).sort_by("kafka_offset")
     os.makedirs(out_dir)
     for p in sorted(set(table["kafka_partition"].to_pylist())):
         pq.write_table(table.filter(pc.equal(table["kafka_partition"], p)), os.path.join(out_dir, f"part-{p:03d}.parquet"))
-        os.utime(os.path.join(out_dir, f"part-{p:03d}.parquet"), (1_700_000_000 + p, 1_700_000_000 + p))
 
 
-def test_batches_and_restart_do_not_change_result(spark, sf_dir, scratch):
-    log = os.path.join(scratch, "topic")
+def test_batches_failure_and_restart_do_not_change_result(spark, sf_dir, scratch):
+    log, base = os.path.join(scratch, "topic"), os.path.join(scratch, "run")
     _partition_files(sf_dir, log)
-    parts = topic.log_partitions(spark, log)
-    paths = sj.StreamPaths.under(os.path.join(scratch, "run"))
-    first = sj.stream_window_scores(topic.read_log(spark, log, max_files_per_trigger=1), paths,
-                                    parts, available_now=False)
-    first.processAllAvailable()
-    first.stop()
-    # Restart from the checkpoint, then replay the last batch by hand.
-    second = sj.stream_window_scores(topic.read_log(spark, log, max_files_per_trigger=1), paths, parts)
-    second.awaitTermination()
-    batches = sorted(int(d.split("=")[1]) for d in os.listdir(paths.output) if d.startswith("batch_id="))
-    assert len(batches) >= 4
-    last = spark.read.parquet(os.path.join(paths.output, f"batch_id={batches[-1]}"))
-    rows = last.count()
-    batch_writer(paths.output)(last, batches[-1])
-    assert spark.read.parquet(os.path.join(paths.output, f"batch_id={batches[-1]}")).count() == rows
+    topic.stage_by_arrival(spark.read.parquet(log), f"{base}/staged", "2 days")
+    plan.score_arrivals(spark, base, most=1)
+    paths = sj.StreamPaths.under(base)
+
+    def store_and_fail(batch, batch_id):
+        batch_writer(paths.output)(batch, batch_id)
+        raise RuntimeError("made-up failure after storing a batch")
+
+    with pytest.raises(StreamingQueryException):
+        plan.score_arrivals(spark, base, most=1, write=store_and_fail)
+    plan.score_arrivals(spark, base)
+    assert len([d for d in os.listdir(paths.output) if d.startswith("batch_id=")]) == 5
     assert_same(sj.latest_scores(spark, paths), batch_plan.WINDOW_SCORES_SQL, sf_dir)
+    log_rows = plan.score_revisions(spark, base)
+    assert log_rows.count() == log_rows.dropDuplicates(["window_start", "page_title", "batch_id"]).count()
+    assert log_rows.where("revision = 1").count() == sj.latest_scores(spark, paths).count()
+
+
+def test_score_stream_scans_the_topic_once(spark, sf_dir, scratch):
+    query = sj.stream_window_scores(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),
+                                    sj.StreamPaths.under(scratch))
+    query.awaitTermination()
+    plan_text = query._jsq.explainInternal(False)
+    assert plan_text.count("FileScan") + plan_text.count("BatchScan") == 1
 
 
 def test_revision_reader_keeps_latest(spark, scratch):
@@ -74,7 +72,6 @@ def test_revision_reader_keeps_latest(spark, scratch):
     write = batch_writer(out)
     schema = "window_start timestamp, window_end timestamp, page_title string, avg_view_count double, " \
              "decay_exponent bigint, decayed_avg double"
-    import datetime as dt
     t0 = dt.datetime(2024, 1, 1, 22, 0)
     t1 = dt.datetime(2024, 1, 1, 22, 1)
     write(spark.createDataFrame([(t0, t1, "Comet", 3.0, 2, 0.81), (t0, t1, None, None, None, None)], schema), 0)
@@ -84,24 +81,17 @@ def test_revision_reader_keeps_latest(spark, scratch):
     assert got == {"Comet": 4.0, None: None}
 
 
-def test_event_time_stream_drops_only_late_messages(spark, sf_dir, scratch):
-    log = os.path.join(scratch, "topic")
-    _split_topic(sf_dir, log, 6)
-    q = sj.stream_event_time_scores(topic.read_log(spark, log, max_files_per_trigger=1),
-                                    os.path.join(scratch, "w"), os.path.join(scratch, "c"))
-    q.awaitTermination()
-    windows = spark.read.parquet(os.path.join(scratch, "w"))
-    msgs = pv.parse_messages(spark.read.parquet(os.path.join(sf_dir, "view_messages.parquet")))
-    batch = tr.window_scores(msgs.where(F.col("event_time").isNotNull()), time_col="event_time",
-                             size="1 hour", slide="1 hour")
-    # Every emitted window is final; it can only miss messages that came too late.
-    joined = windows.alias("s").join(batch.alias("b"), ["window_start", "page_title"])
-    assert windows.count() > 0
-    assert joined.where("s.avg_view_count IS NOT NULL AND b.avg_view_count IS NULL").count() == 0
-    # Windows that only late messages would fill are never emitted: late rows were dropped.
-    late_only = batch.join(windows, ["window_start", "page_title"], "left_anti")
-    closed = late_only.where(F.col("window_end") <= windows.agg(F.max("window_end")).first()[0])
-    assert closed.count() > 0
+def test_event_time_scores_drop_and_count_late_messages(spark, sf_dir):
+    rows = plan.stream_event_time_scores(spark, sf_dir)
+    batch = tr.window_scores(pv.parse_messages(spark.read.parquet(os.path.join(sf_dir, "view_messages.parquet")))
+                             .where("event_time IS NOT NULL"), time_col="event_time", size="1 hour", slide="1 hour", count="n")
+    both = rows.alias("s").join(batch.alias("b"), F.expr("s.window_start = b.window_start AND s.page_title <=> b.page_title"))
+    # every message of a closed window either counts in its score or is reported as late
+    closed = rows.where("messages > 0").agg(F.max("window_end")).first()[0]
+    assert both.where(F.col("s.window_end") <= closed).where("s.messages + s.late_messages <> b.n").count() == 0
+    assert both.where("late_messages = 0 AND NOT (s.decay_exponent <=> b.decay_exponent)").count() == 0
+    late = rows.agg(F.sum("late_messages")).first()[0]
+    assert late > 0 and rows.count() == both.count()
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
@@ -119,26 +109,22 @@ def test_approx_recent_views_bounds(spark, request, which):
     assert all(0.5 * exact[t] <= got[t] <= 1.5 * exact[t] for t in exact)
 
 
-def test_dgim_closed_form_matches_simulation(spark):
-    def simulate(units_ts, window_start):
-        buckets = []  # (size, newest ts), newest last
-        for ts in units_ts:
-            buckets.append((1, ts))
-            size = 1
-            while sum(1 for s, _ in buckets if s == size) > 2:
-                idx = [i for i, (s, _) in enumerate(buckets) if s == size][:2]
-                merged = (2 * size, buckets[idx[1]][1])
-                buckets = buckets[:idx[0]] + [merged] + buckets[idx[1] + 1:]
-                size *= 2
-        inside = [(s, t) for s, t in buckets if t > window_start]
-        return sum(s for s, _ in inside) - inside[0][0] / 2 if inside else 0.0
-    cases = []
-    for n in range(1, 70):
-        for w in range(1, n + 1):
-            cases.append((w, n, simulate(list(range(n)), n - w - 1)))
-    df = spark.createDataFrame([(w, n) for w, n, _ in cases], "w bigint, n bigint")
-    got = [r.e for r in df.select(tr.dgim_estimate(F.col("w"), F.col("n")).alias("e")).collect()]
-    assert got == [e for _, _, e in cases]
+def test_recent_view_reports(spark, sf_dir, odd_dir, scratch):
+    small = sf_dir.replace("sf0.01", "sf0.001")
+    for tables, every in [(small, "10 days"), (small, "17 hours"), (odd_dir, "3 days")]:
+        messages = spark.read.parquet(os.path.join(tables, "view_messages.parquet"))
+        got = plan.recent_views_reports(spark, messages, os.path.join(scratch, every.replace(" ", "-")), every)
+        assert assert_same(got, batch_plan.RECENT_VIEW_REPORTS_SQL, tables) > 0
+
+
+def test_summaries_of_idle_titles_are_dropped(spark, scratch):
+    """One title is read in the first hour only, another all day; made-up messages."""
+    at = lambda h, m: dt.datetime(2024, 1, 1, h, m, 30)
+    values = [(at(0, m), "2024-01-01 00 en Once 1 desktop") for m in range(5)] + [(at(h, 7), "2024-01-01 00 en Often 2 desktop") for h in range(12)]
+    messages = spark.createDataFrame([("t", 0, n, ts, v.encode()) for n, (ts, v) in enumerate(values)], topic.MESSAGE_SCHEMA)
+    plan.recent_views_reports(spark, messages, scratch, "2 hours")
+    state = spark.read.format("statestore").load(os.path.join(scratch, "checkpoint"))
+    assert [r.key.page_title for r in state.select("key").collect()] == ["Often"]
 
 
 def test_dump_to_leaderboard_equals_batch_over_its_topic(spark, sf_dir, scratch):
@@ -180,14 +166,3 @@ def test_second_append_goes_on_from_the_first(spark, scratch):
     topic.publish_log(values, log)
     rows = spark.read.parquet(log).select("kafka_partition", "kafka_offset")
     assert rows.count() == rows.distinct().count() == 100
-
-
-def test_sketch_from_streamed_totals_equals_batch(spark, sf_dir, scratch):
-    paths = sj.StreamPaths.under(os.path.join(scratch, "totals"))
-    sj.stream_title_totals(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),
-                           paths).awaitTermination()
-    totals = sj.latest_title_totals(spark, paths)
-    msgs = pv.parse_messages(spark.read.parquet(os.path.join(sf_dir, "view_messages.parquet")))
-    got = {r.page_title: r.est_views for r in tr.approx_views_from_totals(msgs, totals).collect()}
-    want = {r.page_title: r.est_views for r in plan.approx_recent_views(spark, sf_dir).collect()}
-    assert got == want and got

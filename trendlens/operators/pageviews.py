@@ -15,6 +15,8 @@ narrow, map-only transformation (no shuffle), except the per-file reports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,17 @@ def skipped_hourly_files(lines: DataFrame) -> DataFrame:
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("lines")))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Topic messages to typed rows with arrival time and dump (event) time.
 
     One row per message, redelivered copies and null values included. Values
-    are decoded as UTF-8 with invalid bytes replaced, never failing.
+    are decoded as UTF-8 with invalid bytes replaced, never failing. ``also``
+    names further columns to keep.
     """
     fields = split_fields(decode_utf8("value"))
     parsed = messages.select(
         "kafka_partition", "kafka_offset", "kafka_ts",
-        fields.alias("_f"))
+        fields.alias("_f"), *also)
     date_text, hour_text = field(F.col("_f"), 0), field(F.col("_f"), 1)
     return parsed.select(
         "kafka_partition", "kafka_offset", "kafka_ts",
@@ -73,7 +76,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         field(F.col("_f"), 2).alias("project"),
         field(F.col("_f"), 3).alias("page_title"),
         parse_count(field(F.col("_f"), 4)).alias("views"),
-        field(F.col("_f"), 5).alias("device"))
+        field(F.col("_f"), 5).alias("device"), *also)
 
 
 def parse_daily_lines(lines: DataFrame) -> DataFrame:

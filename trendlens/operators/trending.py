@@ -48,18 +48,19 @@ def with_decayed_avg(df: DataFrame, rate: float = DECAY_RATE) -> DataFrame:
 
 def window_scores(pageviews: DataFrame, time_col: str = "kafka_ts",
                   size: str = SCORE_SIZE, slide: str = SCORE_SLIDE,
-                  rate: float = DECAY_RATE) -> DataFrame:
+                  rate: float = DECAY_RATE, count: str | None = None) -> DataFrame:
     """Score per sliding window and page title; projects and devices pooled.
 
     A row is in every window with ``start <= time < end``; null titles form
-    their own group.
+    their own group. ``count`` names a column for the number of messages.
     """
+    counted = [F.count(F.lit(1)).alias(count)] if count else []
     scored = (pageviews
               .groupBy(F.window(time_col, size, slide).alias("w"), "page_title")
-              .agg(*score_columns(rate))
+              .agg(*score_columns(rate), *counted)
               .select(F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"),
-                      "page_title", "avg_view_count", "decay_exponent"))
+                      "page_title", "avg_view_count", "decay_exponent", *[count] * bool(count)))
     return with_decayed_avg(scored, rate)
 
 
@@ -178,71 +179,19 @@ def late_message_report(messages: DataFrame, late_after_seconds: int = 7200) ->
                  F.floor(F.max(delay_us) / 1_000_000).cast("bigint").alias("max_delay_seconds")))
 
 
-def dgim_estimate(window_count: Column, total_count: Column) -> Column:
-    """The count a DGIM sketch (at most two buckets per size) reports for a window.
+def approx_recent_views(messages: DataFrame, as_of: Column | None = None, slot_seconds: int = 300,
+                        slots: int = 12, project: str = "en") -> DataFrame:
+    """Each title's views in the hour up to ``as_of``, from a summary of one sum per slot of it.
 
-    After N unit arrivals the sketch's buckets, newest first, are d_0 buckets
-    of size 1, d_1 of size 2, d_2 of size 4, … where d_i in {1, 2} are the
-    digits of N in bijective base 2 (adding a unit and merging the two oldest
-    of three equal buckets is exactly the carry of that numeral system). With
-    M = N + 1, the first i+1 levels hold ``(M mod 2^(i+1)) + 2^(i+1) - 1``
-    units. The window holds the W newest units; the sketch sums every bucket
-    whose newest unit is inside and counts the oldest such bucket half, which
-    is within 50% of W. This evaluates that answer in closed form, so the
-    sketch never has to be replayed row by row.
+    Only that hour is read. Slots are counted back from ``as_of``, so none lies across the
+    hour's edge and the estimate has no error. The streaming form keeps such sums as state.
     """
-    m = total_count + F.lit(1)
-
-    def power(i: Column) -> Column:
-        return F.pow(F.lit(2.0), i).cast("bigint")  # exact below 2^63
-
-    def level_total(i: Column) -> Column:
-        size = power(i + 1)
-        return F.pmod(m, size) + size - 1
-
-    level = F.get(F.filter(F.sequence(F.lit(0), F.lit(61)), lambda i: level_total(i) >= window_count), 0)
-    size = power(level)
-    before = F.pmod(m, size) + size - 1
-    end = before + size * F.ceil((window_count - before) / size)
-    return (end - size / F.lit(2.0)).cast("double")
-
-
-def approx_recent_views(messages: DataFrame, as_of: Column | None = None,
-                        horizon_seconds: int = 3600, project: str = "en") -> DataFrame:
-    """Sketch estimates of each title's views in ``(as_of - horizon, as_of]``.
-
-    Two partial aggregates per title (views up to ``as_of``, and inside the
-    window) feed :func:`dgim_estimate`; only titles with views in the window
-    get a row.
-    """
-    rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
     if as_of is None:
         as_of = messages.select(F.max("kafka_ts")).scalar()
-    start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
-    in_window = (F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of)
-    counts = (rows.where(F.col("kafka_ts") <= as_of)
-              .groupBy("page_title")
-              .agg(F.sum(F.when(in_window, F.col("views")).otherwise(0)).alias("w"),
-                   F.sum("views").alias("n")))
-    return (counts.where(F.col("w") > 0)
-            .select("page_title",
-                    dgim_estimate(F.col("w"), F.greatest(F.col("n"), F.col("w"))).alias("est_views")))
-
-
-def approx_views_from_totals(messages: DataFrame, totals: DataFrame, as_of: Column | None = None,
-                             horizon_seconds: int = 3600, project: str = "en") -> DataFrame:
-    """The sketch estimate from running totals kept by a stream plus the last hour of messages.
-
-    ``totals`` holds each title's views up to ``as_of`` (``page_title``,
-    ``total_views``); only messages inside the window are scanned.
-    """
-    rows = messages.where((F.col("project") == project) & F.col("views").isNotNull())
-    if as_of is None:
-        as_of = messages.select(F.max("kafka_ts")).scalar()
-    start = as_of - F.expr(f"INTERVAL {horizon_seconds} SECONDS")
-    window = (rows.where((F.col("kafka_ts") > start) & (F.col("kafka_ts") <= as_of))
-              .groupBy("page_title").agg(F.sum("views").alias("w")))
-    return (window.where(F.col("w") > 0).join(totals.select("page_title", "total_views"), "page_title", "left")
-            .select("page_title",
-                    dgim_estimate(F.col("w"), F.greatest(F.coalesce("total_views", F.col("w")), F.col("w")))
-                    .alias("est_views")))
+    age = F.unix_micros(as_of) - F.unix_micros("kafka_ts")
+    recent = messages.where((F.col("kafka_ts") <= as_of) & (F.col("kafka_ts") > as_of - F.expr(f"INTERVAL {slot_seconds * slots} SECONDS"))
+                            & (F.col("project") == project) & F.col("views").isNotNull())
+    summary = (recent.groupBy("page_title", F.floor(age / (slot_seconds * 1_000_000)).alias("slot"))
+               .agg(F.sum("views").alias("views")))
+    return (summary.groupBy("page_title").agg(F.sum("views").cast("double").alias("est_views"))
+            .where(F.col("est_views") > 0))

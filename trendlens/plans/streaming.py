@@ -16,6 +16,7 @@ from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
 from trendlens.session import scratch_path
 from trendlens.sources import topic
+from trendlens.sources.revisions import read_revisions
 from trendlens.sources.sinks import write_json, write_parquet
 from trendlens.sources.tables import read_table, table_path
 from trendlens.streaming import jobs as sj
@@ -27,11 +28,27 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_window_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = sj.StreamPaths.under(scratch_path(spark, "stream-scores"))
-    parts = topic.log_partitions(spark, table_path(tables_dir, "view_messages"))
-    sj.stream_window_scores(_messages_stream(spark, tables_dir), paths, parts).awaitTermination()
+    sj.stream_window_scores(_messages_stream(spark, tables_dir), paths).awaitTermination()
     return sj.latest_scores(spark, paths)
 
 
+def score_arrivals(spark: SparkSession, base: str, most: int | None = None, write: sj.BatchWriter | None = None) -> None:
+    """Score the periods staged under ``base``, at most ``most`` of them, as one micro-batch each.
+
+    Another call goes on where the last one ended or failed; ``write`` stands in for the
+    writer of the revision log.
+    """
+    paths = sj.StreamPaths.under(base)
+    sj.run_by_arrival(spark, f"{base}/staged", f"{base}/topic", lambda messages: sj.stream_window_scores(
+        messages, paths, available_now=False, write=write), most)
+
+
+def score_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """The stored log of :func:`score_arrivals`: every revision of each window and title."""
+    return read_revisions(spark, sj.StreamPaths.under(base).output, sj.SCORE_KEYS).select(
+        "batch_id", "revision", "window_start", "page_title", "avg_view_count", "decay_exponent")
+
+
 def stream_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = sj.StreamPaths.under(scratch_path(spark, "stream-totals"))
     sj.stream_sliding_totals(_messages_stream(spark, tables_dir), paths).awaitTermination()
@@ -39,16 +56,44 @@ def stream_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_event_time_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly scores on dump time, from batches of a day of arrival.
+
+    late_messages counts what came for a window and title after it had closed; the messages
+    themselves are set apart in the work folder. Windows that only late messages would have
+    filled have a row without a score.
+    """
     base = scratch_path(spark, "stream-event-scores")
-    sj.stream_event_time_scores(_messages_stream(spark, tables_dir), f"{base}/windows",
-                                f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/windows")
+    staged = topic.stage_by_arrival(read_table(spark, tables_dir, "view_messages"), f"{base}/staged", "1 day")
+    sj.run_by_arrival(spark, staged, f"{base}/topic", lambda messages: sj.stream_event_time_scores(
+        messages, f"{base}/windows", f"{base}/checkpoint", available_now=False))
+    write_parquet(sj.late_messages(spark, f"{base}/topic"), f"{base}/late")
+    late = (spark.read.parquet(f"{base}/late").groupBy((F.col("window_end") - F.expr("INTERVAL 1 HOUR")).alias("window_start"),
+                                                       "window_end", "page_title").agg(F.count("*").alias("late_messages")))
+    keys = ["window_start", "window_end", "page_title"]
+    values = ["avg_view_count", "decay_exponent", "decayed_avg", "messages", "late_messages"]
+    both = spark.read.parquet(f"{base}/windows").unionByName(late, allowMissingColumns=True)
+    # one side has a row for each key, so the maximum is its value
+    return both.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values]).fillna(0, ["messages", "late_messages"])
+
+
+def recent_views_reports(spark: SparkSession, messages: DataFrame, base: str, every: str = "1 day") -> DataFrame:
+    """Run the recent-views stream over messages in batches of ``every`` of arrival; all its reports."""
+    paths = sj.StreamPaths.under(base)
+    staged = topic.stage_by_arrival(messages, f"{base}/staged", every)
+    sj.run_by_arrival(spark, staged, f"{base}/topic",
+                      lambda arrived: sj.stream_recent_views(arrived, paths, available_now=False))
+    return spark.read.schema(sj.REPORT_SCHEMA).parquet(f"{paths.output}/batch_id=*")
+
+
+def approx_recent_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each title's views in the last hour at every whole five minutes, from small summaries kept on the stream."""
+    return recent_views_reports(spark, read_table(spark, tables_dir, "view_messages"), scratch_path(spark, "recent-views"))
 
 
 def leaderboard_from_log(spark: SparkSession, log: str, base: str, k: int = 100) -> DataFrame:
     """Stream scores into a revision log, read the latest revisions, rank, and serve as JSON."""
     paths = sj.StreamPaths.under(base)
-    sj.stream_window_scores(topic.read_log(spark, log), paths, topic.log_partitions(spark, log)).awaitTermination()
+    sj.stream_window_scores(topic.read_log(spark, log), paths).awaitTermination()
     write_parquet(tr.top_topics(tr.topic_totals(tr.latest_per_title(sj.latest_scores(spark, paths))), k),
                   f"{base}/leaderboard")
     board = spark.read.parquet(f"{base}/leaderboard")

@@ -234,3 +234,11 @@ FROM hourly_lines
 WHERE regexp_matches(file_name, '^pageviews-[0-9]{8}-')
   AND try_strptime(regexp_extract(file_name, '^pageviews-([0-9]{8})-', 1), '%Y%m%d') IS NOT NULL
   AND starts_with(line, 'en')"""
+
+RECENT_VIEW_REPORTS_SQL = "WITH " + MESSAGES_SQL_CTE + r""",
+counted AS (
+  SELECT page_title, views, kafka_ts, time_bucket(INTERVAL 5 MINUTE, kafka_ts - INTERVAL 1 MICROSECOND) + INTERVAL 5 MINUTE AS slot
+  FROM parsed WHERE project = 'en' AND views > 0),
+spread AS (SELECT page_title, views, slot + unnest(range(12)) * INTERVAL 5 MINUTE AS report_time FROM counted)
+SELECT report_time, page_title, CAST(sum(views) AS DOUBLE) AS est_views FROM spread
+WHERE report_time <= (SELECT max(kafka_ts) FROM view_messages) GROUP BY ALL"""

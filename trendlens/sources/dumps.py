@@ -45,11 +45,14 @@ def read_dump_lines(spark: SparkSession, path: str, pattern: str | None = None)
 
 
 def stream_dump_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Dump files as they land in a folder, as a stream of (file_name, line).
+    """Dump files as they land in a folder or those below it, as a stream of (file_name, line).
 
-    Line numbers are not available on a stream; the parsers do not need them.
+    A file is known by its name: one that is delivered again, wherever, is not read again,
+    and one that comes late is still read. Line numbers are not available on a stream; the
+    parsers do not need them.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = (spark.readStream.format("text").option("lineSep", "\n").option("fileNameOnly", "true")
+              .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(F.col("_metadata.file_name").alias("file_name"),

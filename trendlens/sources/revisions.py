@@ -1,35 +1,42 @@
 """Revision logs: append-only results of update-mode streams.
 
-Each micro-batch's changed aggregates are appended to their own
-``batch_id=N`` folder. A batch replayed after a failure covers the same
-offsets from the same state, so its rows are those that a finished folder
-already holds, and it is left as it is. Readers keep one row per key from the
-highest batch (the latest revision), so the remains of an unfinished write
-never count twice and nothing is ever deleted. One output path belongs to one
-checkpoint.
+Each micro-batch's changed aggregates stand in their own ``batch_id=N`` folder, which
+appears whole. A batch replayed after a failure covers the same offsets from the same
+state, so a folder that is there already holds its rows and is left as it is: the log has
+one copy of each. One output path belongs to one checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.sources.folders import write_whole
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a write into the folder was completed, by the marker that Spark leaves."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
+def batch_writer(path: str, write: Callable[[DataFrame, str], None] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch once, as ``batch_id=N`` under ``path``.
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function writing each batch idempotently under ``path``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    ``write`` fills the batch's folder; by default it holds the rows as Parquet.
+    """
+    fill = write or (lambda batch, folder: batch.write.parquet(folder))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if not _finished(batch.sparkSession, folder):
-            batch.write.mode("append").parquet(folder)
-    return write
+        if not write_whole(batch.sparkSession, folder, lambda hidden: fill(batch, hidden)):
+            # the rows are there, but the stream's state still has to take this batch in
+            batch.write.format("noop").mode("overwrite").save()
+
+    return store
+
+
+def read_revisions(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The whole log: each row's batch_id, and its revision among those of its key, from 1."""
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("batch_id"))
+    return (spark.read.parquet(path).withColumn("batch_id", F.col("batch_id").cast("long"))
+            .withColumn("revision", nth.cast("int")))
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:

@@ -13,12 +13,15 @@ in file order; ``maxFilesPerTrigger`` bounds each micro-batch.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from trendlens.sources.folders import move, names
+
 TOPIC = "pageviews-hourly"
 
 MESSAGE_SCHEMA = T.StructType([
@@ -29,6 +32,9 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# A delivered log also tells each message's period.
+DELIVERED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("period", T.StringType())])
+
 
 def read_kafka(spark: SparkSession, servers: str, topic: str = TOPIC,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -58,10 +64,32 @@ def read_log(spark: SparkSession, path: str, max_files_per_trigger: int | None =
     return reader.parquet(log_glob(path)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def log_partitions(spark: SparkSession, path: str) -> list[int]:
-    """The partitions of a recorded topic; a topic has few."""
-    found = spark.read.schema(MESSAGE_SCHEMA).parquet(path).select("kafka_partition").distinct().collect()
-    return sorted(r.kafka_partition for r in found)
+def stage_by_arrival(messages: DataFrame, path: str, every: str = "6 hours", offset: str = "30 minutes") -> str:
+    """Write messages into one folder for each period of arrival, named so that names sort by time.
+
+    Periods start every ``every``, counted from ``offset`` past midnight. Large periods are
+    written by several tasks.
+    """
+    period = F.date_format(F.window("kafka_ts", every, every, offset).start, "yyyyMMdd'T'HHmmss")
+    (messages.select(*MESSAGE_SCHEMA.fieldNames(), period.alias("period")).hint("rebalance", "period")
+     .write.partitionBy("period").parquet(path))
+    return path
+
+
+def deliver(spark: SparkSession, staged: str, log: str) -> Iterator[str]:
+    """Move one period at a time from ``staged`` into ``log``, oldest first, and name it.
+
+    A period's folder appears in the log whole, so a stream that reads the log between
+    two deliveries takes one period as one batch. A later call goes on with what is left.
+    """
+    for period in names(spark, staged):
+        move(spark, f"{staged}/{period}", f"{log}/{period}")
+        yield period
+
+
+def read_deliveries(spark: SparkSession, log: str) -> DataFrame:
+    """The periods delivered to ``log``, now and later, as a stream."""
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{log}/period=*").select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def _next_offset(spark: SparkSession, path: str) -> int:

@@ -5,7 +5,9 @@
 * sliding totals: the same for exact totals of project 'en', no watermark;
 * event-time scores: windows on the dump hour with a watermark; append mode
   emits each window once, when it closes, and drops messages that arrive
-  after that; windows still open when the input ends are not emitted.
+  after that; windows still open when the input ends are not emitted;
+* recent views: a small summary per title as state of its own, from which its
+  views in the last hour are reported every five minutes.
 
 Batch and streaming share the same transformations (``operators``), so the
 latest revision of every key equals the batch answer over the same messages.
@@ -14,18 +16,25 @@ State partitions are fixed by the first checkpoint of a query.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
+from trendlens.sources import topic
+from trendlens.sources.folders import names
 from trendlens.sources.revisions import batch_writer, read_latest
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 SCORE_KEYS = ["window_start", "page_title"]
 SCORE_COLUMNS = ["window_start", "window_end", "page_title", "avg_view_count", "decay_exponent", "decayed_avg"]
 TOTAL_KEYS = ["window_start", "project", "device", "page_title"]
@@ -44,10 +53,10 @@ class StreamPaths:
 
 
 def _run(stream: DataFrame, paths: StreamPaths, mode: str, available_now: bool,
-         name: str | None) -> StreamingQuery:
+         name: str | None, write: BatchWriter | None = None) -> StreamingQuery:
     writer = (stream.writeStream.outputMode(mode)
               .option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(batch_writer(paths.output)))
+              .foreachBatch(write or batch_writer(paths.output)))
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -55,29 +64,42 @@ def _run(stream: DataFrame, paths: StreamPaths, mode: str, available_now: bool,
     return writer.start()
 
 
-def _watermarked(messages: DataFrame, partitions: Sequence[int], watermark: str) -> DataFrame:
-    """The messages with a watermark of their own for each log partition.
+def run_by_arrival(spark: SparkSession, staged: str, log: str,
+                   start: Callable[[DataFrame], StreamingQuery], most: int | None = None) -> None:
+    """Feed staged arrival periods to a stream, each as one micro-batch, at most ``most`` of them.
 
-    Arrival times rise within a partition but not across them, and a micro-batch may
-    hold any mix. Spark takes the slowest of several watermarks, so state is evicted only
-    once every partition has passed it, and no message is ever too late.
+    ``start`` starts the stream on the given messages with a trigger that keeps it running.
+    Batches hold messages in order of arrival, whatever partition or file they were in, so
+    none falls behind a watermark on arrival time. A call after a stop goes on from the checkpoint.
     """
-    each = [messages.where(F.col("kafka_partition") == p).withWatermark("kafka_ts", watermark) for p in partitions]
-    return reduce(DataFrame.unionByName, each)
-
-
-def stream_window_scores(messages: DataFrame, paths: StreamPaths, partitions: Sequence[int] = (),
-                         watermark: str = "2 minutes", available_now: bool = True,
-                         name: str | None = None) -> StreamingQuery:
+    query = start(topic.read_deliveries(spark, log)) if names(spark, log) else None
+    try:
+        if query:
+            query.processAllAvailable()     # what an earlier run left
+        for _ in islice(topic.deliver(spark, staged, log), most):
+            query = query or start(topic.read_deliveries(spark, log))
+            query.processAllAvailable()
+    finally:
+        if query:
+            query.stop()
+
+
+def stream_window_scores(messages: DataFrame, paths: StreamPaths, watermark: str = "2 minutes",
+                         available_now: bool = True, name: str | None = None,
+                         write: BatchWriter | None = None) -> StreamingQuery:
     """Start the decayed-window score stream; revisions go to ``paths.output``.
 
-    ``partitions`` names all partitions of the topic; without it, state is never evicted.
-    The result does not depend on how the messages fall into micro-batches.
+    The watermark only evicts state: micro-batches must follow the order of arrival, as
+    those of a topic read to its end or of :func:`run_by_arrival` do.
     """
-    if partitions:
-        messages = _watermarked(messages, partitions, watermark)
-    parsed = pv.parse_messages(messages)
-    return _run(tr.window_scores(parsed), paths, "update", available_now, name)
+    parsed = pv.parse_messages(messages.withWatermark("kafka_ts", watermark))
+    conf, setting = messages.sparkSession.conf, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")     # a batch without messages changes no score; the stream keeps what is set at its start
+    try:
+        return _run(tr.window_scores(parsed), paths, "update", available_now, name, write)
+    finally:
+        conf.set(setting, before)
 
 
 def latest_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -103,12 +125,12 @@ def stream_event_time_scores(messages: DataFrame, output: str, checkpoint: str,
                              available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Window scores on dump time; windows are emitted once, after they close.
 
-    Messages are stamped with the dump hour they carry. A message arriving
-    after the watermark has passed its window's end is dropped.
+    Messages are stamped with the dump hour they carry. A message arriving after the
+    watermark has passed its window's end is dropped; :func:`late_messages` finds these.
     """
     parsed = (pv.parse_messages(messages).where(F.col("event_time").isNotNull())
               .withWatermark("event_time", watermark))
-    scores = tr.window_scores(parsed, time_col="event_time", size=size, slide=slide)
+    scores = tr.window_scores(parsed, time_col="event_time", size=size, slide=slide, count="messages")
     writer = (scores.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", output))
     if name:
@@ -118,20 +140,87 @@ def stream_event_time_scores(messages: DataFrame, output: str, checkpoint: str,
     return writer.start()
 
 
-def stream_title_totals(messages: DataFrame, paths: StreamPaths, project: str = "en",
-                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Running view totals per title, the count a DGIM sketch is built on.
+def late_messages(spark: SparkSession, log: str, size: str = "1 hour", watermark: str = "2 hours") -> DataFrame:
+    """The parsed messages of a delivered log that came after their window had closed.
 
-    Kept as streaming state and appended to a revision log, so a sliding
-    estimate only needs the last hour of messages plus the latest totals,
-    never a scan of all history.
+    A period's watermark is the latest dump time of all periods before it, less the delay.
+    There is one such time per period, so they are joined as a small table.
     """
-    parsed = (pv.filter_project(pv.parse_messages(messages), project)
-              .where(F.col("views").isNotNull()))
-    totals = parsed.groupBy("page_title").agg(F.sum("views").alias("total_views"),
-                                              F.max("kafka_ts").alias("last_ts"))
-    return _run(totals, paths, "update", available_now, name)
+    raw = spark.read.schema(topic.DELIVERED_SCHEMA).option("basePath", log).parquet(log)
+    parsed = pv.parse_messages(raw, also=["period"]).where(F.col("event_time").isNotNull())
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    closed = (parsed.groupBy("period").agg(F.max("event_time").alias("latest"))
+              .select("period", (F.max("latest").over(before) - F.expr(f"INTERVAL {watermark}")).alias("watermark")))
+    window_end = F.window("event_time", size).end
+    return (parsed.withColumn("window_end", window_end).join(F.broadcast(closed), "period")
+            .where(F.col("window_end") <= F.col("watermark")).drop("period"))
+
+
+# ---------------------------------------------------------------------------
+# Recent views from a summary per title
+
+SLOT, SLOTS = 300, 12      # seconds in a slot, and slots in the reported hour
+REPORT_SCHEMA = "report_time timestamp, page_title string, est_views double"
 
 
-def latest_title_totals(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_latest(spark, paths.output, ["page_title"]).select("page_title", "total_views", "last_ts")
+def _slot_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Views per title and slot within each batch, so that a title read often sends few rows."""
+    for batch in batches:
+        sums = pa.Table.from_batches([batch]).group_by(["page_title", "slot"]).aggregate([("views", "sum"), ("seen", "max")])
+        yield from sums.select(["page_title", "slot", "views_sum", "seen_max"]).rename_columns(
+            ["page_title", "slot", "views", "seen"]).combine_chunks().to_batches()
+
+
+def _report_title(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a title's views in at most an hour of slots, and report each time that the watermark has passed.
+
+    A slot is named by the report time that ends it, so it counts in that report and in the
+    eleven after it. The state goes once no slot can count any more.
+    """
+    reported, slots, views = state.get if state.exists else (0, [], [])
+    held = dict(zip(slots, views))
+    known = state.getCurrentWatermarkMs() // 1000 // SLOT * SLOT
+    new = {}
+    if not state.hasTimedOut:
+        for batch in batches:
+            for slot, n in zip(batch["slot"], batch["views"]):
+                new[slot] = new.get(slot, 0) + n
+    if key[0] is None or key[0] != key[0]:      # rows that only carry the time
+        return
+    due: dict[int, int] = {}
+    for slot, n in held.items():
+        for time in range(max(slot, reported + SLOT), min(slot + SLOTS * SLOT, known + SLOT), SLOT):
+            due[time] = due.get(time, 0) + n
+    if due:
+        yield pd.DataFrame({"report_time": pd.to_datetime(sorted(due), unit="s"), "page_title": key[0],
+                            "est_views": [float(due[t]) for t in sorted(due)]})
+    for slot, n in new.items():
+        held[slot] = held.get(slot, 0) + n
+    held = {slot: n for slot, n in held.items() if slot + SLOTS * SLOT > known + SLOT}
+    if held:
+        state.update((known, list(held), list(held.values())))
+        state.setTimeoutTimestamp((known + SLOT) * 1000 - 1)
+    elif state.exists:
+        state.remove()
+
+
+def stream_recent_views(messages: DataFrame, paths: StreamPaths, project: str = "en",
+                        available_now: bool = True, name: str | None = None,
+                        write: BatchWriter | None = None) -> StreamingQuery:
+    """Start the stream that reports each title's views in the last hour at every whole five minutes.
+
+    The state of a title is at most twelve sums however often it is read, and is dropped an
+    hour after its last view. Messages must come in order of arrival; how they are cut into
+    micro-batches makes no difference. Reports go to ``paths.output``.
+    """
+    parsed = pv.parse_messages(messages)
+    counts = F.coalesce((F.col("project") == project) & (F.col("views") > 0), F.lit(False))
+    slot = (F.ceil(F.unix_micros("kafka_ts") / (SLOT * 1_000_000)) * SLOT).cast("long")
+    # rows that don't count still move the time on
+    sums = parsed.select(F.when(counts, F.col("page_title")).alias("page_title"), F.when(counts, slot).otherwise(0).alias("slot"),
+                         F.when(counts, F.col("views")).otherwise(0).alias("views"), F.col("kafka_ts").alias("seen"))
+    reports = (sums.mapInArrow(_slot_sums, "page_title string, slot long, views long, seen timestamp")
+               .withWatermark("seen", "0 seconds").groupBy("page_title")
+               .applyInPandasWithState(_report_title, REPORT_SCHEMA,
+                                       "reported long, slots array<long>, views array<long>", "append", "EventTimeTimeout"))
+    return _run(reports, paths, "append", available_now, name, write)
