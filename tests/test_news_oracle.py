@@ -2,7 +2,7 @@
 
 import pytest
 
-from trendlens.plans import news as plan
+from trendlens.plans import digest, news as plan
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,6 +21,10 @@ CASES = [
     (plan.lookup_article_by_url, plan.LOOKUP_ARTICLE_BY_URL_SQL),
     (plan.match_topics_to_articles, plan.MATCH_TOPICS_TO_ARTICLES_SQL),
     (plan.trending_news_links, plan.TRENDING_NEWS_LINKS_SQL),
+    (plan.refresh_provider_searches, plan.REFRESH_PROVIDER_SEARCHES_SQL),
+    (plan.news_since_last_request, plan.NEWS_SINCE_LAST_REQUEST_SQL),
+    (plan.views_news_correlation, plan.VIEWS_NEWS_CORRELATION_SQL),
+    (digest.digest_with_reference_model, digest.DIGEST_WITH_REFERENCE_MODEL_SQL),
 ]
 
 

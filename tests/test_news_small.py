@@ -3,9 +3,12 @@
 All page bodies, JSON bodies and keywords here are made up for the tests.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from trendlens.functions import html
 from trendlens.operators import news as nw
 
 
@@ -98,3 +101,40 @@ def test_phrase_matching_boundaries(spark):
     norm = spark.createDataFrame([("Zébei_Gogof  X",)], "t string").select(
         nw.normalize_phrase(F.col("t")).alias("n")).first().n
     assert norm == "zébei gogof x"
+
+
+@pytest.mark.parametrize("page,title,paragraphs", [
+    ('<p title="a>b">x', None, ["x"]),
+    ("<p>1 < 2 and 3 > 2</p>", None, ["1 < 2 and 3 > 2"]),
+    ("<span><p>in</span>out", None, ["in"]),
+    ("<p-x>no</p-x><p>yes", None, ["yes"]),
+    ("<p><b>a<p>b</b>c</div>d</p>e<br>f", None, ["a", "bcd"]),
+    ("<div><p>a<i>b</div>c<p>d<hr>e", None, ["ab", "de"]),
+    ('<a href="x""><p>k</p></a>z', None, ["k"]),
+    ("<p>x<script>if(a<b)'</p>'</script>y<script-x>z", None, ["xyz"]),
+    ("<H1 class='c>d'>T&amp;U</h1><P>q</P>r", "T&U", ["q"]),
+    ("no tags", None, []),
+])
+def test_paragraph_reader(spark, page, title, paragraphs):
+    clean = html.strip_blocks(F.lit(page))
+    row = spark.range(1).select(html.article_title(clean).alias("t"), html.element_texts(clean, "p").alias("p")).first()
+    assert row.t == (title or html.NO_TITLE) and row.p == paragraphs
+
+
+def test_each_article_goes_to_the_next_request(spark):
+    """Requests on three days, two at the same time; articles before, between, at and after them."""
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour)
+    requests = [(1, "k", at(2, 9)), (2, "k", at(2, 15)), (4, "k", at(5, 8)), (3, "k", at(5, 8)), (9, "other", at(1, 0))]
+    articles = [(10, 1, 0, 1), (11, 2, 9, 1), (12, 2, 10, 2), (13, 2, 16, 3), (14, 4, 0, 3), (15, 5, 8, 3), (16, 5, 9, None), (17, 9, 9, None)]
+    found = nw.news_since_last_request(
+        spark.createDataFrame(requests, "request_id bigint, keyword string, requested_at timestamp"),
+        spark.createDataFrame([("k", n, at(d, h)) for n, d, h, _ in articles], "keyword string, article_id bigint, published_at timestamp"))
+    before = {1: None, 2: 1, 3: 2, 4: 3}
+    assert {(r.article_id, r.request_id, r.previous_request_id) for r in found.collect()} == \
+        {(n, r, before[r]) for n, _, _, r in articles if r}
+
+
+def test_blank_keywords_ask_no_provider(spark):
+    rows = [(1, "\u00a0"), (2, " \u2003Foo\u00a0"), (3, None), (4, "")]
+    found = nw.provider_requests(spark.createDataFrame(rows, "request_id bigint, keyword string")).collect()
+    assert {(r.request_id, r["query"]) for r in found} == {(2, "Foo")}

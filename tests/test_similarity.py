@@ -18,6 +18,7 @@ CASES = [
     (plan.neighbor_groups, plan.NEIGHBOR_GROUPS_SQL),
     (plan.group_graph_edges, plan.GROUP_GRAPH_EDGES_SQL),
     (plan.story_buckets, plan.STORY_BUCKETS_SQL),
+    (plan.story_spread, plan.STORY_SPREAD_SQL),
     (plan.bucket_representatives, plan.BUCKET_REPRESENTATIVES_SQL),
     (plan.threshold_sweep, plan.THRESHOLD_SWEEP_SQL),
 ]

@@ -21,6 +21,7 @@ CASES = [
     (plan.most_read_leaderboard, plan.MOST_READ_LEADERBOARD_SQL),
     (plan.dump_line_quality, plan.DUMP_LINE_QUALITY_SQL),
     (plan.publish_hourly_messages, plan.PUBLISH_HOURLY_MESSAGES_SQL),
+    (plan.hourly_trending_boards, plan.HOURLY_TRENDING_BOARDS_SQL),
 ]
 
 

@@ -51,8 +51,8 @@ def provider_requests(requests: DataFrame, providers: Sequence[str] = ("newsapi"
     registry = F.array(*[F.struct(F.lit(name).alias("provider"),
                                   F.lit(J.PROVIDERS[name]["rank"]).alias("provider_rank"))
                          for name in providers])
-    query = F.regexp_replace(F.col("keyword"), r"\A\s+|\s+\z", "")
-    base = (requests.where(F.col("keyword").isNotNull() & (F.trim(query) != ""))
+    query = F.regexp_replace(F.col("keyword"), r"(?U)\A\s+|\s+\z", "")
+    base = (requests.where(query != "")
             .select("request_id", query.alias("query"), F.explode(registry).alias("p")))
     return base.select("request_id", "p.provider", "p.provider_rank", "query",
                        encode_query(F.col("query")).alias("query_encoded"),
@@ -300,3 +300,87 @@ def match_phrases(phrases: DataFrame, docs: DataFrame, phrase_col: str = "phrase
             .withColumn("_pattern", _boundary_pattern(F.col(phrase_col)))
             .where(F.expr("text RLIKE _pattern"))
             .select(phrase_col, "doc_key"))
+
+
+# ---------------------------------------------------------------------------
+# Scheduled searches and news since the last request
+
+def refresh_searches(requests: DataFrame, responses: DataFrame, providers: Sequence[str] = ("newsapi", "marketaux"),
+                     language: str = "en") -> DataFrame:
+    """One search per keyword and provider, from the day on which that provider last answered.
+
+    An answer is a body with a listing array, empty or not; failed calls never move the
+    date, and without any answer it is null, which means no start date.
+    """
+    J.allow_repeated_keys(requests.sparkSession)
+    keywords = (requests.select("request_id", normalize_phrase(F.col("keyword")).alias("keyword"))
+                .where(F.col("keyword") != ""))
+    doc = J.parse_body(F.col("body"))
+    answered = F.lit(False)
+    for name in providers:
+        answered |= (F.col("provider") == name) & J.listing_array(doc, name).isNotNull()
+    answers = (responses.where(answered).join(keywords, "request_id").groupBy("keyword", "provider")
+               .agg(F.to_date(F.max("fetched_at")).alias("from_date")))
+    registry = F.explode(F.array(*map(F.lit, providers))).alias("provider")
+    searches = keywords.select("keyword").distinct().select("keyword", registry)
+    return searches.join(answers, ["keyword", "provider"], "left").select(
+        "keyword", "provider", encode_query(F.col("keyword")).alias("query_encoded"), "from_date",
+        F.lit(language).alias("language"))
+
+
+def news_since_last_request(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each matching article with the first request for its keyword that could show it.
+
+    requests: request_id, keyword, requested_at; matches: keyword, article_id, published_at.
+    That request is the keyword's next one after the article appeared, so no article is shown
+    twice for a keyword. The search runs within days; where a day holds no later request, a
+    small table with the first and last request of each day leads on, so one much-requested
+    keyword is spread over as many tasks as it has days.
+    """
+    day = lambda time: F.to_date(time).alias("day")
+    asked = requests.select("keyword", day("requested_at"), F.struct("requested_at", "request_id").alias("r"))
+    found = matches.select("keyword", day("published_at"), "article_id", "published_at")
+    days = (asked.select("keyword", "day", "r").unionByName(found.select("keyword", "day").distinct(), allowMissingColumns=True)
+            .groupBy("keyword", "day").agg(F.min("r").alias("first"), F.max("r").alias("last")))
+    in_order = Window.partitionBy("keyword").orderBy("day")
+    days = days.select(
+        "keyword", "day", F.first("first", True).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("next_day"),
+        F.last("last", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("day_before"))
+    # an article published at the very time of a request belongs to it, so it sorts first
+    events = (asked.withColumn("at", F.col("r.requested_at"))
+              .unionByName(found.withColumn("at", F.col("published_at")), allowMissingColumns=True))
+    within = Window.partitionBy("keyword", "day").orderBy("at", F.col("r").isNotNull(), "r.request_id", "article_id")
+    events = (events.withColumn("next", F.first("r", True).over(within.rowsBetween(0, Window.unboundedFollowing)))
+              .withColumn("earlier", F.last("r", True).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+              .join(days, ["keyword", "day"]))
+    previous = (events.where("r IS NOT NULL")
+                .select(F.col("r.request_id").alias("request_id"),
+                        F.coalesce("earlier", "day_before").getField("request_id").alias("previous_request_id")))
+    shown = (events.where("article_id IS NOT NULL")
+             .select(F.coalesce("next", "next_day").getField("request_id").alias("request_id"), "article_id", "keyword", "published_at")
+             .where("request_id IS NOT NULL"))
+    return shown.join(previous, "request_id").select("request_id", "article_id", "keyword", "previous_request_id", "published_at")
+
+
+def views_news_correlation(views: DataFrame, articles: DataFrame, hours: DataFrame) -> DataFrame:
+    """Pearson's correlation of a topic's hourly page views with its hourly number of articles.
+
+    views: topic, hour, views; articles: topic, hour; hours: one row (first, last) that spans
+    the hours compared. Hours without views or articles count as zeros; they add nothing to
+    the sums behind the coefficient, so only their number is needed and no grid is built. The
+    sums are whole numbers, so a series that never varies is told exactly and gives null.
+    """
+    both = (views.withColumn("a", F.lit(0)).select("topic", "hour", F.col("views").alias("v"), "a", F.lit(1).alias("n"))
+            .unionByName(articles.select("topic", "hour", F.lit(0).alias("v"), F.lit(1).alias("a"), F.lit(0).alias("n"))))
+    hourly = (both.join(F.broadcast(hours), F.col("hour").between(F.col("first"), F.col("last")))
+              .groupBy("topic", "hour", "first", "last").agg(*[F.sum(c).alias(c) for c in "van"]))
+    number = lambda c: c.cast("decimal(19,0)")
+    v, a = number(F.col("v")), number(F.col("a"))
+    sums = hourly.groupBy("topic", "first", "last").agg(
+        F.sum("v").alias("v"), F.sum("a").alias("a"), F.sum("n").alias("n"),
+        F.sum(v * v).alias("vv"), F.sum(a * a).alias("aa"), F.sum(v * a).alias("va")).where("a > 0 AND n > 0")
+    count = number((F.unix_timestamp("last") - F.unix_timestamp("first")) / 3600 + 1)
+    spread = lambda xy, x, y: (count * F.col(xy) - number(F.col(x)) * number(F.col(y))).cast("double")
+    vv, aa = spread("vv", "v", "v"), spread("aa", "a", "a")
+    return sums.select("topic", F.col("a").alias("articles"), F.col("v").alias("views"),
+                       F.when((vv > 0) & (aa > 0), spread("va", "v", "a") / F.sqrt(vv) / F.sqrt(aa)).alias("correlation"))

@@ -63,14 +63,21 @@ def extractive_model(texts: pd.Series, min_length: int, max_length: int) -> pd.S
     return texts.map(lambda t: _luhn(t, min_length, max_length))
 
 
-def cut_words(text: Column, max_words: int) -> Column:
-    """The text unchanged if it has at most ``max_words`` words, else its
+def unchanged(texts: pd.Series, min_length: int, max_length: int) -> pd.Series:
+    """A model that returns its input, for checking what the summaries are made from."""
+    return texts
+
+
+def cut_words(text: Column, max_words: int | None) -> Column:
+    """The text unchanged if it has at most ``max_words`` words (or without a limit), else its
     first ``max_words`` words joined by single spaces."""
+    if max_words is None:
+        return text
     w = words(text)
     return F.when(F.size(w) <= max_words, text).otherwise(F.array_join(F.slice(w, 1, max_words), " "))
 
 
-def summarize_column(text: Column, model: Model | None = None, max_input: int = MAX_INPUT,
+def summarize_column(text: Column, model: Model | None = None, max_input: int | None = MAX_INPUT,
                      min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> Column:
     """A column of summaries of ``text`` produced by ``model`` in Arrow batches."""
     fn = model or extractive_model

@@ -195,3 +195,26 @@ def approx_recent_views(messages: DataFrame, as_of: Column | None = None, slot_s
                .agg(F.sum("views").alias("views")))
     return (summary.groupBy("page_title").agg(F.sum("views").cast("double").alias("est_views"))
             .where(F.col("est_views") > 0))
+
+
+def hourly_boards(messages: DataFrame, k: int = 100, min_views: float = 1.0) -> DataFrame:
+    """The leaderboard as it stood at every whole hour, from the hour before it alone.
+
+    A title's latest window starts with its last ten-second slot, so it holds just that
+    slot's messages, and no message has to be copied into overlapping windows. previous_rank
+    is the title's rank an hour earlier, null if it was not on that board.
+    """
+    hour = (F.date_trunc("hour", "kafka_ts") + F.expr("INTERVAL 1 HOUR")).alias("board_time")
+    slots = (messages.groupBy(hour, "page_title", F.window("kafka_ts", SCORE_SLIDE).start.alias("slot"))
+             .agg(*score_columns()))
+    latest = (slots.groupBy("board_time", "page_title")
+              .agg(F.max_by(F.struct("avg_view_count", "decay_exponent"), "slot").alias("s"))
+              .select("board_time", "page_title", F.col("s.avg_view_count").alias("view_count"), "s.decay_exponent")
+              .where(F.col("view_count") > min_views))
+    rank = F.row_number().over(Window.partitionBy("board_time").orderBy("decay_exponent", "page_title"))
+    boards = latest.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+    before = F.lag(F.struct("board_time", "rank")).over(Window.partitionBy("page_title").orderBy("board_time"))
+    hour_ago = F.col("board_time") - F.expr("INTERVAL 1 HOUR")
+    return boards.withColumn("before", before).select(
+        "board_time", "rank", "page_title", "view_count", "decay_exponent",
+        F.when(F.col("before.board_time") == hour_ago, F.col("before.rank")).alias("previous_rank"))

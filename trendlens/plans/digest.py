@@ -26,11 +26,11 @@ LISTING_TYPE = ("array<struct<title:string,source_name:string,url:string,url_to_
                 "content:string,description:string>>")
 
 
-def _article_summaries(attached: DataFrame, model: su.Model | None) -> DataFrame:
+def _article_summaries(attached: DataFrame, model: su.Model | None, **limits) -> DataFrame:
     """Summaries of each distinct chosen article (one model call per URL)."""
     per_url = (nw.summary_inputs(attached).select("url", "input_text")
                .dropDuplicates(["url"]))
-    return su.summarize_articles(per_url, "input_text", model).select("url", "summary")
+    return su.summarize_articles(per_url, "input_text", model, **limits).select("url", "summary")
 
 
 def summarize_articles(spark: SparkSession, tables_dir: str, model: su.Model | None = None) -> DataFrame:
@@ -60,8 +60,11 @@ def summarize_topics(spark: SparkSession, tables_dir: str, model: su.Model | Non
 
 
 def digest(requests: DataFrame, responses: DataFrame, pages: DataFrame,
-           model: su.Model | None = None, k: int = nw.TOP_K) -> DataFrame:
-    """One row per non-blank keyword request: listings, URLs, summarised URLs, summary."""
+           model: su.Model | None = None, k: int = nw.TOP_K, **limits) -> DataFrame:
+    """One row per non-blank keyword request: listings, URLs, summarised URLs, summary.
+
+    ``limits`` are those of the summaries' input and output.
+    """
     reqs = (requests.select("request_id", F.regexp_replace("keyword", r"(?U)\A\s+|\s+\z", "").alias("keyword"))
             .where("keyword <> ''"))
     listings = materialize(nw.all_listings(responses), "listings")
@@ -73,8 +76,8 @@ def digest(requests: DataFrame, responses: DataFrame, pages: DataFrame,
     s_urls = summarized.groupBy("request_id").agg(su.ordered_list("article_rank", "url").alias("_s"))
     attached = nw.attach_content(top, pages)
     summaries = attached.select("request_id", "article_rank", "url").join(
-        _article_summaries(attached, model), "url")
-    topics = su.summarize_topics(summaries, "request_id", "article_rank", model)
+        _article_summaries(attached, model, **limits), "url")
+    topics = su.summarize_topics(summaries, "request_id", "article_rank", model, **limits)
     empty = F.array().cast("array<string>")
     return (reqs.join(first, "request_id", "left")
             .join(urls, "request_id", "left")
@@ -106,6 +109,14 @@ def news_digest(spark: SparkSession, tables_dir: str, model: su.Model | None = N
     return spark.read.schema(out.schema).json(path)
 
 
+def digest_with_reference_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The digest with a model that changes nothing, so every summary shows the text behind it."""
+    out = digest(read_table(spark, tables_dir, "topic_requests"), read_table(spark, tables_dir, "news_responses"),
+                 read_table(spark, tables_dir, "crawled_pages"), su.unchanged, max_input=None).drop("articles")
+    path = write_json(out, scratch_path(spark, "reference-digests"))
+    return spark.read.schema(out.schema).json(path)
+
+
 def token_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return su.token_attribution(read_table(spark, tables_dir, "attention_weights"))
 
@@ -160,3 +171,11 @@ def trending_digest(spark: SparkSession, tables_dir: str, model: su.Model | None
             .select("rank", "page_title",
                     F.coalesce("_ids", F.array().cast("array<bigint>")).alias("article_ids"),
                     "page_summary"))
+
+
+DIGEST_WITH_REFERENCE_MODEL_SQL = "WITH " + news_plan.ATTACHED_SQL_CTE + r""",
+u AS (SELECT request_id, list(url ORDER BY article_rank) AS urls FROM top_urls GROUP BY request_id),
+s AS (SELECT request_id, list(url ORDER BY article_rank) AS summarized_urls,
+             string_agg(title || e' \n ' || content, e'\n' ORDER BY article_rank) AS page_summary FROM attached GROUP BY request_id)
+SELECT request_id, trim(keyword) AS keyword, COALESCE(urls, []) AS urls, COALESCE(summarized_urls, []) AS summarized_urls, page_summary
+FROM topic_requests LEFT JOIN u USING (request_id) LEFT JOIN s USING (request_id) WHERE trim(keyword) <> ''"""

@@ -12,10 +12,12 @@ import html.entities
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.text import hourly_dump_hour
 from trendlens.operators import news as nw
+from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
-from trendlens.plans.trending import SCORE_WINDOWS_SQL_CTE, parsed_messages
-from trendlens.session import scratch_path
+from trendlens.plans.trending import HOURLY_SQL_CTE, SCORE_WINDOWS_SQL_CTE, parsed_messages
+from trendlens.session import materialize, scratch_path
 from trendlens.sources.sinks import write_parquet
 from trendlens.sources.tables import read_table
 
@@ -103,6 +105,38 @@ def _newest_matches(matches: DataFrame, docs: DataFrame, key: str, k: int) -> Da
     return dated.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
 
 
+def refresh_provider_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searches that a scheduled refresh sends, asking only for news since each provider's last answer."""
+    return nw.refresh_searches(read_table(spark, tables_dir, "topic_requests"), _responses(spark, tables_dir))
+
+
+def news_since_last_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request, the articles on its keyword that appeared since that keyword was last asked for."""
+    requests = (read_table(spark, tables_dir, "topic_requests")
+                .select("request_id", nw.normalize_phrase(F.col("keyword")).alias("keyword"), "requested_at")
+                .where(F.col("keyword") != ""))
+    docs = materialize(_article_docs(spark, tables_dir), "article-texts")
+    matches = nw.match_phrases(requests.select(F.col("keyword").alias("phrase")).distinct(), docs).join(
+        docs.select("doc_key", "published_at"), "doc_key")
+    matches = matches.select(F.col("phrase").alias("keyword"), F.col("doc_key").alias("article_id"), "published_at")
+    return nw.news_since_last_request(requests, materialize(matches, "keyword-articles"))
+
+
+def views_news_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per news topic, how the hourly views of its page move with the number of articles on it."""
+    lines = read_table(spark, tables_dir, "hourly_lines").select("file_name", "line_no", "line")
+    parsed = pv.parse_hourly_lines(lines)
+    hours = (lines.select("file_name").distinct().select(hourly_dump_hour("file_name").alias("hour"))
+             .agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
+    views = (parsed.where(F.col("project").startswith("en") & F.col("views").isNotNull())
+             .groupBy("page_title", F.col("event_time").alias("hour")).agg(F.sum("views").alias("views"))
+             .withColumn("topic", nw.normalize_phrase(F.col("page_title"))))
+    articles = (read_table(spark, tables_dir, "news_articles").dropDuplicates(["article_id"])
+                .select(nw.normalize_phrase(F.col("topic")).alias("topic"), F.date_trunc("hour", "published_at").alias("hour"))
+                .where(F.col("topic") != ""))
+    return nw.views_news_correlation(views, articles, hours)
+
+
 def match_topics_to_articles(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     keywords = (read_table(spark, tables_dir, "topic_requests")
                 .select(nw.normalize_phrase(F.col("keyword")).alias("phrase"))
@@ -301,3 +335,38 @@ hits AS (
 SELECT rank, page_title, CAST(r AS INTEGER) AS article_rank, article_id FROM (
   SELECT *, row_number() OVER (PARTITION BY page_title ORDER BY published_at DESC, article_id) AS r FROM hits)
 WHERE r <= 5"""
+
+REFRESH_PROVIDER_SEARCHES_SQL = r"""
+WITH kw AS (SELECT request_id, """ + _norm_sql("keyword") + r""" AS keyword FROM topic_requests),
+pairs AS (SELECT DISTINCT keyword, unnest(['newsapi', 'marketaux']) AS provider FROM kw WHERE keyword <> ''),
+answers AS (
+  SELECT keyword, provider, max(fetched_at) AS t FROM news_responses JOIN kw USING (request_id)
+  WHERE CASE WHEN json_valid(body) THEN json_type(body, CASE provider WHEN 'newsapi' THEN '$.articles' ELSE '$.data' END) END = 'ARRAY'
+  GROUP BY ALL)
+SELECT p.keyword, p.provider, replace(url_encode(p.keyword), '+', '%20') AS query_encoded,
+       CAST(a.t AT TIME ZONE 'UTC' AS DATE) AS from_date, 'en' AS language
+FROM pairs p LEFT JOIN answers a ON a.keyword = p.keyword AND a.provider = p.provider"""
+
+NEWS_SINCE_LAST_REQUEST_SQL = "WITH " + MATCH_SQL_CTE + r""",
+kw AS (SELECT request_id, requested_at, """ + _norm_sql("keyword") + r""" AS keyword FROM topic_requests),
+req AS (
+  SELECT *, lag(request_id) OVER w AS previous_request_id, lag(requested_at) OVER w AS since FROM kw WHERE keyword <> ''
+  WINDOW w AS (PARTITION BY keyword ORDER BY requested_at, request_id)),
+hits AS (
+  SELECT keyword, article_id, published_at FROM (SELECT DISTINCT keyword FROM req), docs
+  WHERE regexp_matches(text, '(^|[^\pL\pN])' || regexp_escape(keyword) || '($|[^\pL\pN])'))
+SELECT request_id, article_id, keyword, previous_request_id, published_at FROM req JOIN hits USING (keyword)
+WHERE published_at <= requested_at AND (since IS NULL OR published_at > since)"""
+
+VIEWS_NEWS_CORRELATION_SQL = "WITH " + HOURLY_SQL_CTE + r""",
+grid AS (SELECT unnest(generate_series(min(event_time), max(event_time), INTERVAL 1 HOUR)) AS hour FROM hourly),
+v AS (SELECT """ + _norm_sql("page_title") + r""" AS topic, event_time AS hour, sum(views) AS v FROM hourly
+      WHERE project LIKE 'en%' AND views IS NOT NULL GROUP BY ALL),
+a AS (SELECT """ + _norm_sql("topic") + r""" AS topic, date_trunc('hour', published_at) AS hour, count(*) AS a
+      FROM (SELECT article_id, any_value(topic) AS topic, any_value(published_at) AS published_at FROM news_articles GROUP BY article_id)
+      GROUP BY ALL),
+topics AS (SELECT DISTINCT v.topic FROM v JOIN a ON v.topic = a.topic JOIN grid ON grid.hour = a.hour WHERE v.topic <> '')
+SELECT topic, CAST(sum(COALESCE(a, 0)) AS BIGINT) AS articles, CAST(sum(COALESCE(v, 0)) AS BIGINT) AS views,
+       CASE WHEN min(COALESCE(a, 0)) < max(COALESCE(a, 0)) AND min(COALESCE(v, 0)) < max(COALESCE(v, 0))
+            THEN corr(COALESCE(v, 0), COALESCE(a, 0)) END AS correlation
+FROM topics CROSS JOIN grid LEFT JOIN v USING (topic, hour) LEFT JOIN a USING (topic, hour) GROUP BY topic"""

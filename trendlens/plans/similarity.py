@@ -101,6 +101,20 @@ def bucket_representatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.bucket_representatives(sm.buckets(docs, _bucket_edges(spark, tables_dir)), docs)
 
 
+def story_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who told each story of several articles first, when, and on how many hosts it ran."""
+    articles = read_table(spark, tables_dir, "news_articles").dropDuplicates(["article_id"])
+    host = F.nullif(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
+    told = articles.select("article_id", "published_at", host.alias("host")).join(story_buckets(spark, tables_dir), "article_id")
+    first = F.min(F.struct("published_at", "article_id"))
+    return (told.groupBy(F.col("bucket_id").alias("story_id"))
+            .agg(F.count("*").alias("articles"), first.alias("first"), F.max("published_at").alias("last_published"),
+                 F.countDistinct("host").alias("hosts"))
+            .where("articles > 1")
+            .select("story_id", "articles", F.col("first.article_id").alias("first_article_id"),
+                    F.col("first.published_at").alias("first_published"), "last_published", "hosts"))
+
+
 def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> DataFrame:
     """Pairs, distinct neighbour sets and buckets per threshold.
 
@@ -274,3 +288,12 @@ SELECT article_id, [""" + slots + "]::BIGINT[] AS signature FROM hs GROUP BY art
 
 
 MINHASH_SIGNATURES_SQL = _minhash_sql()
+
+STORY_SPREAD_SQL = "WITH " + SETS_SQL_CTE + r""",
+told AS (
+  SELECT bucket_id, article_id, any_value(published_at) AS published_at,
+         nullif(lower(regexp_extract(any_value(url), '://([^/?#]*)', 1)), '') AS host
+  FROM reach JOIN news_articles USING (article_id) GROUP BY ALL)
+SELECT bucket_id AS story_id, count(*) AS articles, first(article_id ORDER BY published_at, article_id) AS first_article_id,
+       min(published_at) AS first_published, max(published_at) AS last_published, count(DISTINCT host) AS hosts
+FROM told GROUP BY bucket_id HAVING count(*) > 1"""

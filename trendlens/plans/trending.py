@@ -99,6 +99,11 @@ def most_read_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return board
 
 
+def hourly_trending_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 100 at each whole hour, with each title's rank an hour before."""
+    return tr.hourly_boards(parsed_messages(spark, tables_dir))
+
+
 def dump_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pv.hourly_line_quality(read_table(spark, tables_dir, "hourly_lines"))
 
@@ -242,3 +247,19 @@ counted AS (
 spread AS (SELECT page_title, views, slot + unnest(range(12)) * INTERVAL 5 MINUTE AS report_time FROM counted)
 SELECT report_time, page_title, CAST(sum(views) AS DOUBLE) AS est_views FROM spread
 WHERE report_time <= (SELECT max(kafka_ts) FROM view_messages) GROUP BY ALL"""
+
+HOURLY_TRENDING_BOARDS_SQL = "WITH " + MESSAGES_SQL_CTE + r""",
+hourly AS (
+  SELECT *, date_trunc('hour', kafka_ts) + INTERVAL 1 HOUR AS board_time FROM parsed),
+starts AS (
+  SELECT board_time, page_title, time_bucket(INTERVAL 10 SECOND, max(kafka_ts)) AS window_start FROM hourly GROUP BY ALL),
+latest AS (
+  SELECT s.board_time, s.page_title, avg(views) AS view_count, CAST(sum(views) - count(*) AS BIGINT) AS decay_exponent
+  FROM starts s JOIN hourly h ON h.board_time = s.board_time AND h.page_title IS NOT DISTINCT FROM s.page_title
+    AND kafka_ts >= window_start AND kafka_ts < window_start + INTERVAL 1 MINUTE
+  GROUP BY ALL),
+boards AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY board_time ORDER BY decay_exponent, page_title) AS INTEGER) AS rank
+  FROM latest WHERE view_count > 1 QUALIFY rank <= 100)
+SELECT b.board_time, b.rank, b.page_title, b.view_count, b.decay_exponent, p.rank AS previous_rank
+FROM boards b LEFT JOIN boards p ON p.page_title = b.page_title AND p.board_time = b.board_time - INTERVAL 1 HOUR"""
