@@ -24,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return keep_rows(docs, exact_dedup.duplicate_groups(docs))
+    return keep_rows(docs, exact_dedup.duplicate_groups)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of linked SimHash fingerprints: three words, two bits."""
-    groups = simhash.near_duplicates(docs)
-    return keep_rows(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+    return keep_rows(docs, lambda texts: simhash.near_duplicates(texts).select(
+        "doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,7 +65,24 @@ def test_repeated_rows_and_rows_without_id(spark):
     found = exact_dedup.duplicate_groups(docs)
     assert sorted(r.keep_id for r in found.where("group_size = 4").collect()) == [1] * 4
     assert found.where("kept").count() == 3
-    assert sorted(map(str, (r.doc_id for r in keep_rows(docs, found).collect()))) == ["1", "3", "None", "None"]
+    assert sorted((r.text or "").replace(" ", "") for r in keep_rows(docs, exact_dedup.duplicate_groups).collect()) == ["", "ab", "c"]
+
+
+def test_pipeline_stages_keep_one_row_of_each_text(spark):
+    """Ids that repeat or lack, and columns whose names the stages use themselves."""
+    schema = "doc_id long, text string, source string, rows int, stay int, slot int, position int, n int, row int"
+    long = " ".join(f"word{n}" for n in range(300))
+    texts = [(5, "aaa"), (5, "bbb"), (1, "aaa"), (None, "ccc"), (None, "ccc"), (7, None), (8, ""), (9, long), (9, long + " end"), (9, "other")]
+    docs = spark.createDataFrame([(i, t, "s", 1, 2, 3, 4, 5, 6) for i, t in texts], schema)
+    once = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert sorted(r.text or "" for r in once.collect()) == sorted(["aaa", "bbb", "ccc", "", long, long + " end", "other"])
+    near = corpus_pipeline.drop_near_copies(spark, once, "")
+    left = [r.text or "" for r in near.collect()]
+    assert len(left) == 6 and {"aaa", "bbb", "ccc", "other"} < set(left) and near.columns == docs.columns
+    tokens = corpus_pipeline.encode_tokens(spark, corpus_pipeline.mix_sources(spark, near, ""), "")
+    assert tokens.columns == ["doc_id", "ids", "slot", "position"] and tokens.select("position").distinct().count() == 6
+    unique = docs.where("doc_id IN (1, 7)").unionByName(docs.where("doc_id = 8"))
+    assert corpus_pipeline.drop_exact_copies(spark, unique, "").count() == 2
 
 
 def test_near_groups(docs, texts, none):
@@ -158,6 +175,8 @@ def test_bpe_equals_the_tokenizer(docs, texts, none):
     for text in [*(t or "" for t in texts), *("".join(rng.choices(pieces, k=3000)) for _ in range(30))]:
         want = whole.encode(text, add_special_tokens=False).ids
         assert codec.encode(text) == want and codec.decode(want) == whole.decode(want, skip_special_tokens=False)
+    for text in [" " * 2_000_000, "a" + " " * 1_000_001 + "b", "\n" * 1_500_000 + " y", "a" * 1_000_000, "\u3000" * 15_000 + "q", "\t" * 10_001]:
+        assert codec.encode(text) == whole.encode(text, add_special_tokens=False).ids
     tokens = bpe.encode_documents(docs, vocabulary())
     assert {r.doc_id: r.text for r in bpe.decode_documents(tokens, vocabulary()).collect()} == {n: t or "" for n, t in enumerate(texts)}
     assert bpe.token_digests(docs, vocabulary()).where("n_tokens = 0").count() == 2
@@ -281,6 +300,35 @@ def test_page_texts(spark):
     assert got == [(1, "T & U\nOne two three\nFour.", 25), (2, "", 0), (2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("source,shown", [
+    ("<p>a</p><svg class='i'/><p>b</p>", ["a", "b"]),
+    ('<a href="x"">l</a><p>text</p>', ["l", "text"]),
+    ("<p title=it's>one</p><p>two</p>", ["one", "two"]),
+    ('<p title="a>b">one</p>', ["one"]),
+    ("<select><option>1<p>rest", ["rest"]),
+    ("<select><option>1</select>after", ["after"]),
+])
+def test_wrong_markup_hides_no_text(source, shown):
+    assert [text for _, _, text, _ in html_extract.parse(source).pieces] == shown
+
+
+def test_consistent_choice_equals_trying_all():
+    rng = np.random.default_rng(6)
+    for _ in range(40):
+        n = int(rng.integers(2, 11))
+        parent = [-1] + [int(rng.integers(0, i)) for i in range(1, n)]
+        score = rng.normal(0, 1, n)
+        choices = (np.arange(1 << n)[:, None] >> np.arange(n)) & 1
+        fits = np.all([choices[:, i] <= choices[:, parent[i]] for i in range(1, n)], 0)
+        assert np.isclose(score @ html_extract.decode(parent, score), (choices[fits] @ score).max())
+
+
+def test_words_before_a_colon_stay():
+    """Made-up lines: only known, recurring or timed names are speakers."""
+    lines = ["User: hi", "Note: keep this word", "zoe: a", "zoe: b", "[10:32] max: c", "plain"]
+    assert [m and m[1] for m in transcripts.markers(lines)] == ["User", None, "zoe", "zoe", "max", None]
+
+
 def test_toxicity_on_held_out_texts(spark, none):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice(["an", "the", "or", "ti", "sh", "ed"]) for _ in range(rng.randint(1, 4)))

@@ -31,6 +31,9 @@ _SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # a space between two ASCII characters that are not white space always starts a new token
 _SURE = re.compile(r"(?<=[!-~]) (?=[!-~])")
 
+# White space so long that the splitting pattern would run out of stack on it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def _byte_of() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for."""
@@ -59,6 +62,20 @@ class ChunkCodec:
         self._pieces, self.names = pieces, [str(i) for i in range(len(pieces))]
         self._chunks: dict[str, tuple] = {}
 
+    def _encode_words(self, text: str) -> list[int]:
+        """Token ids of text without special tokens.
+
+        The pattern takes a run of white space as one piece, but leaves its last character to
+        what follows; long runs are cut out here by the same rule.
+        """
+        out, at = [], 0
+        for m in _LONG_SPACE.finditer(text):
+            end = m.end() - (m.end() < len(text))
+            out += self._bpe.encode_ordinary(text[at:m.start()])
+            out += self._bpe._encode_single_piece(text[m.start():end])
+            at = end
+        return out + self._bpe.encode_ordinary(text[at:])
+
     def cuts(self, data: bytes) -> list[int]:
         """Byte offsets at which the rolling hash cuts a text, always between characters."""
         if len(data) <= 2 * WINDOW:
@@ -78,7 +95,7 @@ class ChunkCodec:
             last = chunk.rfind(" ")
             while not _SURE.match(chunk, last):
                 last = chunk.rfind(" ", 0, last)
-            found = (chunk[:first.start()], self._bpe.encode_ordinary(chunk[first.start():last]), chunk[last:])
+            found = (chunk[:first.start()], self._encode_words(chunk[first.start():last]), chunk[last:])
         if len(self._chunks) >= MAX_CACHED:
             self._chunks.clear()
         self._chunks[chunk] = found
@@ -92,10 +109,10 @@ class ChunkCodec:
             if parts is None:
                 open_end += chunk
             else:
-                out += self._bpe.encode_ordinary(open_end + parts[0])
+                out += self._encode_words(open_end + parts[0])
                 out += parts[1]
                 open_end = parts[2]
-        return out + self._bpe.encode_ordinary(open_end)
+        return out + self._encode_words(open_end)
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text. The strings of special tokens become those tokens."""
@@ -107,7 +124,7 @@ class ChunkCodec:
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of a single word, read as ordinary text."""
-        return self._bpe.encode_ordinary(word)
+        return self._encode_words(word)
 
     def decode(self, ids: list[int]) -> str:
         """The text of token ids, special tokens included."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.session import materialize
+
 SLICE_BYTES = 1 << 20
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -127,21 +129,17 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is kept, with their own columns.
+def keep_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, with their own columns.
 
-    ``verdicts`` has one row (doc_id, kept) for each row of ``docs``. Where an id stands on
-    several rows, as many of them stay as were kept, in the order of their texts. Rows
-    without an id stay.
+    ``judge`` takes (doc_id, text) and returns (doc_id, kept), one row for each. Where an id
+    is missing or stands on several rows, ids can't carry the verdicts: the rows are then
+    stored with a number of their own, and judged and kept by that.
     """
-    ids = (verdicts.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-           .agg(F.sum(F.col("kept").cast("int")).alias("stay"), F.count("*").alias("rows")).where("stay < rows"))
-    plain = ids.where("stay = 0").select("doc_id")
-    out = docs.join(plain, "doc_id", "left_anti")
-    shared = ids.where("stay > 0")
-    if not shared.isEmpty():
-        n = "_nth_row_of_id"
-        place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.coalesce("text", F.lit(""))))
-        several = (out.join(shared, "doc_id").withColumn(n, place).where(F.col(n) <= F.col("stay")))
-        out = out.join(shared, "doc_id", "left_anti").unionByName(several.select(*docs.columns))
-    return out.select(*docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        dropped = judge(docs.select("doc_id", "text")).where(~F.col("kept")).select("doc_id")
+        return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    numbered = materialize(docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("n")),
+                           "numbered-documents")
+    dropped = judge(numbered.select(F.col("n").alias("doc_id"), "row.text")).where(~F.col("kept")).select(F.col("doc_id").alias("n"))
+    return numbered.join(dropped, "n", "left_anti").select("row.*")

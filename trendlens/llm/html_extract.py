@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 TRAINING_PAGES = 800
 TREES, TREE_DEPTH, RATE, BINS = 60, 4, 0.2, 24
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|</([a-zA-Z][^\s>]*)[^>]*>?|<[!?][^>]*>?|[^<]+|<", re.S)
+# quotes in a tag count only behind an equals sign, as in browsers
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|=)*+)>?|</([a-zA-Z][^\s>]*)[^>]*>?|<[!?][^>]*>?|[^<]+|<", re.S)
 _ATTR = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("script style noscript template svg iframe textarea select title object canvas".split())
@@ -31,6 +32,7 @@ _HIDDEN = frozenset("script style noscript template svg iframe textarea select t
 _RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>?", re.I) for t in "script style noscript iframe textarea title".split()}
 _INLINE = frozenset("""a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp
 small span strike strong sub sup time tt u var""".split())
+_IN_SELECT = _INLINE | {"option", "optgroup", "hr", "button", "img", "svg", "selectedcontent"}    # other elements end an unclosed list
 _ENDS_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _TAGS = {t: i for i, group in enumerate([
     "", "article main", "p blockquote pre", "h1 h2 h3 h4 h5 h6", "nav menu", "footer", "header", "aside", "form fieldset button",
@@ -69,10 +71,12 @@ def parse(source: str) -> Page:
         if start and start.lower() in _RAW_END and not (hidden and attrs.endswith("/")):   # drawings may hold <title/>
             over = _RAW_END[start.lower()].search(source, at)
             at = over.end() if over else len(source)
-        elif hidden:
+        elif hidden and not (hidden == "select" and start and start.lower() not in _IN_SELECT):
             hidden = "" if end and end.lower() == hidden else hidden
         elif start:
-            tag = start.lower()
+            tag, hidden = start.lower(), ""
+            if tag == "svg" and attrs.endswith("/"):     # a drawing without content
+                continue
             if tag in _HIDDEN:
                 hidden = tag
             elif tag in _VOID:

@@ -134,8 +134,9 @@ def mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     """The same documents in the order of the mixture, each with its slot and position.
 
     Rows are sorted over partitions and within them; once they are stored and read again,
-    only the position tells their order.
+    only the position tells their order. Columns of those two names are replaced.
     """
+    docs = docs.drop("slot", "position")
     spark = docs.sparkSession
     narrow = materialize(place_documents(docs.select("doc_id", "source"), weights, block_docs)
                          .select("doc_id", "source", "slot", "position"), "mixture")

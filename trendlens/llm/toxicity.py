@@ -31,8 +31,8 @@ SPAN = 6          # letters that a triple may stretch over
 DECAY = 0.6       # weight lost with each letter of that stretch
 LETTERS = 32      # a-z, and five classes of other letters
 MAX_TRAINING_DOCS = 2000   # labelled documents of each label that the machine is fitted on
-LANDMARKS = 400
-ROUNDS = 5         # training passes, each with the clean words that the last one misjudged most
+LANDMARKS = 600
+ROUNDS = 6         # training passes, each with the clean words that the last one misjudged most
 SCHEMA = "doc_id long, score double, predicted int"
 
 _PAIRS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]

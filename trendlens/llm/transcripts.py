@@ -10,6 +10,7 @@ from their neighbours and shape. Turns are then rendered in one format.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,24 @@ _NAMES = {name: kind for kind, names in enumerate([
     "system instruction instructions context", "user human question q customer me prompt you",
     "assistant ai bot answer a model agent chatbot"], 1) for name in names.split()}
 _MARKER = re.compile(r"\s*(?:\[[\d: .-]+\]\s*)?[*_<\[#]*\s*([^\W\d_][\w-]{0,20})\s*[*_>\]]*\s*:[*_]*\s*")
+_TIMED = re.compile(r"\s*\[[\d: .-]+\]")
 _SIZES = (5, 10, 2, 2)        # values of each feature
 
 
+def markers(lines: list[str]) -> list[re.Match | None]:
+    """Each line's speaker marker: a known name, one behind a time of day, or one that recurs.
+
+    Any other word before a colon ("Note: ...") is text.
+    """
+    found = [_MARKER.match(line) for line in lines]
+    names = Counter(m[1].lower() for m in found if m)
+    return [m if m and (m[1].lower() in _NAMES or names[m[1].lower()] > 1 or _TIMED.match(m[0])) else None for m in found]
+
+
 def features(lines: list[str]) -> np.ndarray:
     """(lines, 4): marker kind, length class, asks, follows a blank line or nothing."""
     out = np.zeros((len(lines), 4), int)
-    for i, line in enumerate(lines):
-        m = _MARKER.match(line)
+    for i, (line, m) in enumerate(zip(lines, markers(lines))):
         kind = _NAMES.get(m[1].lower(), 4) if m else 0
         out[i] = (kind, min(9, len(line).bit_length()), line.rstrip().endswith("?"), i == 0 or not lines[i - 1].strip())
     return out
@@ -65,9 +76,8 @@ class TurnModel:
             return []
         lines = transcript.split("\n")
         out: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, self.states(lines)):
+        for line, m, state in zip(lines, markers(lines), self.states(lines)):
             if state % 2 == 0 or not out:
-                m = _MARKER.match(line)
                 out.append((ROLES[state // 2], [line[m.end():] if m else line]))
             else:
                 out[-1][1].append(line)
