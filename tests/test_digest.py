@@ -1,5 +1,8 @@
 """Summaries, the digest and attention attribution."""
 
+import re
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -60,13 +63,33 @@ def test_default_model_limits_length(spark, sf_dir):
     assert out and all(r.summary is not None and len(r.summary.split()) <= 250 for r in out)
 
 
-def test_default_model_fills_long_summaries():
-    # Made-up prose: sentences of 90 words, then short ones, then one sentence of 900.
-    for size, count in ((90, 30), (7, 400), (900, 1)):
-        text = " ".join(" ".join(f"word{(i * k) % 50}" for k in range(size)) + "." for i in range(1, count + 1))
-        summary = su.extractive_model(pd.Series([text]), 200, 250)[0]
-        assert 200 <= len(summary.split()) <= 250
-    assert list(su.extractive_model(pd.Series(["Short one. Another.", "", None]), 200, 250)) == ["Short one. Another.", "", None]
+def _luhn(text):
+    """The default summary written out in plain Python."""
+    sentences = [x for x in re.split(r"(?<=[.!?])\s+", text) if x.strip()]
+    words = [re.findall(r"\w+", x.lower()) for x in sentences]
+    count = Counter(w for ws in words for w in ws if len(w) > 3)
+    frequent = set(sorted(count, key=lambda w: (-count[w], w))[:max(1, len(count) // 10)])
+    score = [sum(w in frequent for w in ws) ** 2 / max(len(ws), 1) for ws in words]
+    chosen, size = [], 0
+    for i in sorted(range(len(sentences)), key=lambda i: (-score[i], i)):
+        if size < 200:
+            chosen.append(i)
+            size += len(sentences[i].split())
+    out = " ".join(sentences[i] for i in sorted(chosen))
+    return " ".join(out.split()[:250]) if len(out.split()) > 250 else out
+
+
+def test_default_summaries_equal_a_written_out_version(spark):
+    # Made-up prose: sentences of 90 words, short ones, one sentence of 900, and small and odd texts.
+    texts = [" ".join(" ".join(f"word{(i * k) % 50}" for k in range(size)) + "." for i in range(1, count + 1))
+             for size, count in ((90, 30), (7, 400), (900, 1))]
+    texts += ["Short one. Another.", "!!! ...", "Été été été! Ou  alors? one two"]
+    rows = [(n, t, "x", 1) for n, t in enumerate([*texts, texts[1], "", None, " \n"])]
+    found = su.summarize_articles(spark.createDataFrame(rows, "id int, input_text string, key string, i int")).collect()
+    got = {r.id: r.summary for r in found}
+    assert len(found) == len(rows) and [got[n] for n in range(len(texts) + 1)] == [_luhn(t) for t in [*texts, texts[1]]]
+    assert [got[n] for n in (7, 8, 9)] == ["", None, ""]
+    assert all(200 <= len(got[n].split()) <= 250 for n in range(3))
 
 
 def test_trending_digest_with_identity_model(spark, sf_dir):

@@ -12,10 +12,9 @@ JOBS = [
     news.provider_requests, news.provider_listings, news.provider_error_log, news.harvest_urls,
     news.top_article_urls, news.page_fetch_outcomes, news.extract_articles, news.attach_page_content,
     news.lookup_article_by_url, news.match_topics_to_articles, news.trending_news_links,
-    similarity.article_shingles, similarity.minhash_signatures, similarity.jaccard_pairs,
+    similarity.article_shingles, similarity.minhash_signatures, similarity.jaccard_pairs, digest.summarize_articles,
     similarity.cosine_pairs, digest.token_attribution, digest.top_attributed_tokens,
 ]
-PYTHON_ALLOWED = {digest.summarize_articles}
 
 
 def _plan(df) -> str:
@@ -26,8 +25,7 @@ def _plan(df) -> str:
 def test_no_cartesian_or_python(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    if job not in PYTHON_ALLOWED:
-        assert "EvalPython" not in plan and "MapInPandas" not in plan
+    assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf_dir):

@@ -6,16 +6,14 @@ inside Arrow-batched pandas UDFs, so a transformer pipeline can be loaded
 once per worker and fed whole batches. Input is cut to ``max_input`` words
 on the JVM side before it is shipped to Python.
 
-The default model is extractive (Luhn 1958): sentences are scored by the
-density of the document's frequent words and the best ones are kept, in
-their original order, until they have ``min_length`` words; what goes beyond
-``max_length`` words is cut off.
+Without a model, summaries are extractive (Luhn 1958): sentences are scored by the
+density of the document's frequent words and the best ones are kept, in their original
+order, until they have ``min_len`` words; what goes beyond ``max_len`` words is cut off.
+This is a few joins and windows over sentences and words, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
@@ -31,36 +29,8 @@ MAX_LEN = 250
 
 Model = Callable[[pd.Series, int, int], pd.Series]
 
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
-_WORD = re.compile(r"\w+", re.UNICODE)
-
-
-def _luhn(text: str | None, min_length: int, max_length: int) -> str | None:
-    if text is None:
-        return None
-    sentences = [s for s in _SENTENCE_END.split(text.strip()) if s]
-    if not sentences:
-        return ""
-    tokens = [[w.lower() for w in _WORD.findall(s)] for s in sentences]
-    freq = Counter(w for ts in tokens for w in ts if len(w) > 3)
-    keep = {w for w, c in freq.most_common(max(1, len(freq) // 10))}
-    scores = []
-    for i, ts in enumerate(tokens):
-        hits = sum(1 for w in ts if w in keep)
-        scores.append((hits * hits / max(len(ts), 1), -i))
-    chosen, length = set(), 0
-    for _, neg_i in sorted(scores, reverse=True):
-        if length >= min_length:
-            break
-        chosen.add(-neg_i)
-        length += len(sentences[-neg_i].split())
-    summary = " ".join(sentences[i] for i in sorted(chosen))
-    return " ".join(summary.split()[:max_length])
-
-
-def extractive_model(texts: pd.Series, min_length: int, max_length: int) -> pd.Series:
-    """The default model: Luhn-style extractive summaries, lengths in words."""
-    return texts.map(lambda t: _luhn(t, min_length, max_length))
+SENTENCE_END = r"(?<=[.!?])\s+"
+FREQUENT = 10     # one in so many different words of a text counts as frequent
 
 
 def unchanged(texts: pd.Series, min_length: int, max_length: int) -> pd.Series:
@@ -77,22 +47,48 @@ def cut_words(text: Column, max_words: int | None) -> Column:
     return F.when(F.size(w) <= max_words, text).otherwise(F.array_join(F.slice(w, 1, max_words), " "))
 
 
-def summarize_column(text: Column, model: Model | None = None, max_input: int | None = MAX_INPUT,
-                     min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> Column:
-    """A column of summaries of ``text`` produced by ``model`` in Arrow batches."""
-    fn = model or extractive_model
+def extractive_summaries(texts: DataFrame, min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
+    """(key, summary) of (key, text), one row per key; a text without a word has no row.
+
+    Frequent are the most used tenth of a text's words of over three letters. A sentence
+    scores its frequent words squared over all its words; equal scores go by position.
+    """
+    of_text = Window.partitionBy("key")
+    sentences = (texts.select("key", F.posexplode(F.split("text", SENTENCE_END)).alias("i", "sentence"))
+                 .where(F.col("sentence").rlike(r"(?U)\S")))
+    terms = (sentences.select("key", "i", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit(r"(?U)\w+"), 0)).alias("term"))
+             .groupBy("key", "i", "term").agg(F.count("*").alias("n")))
+    counts = terms.where(F.length("term") > 3).groupBy("key", "term").agg(F.sum("n").alias("n"))
+    frequent = (counts.withColumn("rank", F.row_number().over(of_text.orderBy(F.desc("n"), "term")))
+                .withColumn("most", F.greatest(F.floor(F.count("*").over(of_text) / FREQUENT), F.lit(1)))
+                .where("rank <= most").select("key", "term", F.lit(1).alias("hit")))
+    scores = (terms.join(frequent, ["key", "term"], "left").groupBy("key", "i")
+              .agg((F.pow(F.sum(F.col("n") * F.coalesce("hit", F.lit(0))), 2) / F.sum("n")).alias("score")))
+    best_first = of_text.orderBy(F.desc("score"), "i").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.size(words("sentence"))).over(best_first), F.lit(0))
+    chosen = (sentences.join(scores, ["key", "i"], "left").fillna(0, ["score"])
+              .withColumn("before", before).where(F.col("before") < min_len))
+    return chosen.groupBy("key").agg(cut_words(join_in_order("i", "sentence", " "), max_len).alias("summary"))
 
-    @F.pandas_udf(T.StringType())
-    def _summarize(batch: pd.Series) -> pd.Series:
-        return fn(batch, min_len, max_len)
 
-    return _summarize(cut_words(text, max_input))
+def summarize_articles(articles: DataFrame, text_col: str = "input_text", model: Model | None = None,
+                       max_input: int | None = MAX_INPUT, min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
+    """Add ``summary`` for each row's text: by ``model`` in Arrow batches, or extractive without one.
 
+    Equal texts are summarised once. A null text has a null summary, an empty one an empty one.
+    """
+    text = cut_words(F.col(text_col), max_input)
+    if model is not None:
+        @F.pandas_udf(T.StringType())
+        def summarize(batch: pd.Series) -> pd.Series:
+            return model(batch, min_len, max_len)
 
-def summarize_articles(articles: DataFrame, text_col: str = "input_text", model: Model | None = None,
-                       **limits) -> DataFrame:
-    """Add ``summary`` for each row's text."""
-    return articles.withColumn("summary", summarize_column(F.col(text_col), model, **limits))
+        return articles.withColumn("summary", summarize(text))
+    key = F.sha2(F.col(text_col), 256)
+    texts = articles.select(key.alias("key"), text.alias("text")).where("key IS NOT NULL").dropDuplicates(["key"])
+    summaries = extractive_summaries(texts, min_len, max_len).withColumnRenamed("key", "_text_key")
+    return (articles.join(summaries, key == F.col("_text_key"), "left").drop("_text_key")
+            .withColumn("summary", F.when(F.col(text_col).isNotNull(), F.coalesce("summary", F.lit("")))))
 
 
 def ordered_list(rank_col: str, value_col: str) -> Column:
@@ -101,17 +97,17 @@ def ordered_list(rank_col: str, value_col: str) -> Column:
     return F.transform(ordered, lambda x: x[value_col])
 
 
-def join_in_order(rank_col: str, text_col: str) -> Column:
-    """Aggregate: the group's texts joined by newlines in rank order."""
+def join_in_order(rank_col: str, text_col: str, between: str = "\n") -> Column:
+    """Aggregate: the group's texts joined in rank order."""
     ordered = F.array_sort(F.collect_list(F.struct(F.col(rank_col), F.col(text_col))))
-    return F.array_join(F.transform(ordered, lambda x: x[text_col]), "\n")
+    return F.array_join(F.transform(ordered, lambda x: x[text_col]), between)
 
 
 def summarize_topics(summaries: DataFrame, key: str = "request_id", rank_col: str = "article_rank",
                      model: Model | None = None, **limits) -> DataFrame:
     """Per key: article summaries joined in rank order, then summarised again."""
     joined = summaries.groupBy(key).agg(join_in_order(rank_col, "summary").alias("joined"))
-    return joined.select(key, "joined", summarize_column(F.col("joined"), model, **limits).alias("page_summary"))
+    return summarize_articles(joined, "joined", model, **limits).select(key, "joined", F.col("summary").alias("page_summary"))
 
 
 # ---------------------------------------------------------------------------
