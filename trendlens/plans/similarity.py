@@ -121,7 +121,8 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> D
     Exact pairs among distinct sets are computed once at the lowest
     threshold, stored, and filtered for the others (a pair above a higher
     threshold is above the lowest). Pair counts come from group sizes
-    without expanding copies; components see copies as stars.
+    without expanding copies; components see copies as stars. One search finds the
+    components of all thresholds: a node is an article at a threshold.
     """
     base = scratch_path(spark, "threshold-sweep")
     write_parquet(_docs(spark, tables_dir).select("article_id"), f"{base}/ids")
@@ -131,7 +132,7 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> D
     docs = spark.read.parquet(f"{base}/ids")
     members = spark.read.parquet(f"{base}/members")
     rep_pairs = spark.read.parquet(f"{base}/rep_pairs")
-    stats = None
+    stats, edges = None, None
     for t in thresholds:
         kept = rep_pairs.where(F.col("jaccard") >= t)
         counts = [
@@ -139,12 +140,17 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP) -> D
             .withColumn("metric", F.lit("pairs")),
             sm.rep_neighbor_groups(sm.rep_neighbor_sets(docs, members, kept))
             .agg(F.count(F.lit(1)).alias("value")).withColumn("metric", F.lit("groups")),
-            sm.buckets(docs, sm.group_edges(kept, members)).agg(F.countDistinct("bucket_id").alias("value"))
-            .withColumn("metric", F.lit("buckets")),
         ]
+        at = lambda c: F.struct(F.lit(float(t)).alias("t"), F.col(c).alias("id")).alias(c)
+        links = sm.group_edges(kept, members).select(at("src"), at("dst"))
+        edges = links if edges is None else edges.unionByName(links)
         for c in counts:
             c = c.withColumn("threshold", F.lit(float(t)))
             stats = c if stats is None else stats.unionByName(c)
+    every = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("t")
+    nodes = docs.select("article_id", every).select(F.struct("t", F.col("article_id").alias("id")).alias("article_id"))
+    stats = stats.unionByName(sm.buckets(nodes, edges).groupBy(F.col("bucket_id.t").alias("threshold"))
+                              .agg(F.countDistinct("bucket_id").alias("value")).withColumn("metric", F.lit("buckets")))
     pick = {m: F.max(F.when(F.col("metric") == m, F.col("value"))).cast("bigint").alias(m)
             for m in ("pairs", "groups", "buckets")}
     return stats.groupBy("threshold").agg(pick["pairs"], pick["groups"], pick["buckets"])
