@@ -218,3 +218,18 @@ def hourly_boards(messages: DataFrame, k: int = 100, min_views: float = 1.0) ->
     return boards.withColumn("before", before).select(
         "board_time", "rank", "page_title", "view_count", "decay_exponent",
         F.when(F.col("before.board_time") == hour_ago, F.col("before.rank")).alias("previous_rank"))
+
+
+def view_spikes(hourly: DataFrame, first_hour: Column, least_views: int = 10, times: float = 10.0, hours: int = 24) -> DataFrame:
+    """Hours in which a title was read ``times`` as much as in the mean of the ``hours`` before.
+
+    hourly: page_title, hour and views, one row each; hours without a row count as zero, so
+    the mean is a sum over the rows that exist. Hours with less than ``hours`` of data before
+    them, from ``first_hour`` on, are left out.
+    """
+    at = F.unix_timestamp("hour")
+    before = Window.partitionBy("page_title").orderBy(at).rangeBetween(-3600 * hours, -1)
+    return (hourly.withColumn("usual_views", F.coalesce(F.sum("views").over(before), F.lit(0)) / F.lit(float(hours)))
+            .where((F.col("hour") >= first_hour + F.expr(f"INTERVAL {hours} HOURS")) & (F.col("views") >= least_views)
+                   & (F.col("views") >= times * F.col("usual_views")))
+            .select("page_title", F.col("hour").alias("spike_hour"), "views", "usual_views"))

@@ -122,15 +122,35 @@ def news_since_last_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.news_since_last_request(requests, materialize(matches, "keyword-articles"))
 
 
+def _english_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per exact title and dump hour, over projects that start with 'en'."""
+    parsed = pv.parse_hourly_lines(read_table(spark, tables_dir, "hourly_lines"))
+    return (parsed.where(F.col("project").startswith("en") & F.col("views").isNotNull())
+            .groupBy("page_title", F.col("event_time").alias("hour")).agg(F.sum("views").alias("views")))
+
+
+def explain_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sharp rise in a page's hourly views, with the news on it of the day before."""
+    first = (read_table(spark, tables_dir, "hourly_lines").select(F.min(hourly_dump_hour("file_name"))).scalar())
+    spikes = materialize(tr.view_spikes(_english_hourly_views(spark, tables_dir), first)
+                         .withColumn("phrase", nw.normalize_phrase(F.col("page_title"))), "view-spikes")
+    docs = materialize(_article_docs(spark, tables_dir), "article-texts")
+    matches = nw.match_phrases(spikes.select("phrase").where("phrase <> ''").distinct(), docs).join(
+        docs.select("doc_key", "published_at"), "doc_key")
+    keys = ["page_title", "spike_hour"]
+    near = ((F.col("published_at") >= F.col("spike_hour") - F.expr("INTERVAL 24 HOURS"))
+            & (F.col("published_at") < F.col("spike_hour") + F.expr("INTERVAL 1 HOUR")))
+    news = (spikes.select(*keys, "phrase").join(matches, "phrase").where(near).groupBy(*keys)
+            .agg(F.count("*").alias("articles"), F.min(F.struct("published_at", "doc_key")).alias("first")))
+    return spikes.join(news, keys, "left").select(
+        *keys, "views", "usual_views", F.coalesce("articles", F.lit(0)).alias("articles"), F.col("first.doc_key").alias("first_article_id"))
+
+
 def views_news_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per news topic, how the hourly views of its page move with the number of articles on it."""
-    lines = read_table(spark, tables_dir, "hourly_lines").select("file_name", "line_no", "line")
-    parsed = pv.parse_hourly_lines(lines)
-    hours = (lines.select("file_name").distinct().select(hourly_dump_hour("file_name").alias("hour"))
+    hours = (read_table(spark, tables_dir, "hourly_lines").select("file_name").distinct().select(hourly_dump_hour("file_name").alias("hour"))
              .agg(F.min("hour").alias("first"), F.max("hour").alias("last")))
-    views = (parsed.where(F.col("project").startswith("en") & F.col("views").isNotNull())
-             .groupBy("page_title", F.col("event_time").alias("hour")).agg(F.sum("views").alias("views"))
-             .withColumn("topic", nw.normalize_phrase(F.col("page_title"))))
+    views = _english_hourly_views(spark, tables_dir).withColumn("topic", nw.normalize_phrase(F.col("page_title")))
     articles = (read_table(spark, tables_dir, "news_articles").dropDuplicates(["article_id"])
                 .select(nw.normalize_phrase(F.col("topic")).alias("topic"), F.date_trunc("hour", "published_at").alias("hour"))
                 .where(F.col("topic") != ""))
@@ -370,3 +390,19 @@ SELECT topic, CAST(sum(COALESCE(a, 0)) AS BIGINT) AS articles, CAST(sum(COALESCE
        CASE WHEN min(COALESCE(a, 0)) < max(COALESCE(a, 0)) AND min(COALESCE(v, 0)) < max(COALESCE(v, 0))
             THEN corr(COALESCE(v, 0), COALESCE(a, 0)) END AS correlation
 FROM topics CROSS JOIN grid LEFT JOIN v USING (topic, hour) LEFT JOIN a USING (topic, hour) GROUP BY topic"""
+
+EXPLAIN_VIEW_SPIKES_SQL = "WITH " + HOURLY_SQL_CTE + ", " + MATCH_SQL_CTE + r""",
+sums AS (SELECT page_title, event_time AS hour, CAST(sum(views) AS BIGINT) AS views FROM hourly
+         WHERE project LIKE 'en%' AND views IS NOT NULL GROUP BY ALL),
+usual AS (
+  SELECT *, COALESCE(sum(views) OVER (PARTITION BY page_title ORDER BY hour
+                                      RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) / 24 AS usual_views
+  FROM sums),
+spikes AS (
+  SELECT *, """ + _norm_sql("page_title") + r""" AS phrase FROM usual
+  WHERE views >= 10 AND views >= 10 * usual_views AND hour >= (SELECT min(event_time) FROM hourly) + INTERVAL 24 HOUR)
+SELECT page_title, hour AS spike_hour, any_value(views) AS views, any_value(usual_views) AS usual_views,
+       count(article_id) AS articles, first(article_id ORDER BY published_at, article_id) AS first_article_id
+FROM spikes LEFT JOIN docs ON phrase <> '' AND published_at >= hour - INTERVAL 24 HOUR AND published_at < hour + INTERVAL 1 HOUR
+  AND contains(text, phrase) AND regexp_matches(text, '(^|[^\pL\pN])' || regexp_escape(phrase) || '($|[^\pL\pN])')
+GROUP BY page_title, hour"""
