@@ -25,6 +25,7 @@ CASES = [
     (plan.news_since_last_request, plan.NEWS_SINCE_LAST_REQUEST_SQL),
     (plan.views_news_correlation, plan.VIEWS_NEWS_CORRELATION_SQL),
     (plan.explain_view_spikes, plan.EXPLAIN_VIEW_SPIKES_SQL),
+    (plan.build_news_corpus, plan.BUILD_NEWS_CORPUS_SQL),
     (digest.digest_with_reference_model, digest.DIGEST_WITH_REFERENCE_MODEL_SQL),
 ]
 

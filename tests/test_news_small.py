@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import html
 from trendlens.operators import news as nw
+from trendlens.sources import corpus, folders
 
 
 def _pages(spark, rows):
@@ -138,3 +139,17 @@ def test_blank_keywords_ask_no_provider(spark):
     rows = [(1, "\u00a0"), (2, " \u2003Foo\u00a0"), (3, None), (4, "")]
     found = nw.provider_requests(spark.createDataFrame(rows, "request_id bigint, keyword string")).collect()
     assert {(r.request_id, r["query"]) for r in found} == {(2, "Foo")}
+
+
+def test_corpus_updates(spark, scratch):
+    """A second run changes nothing; a newer page, a further topic and an earlier date are merged."""
+    schema = "url string, title string, content string, topics array<string>, published_at timestamp, fetched_at timestamp, fetch_id bigint"
+    day = lambda d: dt.datetime(2024, 3, d)
+    rows = [("u", "old", "x", ["b"], day(5), day(6), 1), ("v", "only", "", [], None, day(6), 2)]
+    store = f"{scratch}/corpus"
+    for _ in range(2):
+        corpus.update_corpus(spark.createDataFrame(rows, schema), store)
+    assert folders.names(spark, store) == ["version=1"]
+    corpus.update_corpus(spark.createDataFrame([("u", "new", "y", ["a", "b"], day(4), day(7), 3)], schema), store)
+    assert sorted(map(tuple, corpus.read_corpus(spark, store).collect())) == [
+        ("u", "new", "y", ["a", "b"], day(4), day(7), 3), ("v", "only", "", [], None, day(6), 2)]

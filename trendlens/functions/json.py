@@ -18,6 +18,7 @@ PROVIDERS = {
     "newsapi": {
         "rank": 1,
         "array": "$.articles",
+        "published": "$.publishedAt",
         "fields": {"title": "$.title", "source_name": "$.source.name", "url": "$.url",
                    "url_to_image": "$.urlToImage", "content": "$.content",
                    "description": "$.description"},
@@ -25,6 +26,7 @@ PROVIDERS = {
     "marketaux": {
         "rank": 2,
         "array": "$.data",
+        "published": "$.published_at",
         "fields": {"title": "$.title", "source_name": "$.source", "url": "$.url",
                    "url_to_image": "$.image_url", "content": "$.snippet",
                    "description": "$.description"},

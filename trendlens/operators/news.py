@@ -213,6 +213,30 @@ def attach_content(top_urls: DataFrame, pages: DataFrame) -> DataFrame:
             .select("request_id", "article_rank", "url", "fetch_id", "title", "content"))
 
 
+def found_articles(requests: DataFrame, responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """One article per listed URL with a good fetch: its latest page, the keywords that found it, its first date.
+
+    Keywords are normalised and sorted. published_at is the earliest valid time among the
+    URL's listings, null without one.
+    """
+    J.allow_repeated_keys(responses.sparkSession)
+    doc = J.parse_body(F.col("body"))
+    listed = None
+    for name, provider in J.PROVIDERS.items():
+        read = lambda path: F.try_variant_get(F.col("element"), path, "string")
+        part = (responses.where(F.col("provider") == name).select("request_id", F.explode(J.listing_array(doc, name)).alias("element"))
+                .select("request_id", read(provider["fields"]["url"]).alias("url"), read(provider["published"]).alias("published")))
+        listed = part if listed is None else listed.unionByName(part)
+    keywords = requests.select("request_id", F.nullif(normalize_phrase(F.col("keyword")), F.lit("")).alias("keyword"))
+    time = F.when(F.col("published").rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"), F.col("published").try_cast("timestamp"))
+    urls = (listed.where("url IS NOT NULL").join(keywords, "request_id", "left").groupBy("url")
+            .agg(F.array_sort(F.collect_set("keyword")).alias("topics"), F.min(time).alias("published_at")))
+    best = latest_good_fetch(pages.join(urls, "url", "left_semi")).withColumn("http_status", F.lit(200))
+    times = pages.select("fetch_id", "fetched_at")
+    return extract_articles(best).join(urls, "url").join(times, "fetch_id").select(
+        "url", "title", "content", "topics", "published_at", "fetched_at", "fetch_id")
+
+
 def summary_inputs(attached: DataFrame) -> DataFrame:
     """The text a summariser receives: title, space, newline, space, content."""
     return attached.select("request_id", "article_rank", "url",

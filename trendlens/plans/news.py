@@ -18,6 +18,7 @@ from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
 from trendlens.plans.trending import HOURLY_SQL_CTE, SCORE_WINDOWS_SQL_CTE, parsed_messages
 from trendlens.session import materialize, scratch_path
+from trendlens.sources.corpus import read_corpus, update_corpus
 from trendlens.sources.sinks import write_parquet
 from trendlens.sources.tables import read_table
 
@@ -84,6 +85,14 @@ def summary_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.summary_inputs(attach_page_content(spark, tables_dir))
 
 
+def build_news_corpus(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Update the stored article corpus from provider answers and fetched pages; returns it."""
+    store = store or scratch_path(spark, "news-corpus")
+    update_corpus(nw.found_articles(read_table(spark, tables_dir, "topic_requests"), _responses(spark, tables_dir),
+                                    _pages(spark, tables_dir)), store)
+    return read_corpus(spark, store).drop("fetched_at", "fetch_id")
+
+
 def lookup_article_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nw.lookup_articles_by_url(top_article_urls(spark, tables_dir),
                                      read_table(spark, tables_dir, "news_articles"))
@@ -406,3 +415,14 @@ SELECT page_title, hour AS spike_hour, any_value(views) AS views, any_value(usua
 FROM spikes LEFT JOIN docs ON phrase <> '' AND published_at >= hour - INTERVAL 24 HOUR AND published_at < hour + INTERVAL 1 HOUR
   AND contains(text, phrase) AND regexp_matches(text, '(^|[^\pL\pN])' || regexp_escape(phrase) || '($|[^\pL\pN])')
 GROUP BY page_title, hour"""
+
+BUILD_NEWS_CORPUS_SQL = "WITH " + ATTACHED_SQL_CTE + r""",
+found AS (
+  SELECT e->>'$.url' AS url, """ + _norm_sql("keyword") + r""" AS topic,
+         CASE provider WHEN 'newsapi' THEN e->>'$.publishedAt' ELSE e->>'$.published_at' END AS t
+  FROM elems LEFT JOIN topic_requests USING (request_id)),
+urls AS (
+  SELECT url, COALESCE(list_sort(list(DISTINCT topic) FILTER (WHERE topic <> '')), []) AS topics,
+         min(CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z') THEN TRY_CAST(t AS TIMESTAMPTZ) END) AS published_at
+  FROM found WHERE url IS NOT NULL GROUP BY url)
+SELECT url, title, content, topics, published_at FROM urls JOIN latest USING (url) JOIN (SELECT fetch_id, title, content FROM articles) USING (fetch_id)"""
