@@ -2,6 +2,7 @@
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,3 +205,14 @@ def test_band_links_grow_with_articles_not_pairs(spark):
     assert links.count() <= 4 * 401 and pairs.count() > 50_000
     label = lambda edges: {r.article_id: r.bucket_id for r in sm.buckets(ids, edges).collect()}
     assert label(links) == label(pairs) == {**dict.fromkeys(range(400), 0), 1000: 1000}
+
+
+def test_close_pairs_leave_out_bands_shared_by_chance(spark):
+    """All articles share one band and nothing else, but for two that agree in 40 of 128 slots."""
+    rng = np.random.default_rng(3)
+    rows = [(i, [7, 7, 7] + rng.integers(0, sm.PRIME, 125).tolist()) for i in range(300)]
+    rows.append((300, rows[0][1][:40] + rng.integers(0, sm.PRIME, 88).tolist()))
+    sigs = spark.createDataFrame(rows, "article_id bigint, signature array<bigint>").withColumn(
+        "planes", sm.slot_planes(F.col("signature")))
+    found = [tuple(r) for r in sm.lsh_close_pairs(sigs, 42, 3, 0.3).collect()]
+    assert (0, 300) in found and len(found) < 10 and sm.lsh_pairs(sigs, 42, 3).count() == 301 * 300 / 2

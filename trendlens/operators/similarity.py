@@ -172,12 +172,13 @@ def band_shape(threshold: float, num_perm: int = NUM_PERM,
     return best
 
 
-def band_keys(signatures: DataFrame, bands: int, rows: int, key: str = "article_id") -> DataFrame:
-    """(key, band, band_hash): one row per document and band."""
+def band_keys(signatures: DataFrame, bands: int, rows: int, key: str = "article_id",
+              *also: str) -> DataFrame:
+    """(key, band, band_hash): one row per document and band, with the columns ``also``."""
     bucket = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                          lambda b: F.struct(b.alias("band"),
                                             F.xxhash64(F.slice("signature", b * rows + 1, rows)).alias("bh")))
-    return signatures.select(key, F.inline(bucket))
+    return signatures.select(key, *also, F.inline(bucket))
 
 
 def lsh_pairs(signatures: DataFrame, bands: int, rows: int, key: str = "article_id") -> DataFrame:
@@ -189,6 +190,44 @@ def lsh_pairs(signatures: DataFrame, bands: int, rows: int, key: str = "article_
             .select("src", "dst").distinct())
 
 
+def slot_planes(signature: Column, num_perm: int = NUM_PERM) -> Column:
+    """The lowest four bits of all slots, as a struct of one BIGINT for each bit and 64 slots.
+
+    Equal slots have equal bits, so :func:`slots_apart` of two signatures' planes never
+    exceeds the number of slots in which they differ.
+    """
+    def plane(first: int, bit: int) -> Column:
+        return F.aggregate(F.slice(signature, first + 1, 64), F.lit(0).cast("bigint"),
+                           lambda acc, x: F.shiftleft(acc, 1).bitwiseOR(F.shiftright(x, bit).bitwiseAND(F.lit(1))))
+    return F.struct(*[plane(first, bit).alias(f"p{first}_{bit}") for first in range(0, num_perm, 64) for bit in range(4)])
+
+
+def slots_apart(planes_a: list[Column], planes_b: list[Column]) -> Column:
+    """How many slots differ in their lowest four bits."""
+    apart = F.lit(0)
+    for i in range(0, len(planes_a), 4):
+        x = [a.bitwiseXOR(b) for a, b in zip(planes_a[i:i + 4], planes_b[i:i + 4])]
+        apart = apart + F.bit_count(x[0].bitwiseOR(x[1]).bitwiseOR(x[2]).bitwiseOR(x[3]))
+    return apart
+
+
+def lsh_close_pairs(signatures: DataFrame, bands: int, rows: int, threshold: float,
+                    num_perm: int = NUM_PERM, key: str = "article_id") -> DataFrame:
+    """The pairs of :func:`lsh_pairs` without most of those whose slot agreement is below ``threshold``.
+
+    Texts of one language share many bands by chance. Each row carries its slots' lowest bits
+    (``planes``, see :func:`slot_planes`), so such pairs go within the join and are never shuffled
+    or stored. No pair that reaches the threshold is lost; the others need a look at the signatures.
+    """
+    keyed = band_keys(signatures, bands, rows, key, "planes.*")
+    planes = [c for c in keyed.columns if c not in (key, "band", "bh")]
+    a = keyed.withColumnsRenamed({key: "src", **{c: f"a_{c}" for c in planes}})
+    b = keyed.withColumnsRenamed({key: "dst", **{c: f"b_{c}" for c in planes}})
+    apart = slots_apart([F.col(f"a_{c}") for c in planes], [F.col(f"b_{c}") for c in planes])
+    most = math.floor((1 - threshold) * num_perm + 1e-9)
+    return a.join(b, ["band", "bh"]).where((F.col("src") < F.col("dst")) & (apart <= most)).select("src", "dst").distinct()
+
+
 def lsh_links(signatures: DataFrame, bands: int, rows: int, key: str = "article_id") -> DataFrame:
     """Links (src > dst) with the same connected components as :func:`lsh_pairs`.
 

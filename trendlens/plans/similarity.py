@@ -161,13 +161,14 @@ def article_similarity_graph(spark: SparkSession, tables_dir: str,
     """Word-MinHash article graph; writes node and edge tables, returns edges."""
     docs = _docs(spark, tables_dir)
     word_sets = docs.select("article_id", sm.word_set(F.col("document")).alias("words"))
-    sigs = materialize(sm.minhash(word_sets, "words"), "word-signatures")
+    sigs = materialize(sm.minhash(word_sets, "words").withColumn("planes", sm.slot_planes(F.col("signature"))),
+                       "word-signatures")
     width = GRAPH_BANDS * GRAPH_ROWS
     regrouped = [i + GRAPH_BANDS * r for i in range(GRAPH_BANDS) for r in range(GRAPH_ROWS)]
-    both_families = sigs.select("article_id", F.concat(
+    both_families = sigs.select("article_id", "planes", F.concat(
         F.slice("signature", 1, width),
         F.array(*[F.element_at("signature", k + 1) for k in regrouped])).alias("signature"))
-    cand = sm.lsh_pairs(both_families, 2 * GRAPH_BANDS, GRAPH_ROWS)
+    cand = sm.lsh_close_pairs(both_families, 2 * GRAPH_BANDS, GRAPH_ROWS, threshold)
     left = sigs.select(F.col("article_id").alias("src"), F.col("signature").alias("_a"))
     right = sigs.select(F.col("article_id").alias("dst"), F.col("signature").alias("_b"))
     edges = (cand.join(left, "src").join(right, "dst")
