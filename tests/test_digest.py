@@ -92,6 +92,11 @@ def test_default_summaries_equal_a_written_out_version(spark):
     assert all(200 <= len(got[n].split()) <= 250 for n in range(3))
 
 
+def test_default_summaries_shuffle_nothing(spark):
+    texts = spark.createDataFrame([(1, "One two three. Four five.")], "id int, input_text string")
+    assert "Exchange" not in su.summarize_articles(texts)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trending_digest_with_identity_model(spark, sf_dir):
     from trendlens.plans import news as news_plan
     rows = {r.page_title: r for r in plan.trending_digest(spark, sf_dir, model=identity).collect()}

@@ -9,7 +9,8 @@ on the JVM side before it is shipped to Python.
 Without a model, summaries are extractive (Luhn 1958): sentences are scored by the
 density of the document's frequent words and the best ones are kept, in their original
 order, until they have ``min_len`` words; what goes beyond ``max_len`` words is cut off.
-This is a few joins and windows over sentences and words, so no text leaves the JVM.
+A summary needs nothing but its own row, so sentences and words are never shuffled, and no
+text leaves the JVM.
 """
 
 from __future__ import annotations
@@ -47,35 +48,58 @@ def cut_words(text: Column, max_words: int | None) -> Column:
     return F.when(F.size(w) <= max_words, text).otherwise(F.array_join(F.slice(w, 1, max_words), " "))
 
 
-def extractive_summaries(texts: DataFrame, min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
-    """(key, summary) of (key, text), one row per key; a text without a word has no row.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once for each row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _frequent_terms(terms: Column) -> Column:
+    """The most used tenth of the different terms of over three letters, equal counts by name."""
+    long = F.array_sort(F.filter(F.flatten(terms), lambda t: F.length(t) > 3))
+
+    def most_used(t: Column) -> Column:
+        starts = F.filter(F.transform(t, lambda term, i: F.when((i == 0) | (term != F.get(t, i - 1)), i)), F.isnotnull)
+        return _with(starts, lambda first: F.slice(F.array_sort(F.transform(first, lambda at, k: F.struct(
+            (at - F.coalesce(F.get(first, k + 1), F.size(t))).alias("less"), F.get(t, at).alias("term")))),
+            1, F.greatest(F.floor(F.size(first) / FREQUENT), F.lit(1)).cast("int")))
+
+    return F.transform(_with(long, most_used), lambda x: x["term"])
+
+
+def extractive_summary(text: Column, min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> Column:
+    """The text's best sentences; a text without a word has an empty summary, a null text a null one.
 
     Frequent are the most used tenth of a text's words of over three letters. A sentence
     scores its frequent words squared over all its words; equal scores go by position.
     """
-    of_text = Window.partitionBy("key")
-    sentences = (texts.select("key", F.posexplode(F.split("text", SENTENCE_END)).alias("i", "sentence"))
-                 .where(F.col("sentence").rlike(r"(?U)\S")))
-    terms = (sentences.select("key", "i", F.explode(F.regexp_extract_all(F.lower("sentence"), F.lit(r"(?U)\w+"), 0)).alias("term"))
-             .groupBy("key", "i", "term").agg(F.count("*").alias("n")))
-    counts = terms.where(F.length("term") > 3).groupBy("key", "term").agg(F.sum("n").alias("n"))
-    frequent = (counts.withColumn("rank", F.row_number().over(of_text.orderBy(F.desc("n"), "term")))
-                .withColumn("most", F.greatest(F.floor(F.count("*").over(of_text) / FREQUENT), F.lit(1)))
-                .where("rank <= most").select("key", "term", F.lit(1).alias("hit")))
-    scores = (terms.join(frequent, ["key", "term"], "left").groupBy("key", "i")
-              .agg((F.pow(F.sum(F.col("n") * F.coalesce("hit", F.lit(0))), 2) / F.sum("n")).alias("score")))
-    best_first = of_text.orderBy(F.desc("score"), "i").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.size(words("sentence"))).over(best_first), F.lit(0))
-    chosen = (sentences.join(scores, ["key", "i"], "left").fillna(0, ["score"])
-              .withColumn("before", before).where(F.col("before") < min_len))
-    return chosen.groupBy("key").agg(cut_words(join_in_order("i", "sentence", " "), max_len).alias("summary"))
+    def score(terms: Column, frequent: Column) -> Column:
+        hits = F.size(F.filter(terms, lambda t: F.array_contains(frequent, t)))
+        return F.when(F.size(terms) > 0, F.pow(hits, F.lit(2)) / F.size(terms)).otherwise(F.lit(0.0))
+
+    def best_first(sentences: Column, terms: Column) -> Column:
+        return _with(_frequent_terms(terms), lambda frequent: F.array_sort(F.transform(sentences, lambda s, i: F.struct(
+            (F.lit(0.0) - score(F.get(terms, i), frequent)).alias("less"), i.alias("i"), F.size(words(s)).alias("n")))))
+
+    def chosen(ranked: Column) -> Column:
+        start = F.struct(F.lit(0).alias("n"), F.array().cast("array<int>").alias("kept"))
+        return F.aggregate(ranked, start, lambda acc, x: F.when(acc["n"] < min_len, F.struct(
+            (acc["n"] + x["n"]).alias("n"), F.array_append(acc["kept"], x["i"]).alias("kept"))).otherwise(acc),
+            lambda acc: F.array_sort(acc["kept"]))
+
+    def summary(sentences: Column) -> Column:
+        terms = F.transform(sentences, lambda s: F.regexp_extract_all(F.lower(s), F.lit(r"(?U)\w+"), F.lit(0)))
+        kept = _with(terms, lambda t: chosen(best_first(sentences, t)))
+        return F.array_join(F.transform(kept, lambda i: F.get(sentences, i)), " ")
+
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(r"(?U)\S"))
+    return _with(_with(sentences, summary), lambda joined: cut_words(joined, max_len))
 
 
 def summarize_articles(articles: DataFrame, text_col: str = "input_text", model: Model | None = None,
                        max_input: int | None = MAX_INPUT, min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
     """Add ``summary`` for each row's text: by ``model`` in Arrow batches, or extractive without one.
 
-    Equal texts are summarised once. A null text has a null summary, an empty one an empty one.
+    A null text has a null summary, an empty one an empty one.
     """
     text = cut_words(F.col(text_col), max_input)
     if model is not None:
@@ -84,11 +108,7 @@ def summarize_articles(articles: DataFrame, text_col: str = "input_text", model:
             return model(batch, min_len, max_len)
 
         return articles.withColumn("summary", summarize(text))
-    key = F.sha2(F.col(text_col), 256)
-    texts = articles.select(key.alias("key"), text.alias("text")).where("key IS NOT NULL").dropDuplicates(["key"])
-    summaries = extractive_summaries(texts, min_len, max_len).withColumnRenamed("key", "_text_key")
-    return (articles.join(summaries, key == F.col("_text_key"), "left").drop("_text_key")
-            .withColumn("summary", F.when(F.col(text_col).isNotNull(), F.coalesce("summary", F.lit("")))))
+    return articles.withColumn("summary", extractive_summary(text, min_len, max_len))
 
 
 def ordered_list(rank_col: str, value_col: str) -> Column:
