@@ -40,3 +40,8 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_dir):
     assert plan.count("Exchange") == 1 and "partial_" in plan
     assert "WindowGroupLimit" in _plan(trending.hourly_top_titles(spark, sf_dir))
     assert "TakeOrderedAndProject" in _plan(trending.trending_leaderboard_batch(spark, sf_dir))
+
+
+def test_window_scores_group_by_plain_values(spark, sf_dir):
+    """A window as a key would hold both its ends in each row of the aggregate's tables."""
+    assert "keys=[window#" not in _plan(trending.window_scores(spark, sf_dir))

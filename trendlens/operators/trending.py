@@ -55,11 +55,15 @@ def window_scores(pageviews: DataFrame, time_col: str = "kafka_ts",
     their own group. ``count`` names a column for the number of messages.
     """
     counted = [F.count(F.lit(1)).alias(count)] if count else []
-    scored = (pageviews
-              .groupBy(F.window(time_col, size, slide).alias("w"), "page_title")
+    window = F.window(time_col, size, slide)
+    if pageviews.isStreaming:      # the watermark needs the whole window as a key
+        keys, start, end = [window.alias("w")], F.col("w.start"), F.col("w.end")
+    else:                          # its start alone makes the tables of the partial aggregate smaller
+        keys, start = [window["start"].alias("window_start")], F.col("window_start")
+        end = start + F.expr(f"INTERVAL {size}")
+    scored = (pageviews.groupBy(*keys, "page_title")
               .agg(*score_columns(rate), *counted)
-              .select(F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"),
+              .select(start.alias("window_start"), end.alias("window_end"),
                       "page_title", "avg_view_count", "decay_exponent", *[count] * bool(count)))
     return with_decayed_avg(scored, rate)
 
