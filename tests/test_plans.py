@@ -45,3 +45,7 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_dir):
 def test_window_scores_group_by_plain_values(spark, sf_dir):
     """A window as a key would hold both its ends in each row of the aggregate's tables."""
     assert "keys=[window#" not in _plan(trending.window_scores(spark, sf_dir))
+
+
+def test_article_summaries_need_no_shuffle(spark, sf_dir):
+    assert "Exchange" not in _plan(digest.summarize_articles(spark, sf_dir))
