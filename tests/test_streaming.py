@@ -59,6 +59,16 @@ def test_batches_failure_and_restart_do_not_change_result(spark, sf_dir, scratch
     assert log_rows.where("revision = 1").count() == sj.latest_scores(spark, paths).count()
 
 
+def test_large_periods_are_staged_as_several_files(spark, sf_dir, scratch, monkeypatch):
+    monkeypatch.setattr(topic, "FILE_MESSAGES", 100)
+    messages = spark.read.parquet(os.path.join(sf_dir.replace("sf0.01", "sf0.001"), "view_messages.parquet"))
+    staged = topic.stage_by_arrival(messages, f"{scratch}/staged", "20 days")
+    files = [f for _, _, names in os.walk(staged) for f in names if f.endswith(".parquet")]
+    assert len(files) >= messages.count() / 100
+    assert spark.read.parquet(staged).drop("period").exceptAll(messages).count() == 0
+    assert spark.read.parquet(staged).count() == messages.count()
+
+
 def test_score_stream_scans_the_topic_once(spark, sf_dir, scratch):
     query = sj.stream_window_scores(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),
                                     sj.StreamPaths.under(scratch))

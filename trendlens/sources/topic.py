@@ -35,6 +35,8 @@ MESSAGE_SCHEMA = T.StructType([
 # A delivered log also tells each message's period.
 DELIVERED_SCHEMA = T.StructType([*MESSAGE_SCHEMA.fields, T.StructField("period", T.StringType())])
 
+FILE_MESSAGES = 50_000     # in one staged file, so that many tasks can read a large period
+
 
 def read_kafka(spark: SparkSession, servers: str, topic: str = TOPIC,
                max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -68,11 +70,11 @@ def stage_by_arrival(messages: DataFrame, path: str, every: str = "6 hours", off
     """Write messages into one folder for each period of arrival, named so that names sort by time.
 
     Periods start every ``every``, counted from ``offset`` past midnight. Large periods are
-    written by several tasks.
+    written by several tasks, and as many files, which the tasks of a micro-batch share.
     """
     period = F.date_format(F.window("kafka_ts", every, every, offset).start, "yyyyMMdd'T'HHmmss")
     (messages.select(*MESSAGE_SCHEMA.fieldNames(), period.alias("period")).hint("rebalance", "period")
-     .write.partitionBy("period").parquet(path))
+     .write.option("maxRecordsPerFile", FILE_MESSAGES).partitionBy("period").parquet(path))
     return path
 
 
