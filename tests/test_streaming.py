@@ -69,6 +69,16 @@ def test_large_periods_are_staged_as_several_files(spark, sf_dir, scratch, monke
     assert spark.read.parquet(staged).count() == messages.count()
 
 
+def test_score_state_forgets_earlier_days(spark, scratch):
+    """Three days of made-up messages, one a day; the last two lie within the watermark."""
+    values = [(dt.datetime(2024, 1, day, 12), b"2024-01-01 00 en Often 2 desktop") for day in (1, 2, 3)]
+    messages = spark.createDataFrame([("t", 0, n, *v) for n, v in enumerate(values)], topic.MESSAGE_SCHEMA)
+    assert plan.scores_by_day(spark, messages, scratch).count() == 18
+    state = spark.read.format("statestore").load(os.path.join(scratch, "checkpoint"))
+    assert {r.day for r in state.selectExpr("day(key.window.start) AS day").collect()} == {2, 3}
+    assert plan.scores_by_day(spark, messages.limit(0), os.path.join(scratch, "empty")).count() == 0
+
+
 def test_score_stream_scans_the_topic_once(spark, sf_dir, scratch):
     query = sj.stream_window_scores(topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet")),
                                     sj.StreamPaths.under(scratch))

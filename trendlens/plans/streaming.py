@@ -1,8 +1,8 @@
 """Streaming jobs over the recorded hourly topic, run to completion.
 
-Each job reads the stored topic as a stream from its start (one file or a
-folder of files), runs with an ``availableNow`` trigger and a checkpoint in
-the session's work folder, and returns the latest revision of every key.
+Each job reads the stored topic as a stream from its start, at once or in
+periods of arrival, keeps its checkpoint in the session's work folder, and
+returns the latest revision of every key.
 On a cluster the same functions take a Kafka stream from
 :func:`trendlens.sources.topic.read_kafka` instead.
 """
@@ -16,6 +16,7 @@ from trendlens.operators import pageviews as pv
 from trendlens.operators import trending as tr
 from trendlens.session import scratch_path
 from trendlens.sources import topic
+from trendlens.sources.folders import exists
 from trendlens.sources.revisions import read_revisions
 from trendlens.sources.sinks import write_json, write_parquet
 from trendlens.sources.tables import read_table, table_path
@@ -27,9 +28,7 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_window_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = sj.StreamPaths.under(scratch_path(spark, "stream-scores"))
-    sj.stream_window_scores(_messages_stream(spark, tables_dir), paths).awaitTermination()
-    return sj.latest_scores(spark, paths)
+    return scores_by_day(spark, read_table(spark, tables_dir, "view_messages"), scratch_path(spark, "stream-scores"))
 
 
 def score_arrivals(spark: SparkSession, base: str, most: int | None = None, write: sj.BatchWriter | None = None) -> None:
@@ -43,6 +42,20 @@ def score_arrivals(spark: SparkSession, base: str, most: int | None = None, writ
         messages, paths, available_now=False, write=write), most)
 
 
+def scores_by_day(spark: SparkSession, messages: DataFrame, base: str) -> DataFrame:
+    """The latest scores of messages that are streamed in batches of a day of arrival.
+
+    The watermark drops a day's windows once the next day is in, so memory follows the
+    messages of a day and not those of the whole topic.
+    """
+    topic.stage_by_arrival(messages, f"{base}/staged", "1 day")
+    score_arrivals(spark, base)
+    paths = sj.StreamPaths.under(base)
+    if not exists(spark, paths.output):     # no message, so no batch
+        return tr.window_scores(pv.parse_messages(messages))
+    return sj.latest_scores(spark, paths)
+
+
 def score_revisions(spark: SparkSession, base: str) -> DataFrame:
     """The stored log of :func:`score_arrivals`: every revision of each window and title."""
     return read_revisions(spark, sj.StreamPaths.under(base).output, sj.SCORE_KEYS).select(
@@ -92,10 +105,8 @@ def approx_recent_views_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 def leaderboard_from_log(spark: SparkSession, log: str, base: str, k: int = 100) -> DataFrame:
     """Stream scores into a revision log, read the latest revisions, rank, and serve as JSON."""
-    paths = sj.StreamPaths.under(base)
-    sj.stream_window_scores(topic.read_log(spark, log), paths).awaitTermination()
-    write_parquet(tr.top_topics(tr.topic_totals(tr.latest_per_title(sj.latest_scores(spark, paths))), k),
-                  f"{base}/leaderboard")
+    scores = scores_by_day(spark, spark.read.schema(topic.MESSAGE_SCHEMA).parquet(log), base)
+    write_parquet(tr.top_topics(tr.topic_totals(tr.latest_per_title(scores)), k), f"{base}/leaderboard")
     board = spark.read.parquet(f"{base}/leaderboard")
     write_json(board, f"{base}/leaderboard-json")
     return board
