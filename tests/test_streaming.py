@@ -147,6 +147,14 @@ def test_summaries_of_idle_titles_are_dropped(spark, scratch):
     assert [r.key.page_title for r in state.select("key").collect()] == ["Often"]
 
 
+def test_recent_views_are_summed_without_python(spark, sf_dir, scratch):
+    messages = topic.read_log(spark, os.path.join(sf_dir, "view_messages.parquet"))
+    query = sj.stream_recent_views(messages, sj.StreamPaths.under(scratch))
+    query.awaitTermination()
+    plan_text = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan_text and "Pandas" not in plan_text and "Python" not in plan_text
+
+
 def test_dump_to_leaderboard_equals_batch_over_its_topic(spark, sf_dir, scratch):
     lines = spark.read.parquet(os.path.join(sf_dir, "hourly_lines.parquet"))
     base = os.path.join(scratch, "d2l")

@@ -95,7 +95,9 @@ def recent_views_reports(spark: SparkSession, messages: DataFrame, base: str, ev
     staged = topic.stage_by_arrival(messages, f"{base}/staged", every)
     sj.run_by_arrival(spark, staged, f"{base}/topic",
                       lambda arrived: sj.stream_recent_views(arrived, paths, available_now=False))
-    return spark.read.schema(sj.REPORT_SCHEMA).parquet(f"{paths.output}/batch_id=*")
+    if not exists(spark, paths.output):     # no message, so no batch
+        return spark.createDataFrame([], "report_time timestamp, page_title string, est_views double")
+    return sj.recent_views(spark, paths)
 
 
 def approx_recent_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
