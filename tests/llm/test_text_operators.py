@@ -250,6 +250,36 @@ def test_language_model_uses_context(spark):
     assert all(again[r.doc_id] == pytest.approx(r.score, rel=1e-4) for r in found)
 
 
+def test_language_model_learns_from_short_texts(spark):
+    """Context is learned from every text, also from made-up ones that are shorter than a window."""
+    rng = np.random.default_rng(4)
+    kinds = [[f"{a}{b}" for a in "bdfg" for b in "aeiou"], [f"{b}{a}" for a in "klmn" for b in "aeiou"]]
+    rows = [(n, " ".join(rng.choice(kinds[n % 2], 8)), n % 10 < 2) for n in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = lm.score_documents(docs, vocabulary()).where("held_out").collect()
+    assert sum(r.score for r in found) > sum(r.base_score for r in found) + 0.1 * sum(r.n_tokens for r in found)
+
+
+def test_training_windows_hold_every_id():
+    texts = [np.arange(1, n + 1) for n in (0, 5, 31, 32, 33, 100)]
+    ids = np.concatenate([[0], *[np.append(t, 0) for t in texts]])
+    start = np.cumsum([0, *[len(t) + 1 for t in texts[:-1]]])
+    windows = lm._windows(ids, start)
+    assert [w for w in windows[:, 1:].ravel() if w >= 0] == ids[1:].tolist()
+    assert len(windows) == sum(-(-(len(t) + 1) // lm.WINDOW) for t in texts) and (windows[:, 0] >= 0).all()
+
+
+def test_words_with_odd_white_space_are_spelled_alone():
+    words = ["a", "\xa0", "\u3000b", "\xa0", "\xa0", "c\xa0d", "\x85", "naïve", "'s"]
+    with open(vocabulary(), encoding="utf-8") as f:
+        reader = lm._Reader(f.read(), np.zeros(0, np.int64))
+    ids, start, others, text = reader.read([" ".join(words).encode(), b"", b"a"])
+    alone = [i + 1 for w in words for i in reader.codec.encode_word(" " + w)]
+    last = [i + 1 for i in reader.codec.encode_word(" a")]
+    assert ids.tolist() == [0, *alone, 0, 0, *last, 0] and start.tolist() == [0, len(alone) + 1, len(alone) + 2]
+    assert len(others) == len(words) + 1 and text.tolist() == [0] * len(words) + [2]
+
+
 def test_address_rules_and_templates(spark, none):
     rules = [("org/", False), ("bad.org/x", True), ("net/spam/", True), ("net/news/", False)]
     urls = {1: "http://A.Bad.org/xy?q", 2: "https://bad.org/z", 3: "x://org", 4: None, 5: "no host", 6: "http://notbad.org/x1#a"}
