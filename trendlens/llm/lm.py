@@ -369,7 +369,7 @@ def score_documents(docs: DataFrame, tokenizer_path: str, common_words: int = CO
         F.coalesce(F.sum(F.when(F.col("word") == 0, F.col("c"))), F.lit(0))).first()
     top = words.where("word != 0").orderBy(F.desc("c"), "word").limit(common_words).toPandas().sort_values("word")
     frequent = spark.sparkContext.broadcast((top["word"].to_numpy(np.int64), top["c"].to_numpy(np.int64)))
-    read = materialize(read_documents(docs, definition, frequent), "read-documents")
+    read = materialize(read_documents(docs, definition, frequent), "read-documents", compression="zstd")
     reader = _Reader(text, frequent.value[0])
     seen = company_of_ids(read, reader.starts_word)
     layer = new_layer(seen, reader.starts_word, reader.spelled)

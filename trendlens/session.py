@@ -82,12 +82,12 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, compression: str | None = None):
     """Write ``df`` as a table under the work folder and return it read back.
 
     Cuts lineage like a reliable checkpoint, but computes ``df`` once (an
     uncached checkpoint computes it twice: once to count, once to write).
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
