@@ -104,6 +104,24 @@ def test_phrase_matching_boundaries(spark):
     assert norm == "zébei gogof x"
 
 
+def test_phrases_are_searched_from_a_time_on(spark):
+    """Only articles within the span count, its start included; words, signs and several words alike."""
+    at = lambda day, hour: dt.datetime(2024, 3, day, hour)
+    docs = spark.createDataFrame([
+        (1, "foo and c ++", at(2, 22)), (2, "foo bar", at(2, 23)), (3, "foo, bar", at(4, 0) - dt.timedelta(microseconds=1)),
+        (4, "foo bar", at(4, 0)), (5, "foos c++", at(3, 5)), (6, "foo bar", None), (7, "c ++", at(3, 23))],
+        "doc_key bigint, text string, published_at timestamp")
+    phrases = spark.createDataFrame(
+        [(p, at(2, 23)) for p in ("foo", "foo bar", "++", "foo bar", "none", None, "")] + [("foo", at(2, 0)), ("foo", None)],
+        "phrase string, since timestamp")
+    found = nw.match_phrases(phrases, docs, since="since", span="25 hours")
+    assert sorted((r.phrase, r.since, r.doc_key) for r in found.collect()) == [
+        ("++", at(2, 23), 7), ("foo", at(2, 0), 1), ("foo", at(2, 0), 2),
+        ("foo", at(2, 23), 2), ("foo", at(2, 23), 3), ("foo bar", at(2, 23), 2)]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any("token" in line and "_day" in line for line in joins)      # old articles are not even candidates
+
+
 @pytest.mark.parametrize("page,title,paragraphs", [
     ('<p title="a>b">x', None, ["x"]),
     ("<p>1 < 2 and 3 > 2</p>", None, ["1 < 2 and 3 > 2"]),

@@ -144,15 +144,14 @@ def explain_view_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     spikes = materialize(tr.view_spikes(_english_hourly_views(spark, tables_dir), first)
                          .withColumn("phrase", nw.normalize_phrase(F.col("page_title"))), "view-spikes")
     docs = materialize(_article_docs(spark, tables_dir), "article-texts")
-    matches = nw.match_phrases(spikes.select("phrase").where("phrase <> ''").distinct(), docs).join(
-        docs.select("doc_key", "published_at"), "doc_key")
-    keys = ["page_title", "spike_hour"]
-    near = ((F.col("published_at") >= F.col("spike_hour") - F.expr("INTERVAL 24 HOURS"))
-            & (F.col("published_at") < F.col("spike_hour") + F.expr("INTERVAL 1 HOUR")))
-    news = (spikes.select(*keys, "phrase").join(matches, "phrase").where(near).groupBy(*keys)
+    spikes = spikes.withColumn("since", F.col("spike_hour") - F.expr("INTERVAL 24 HOURS"))
+    matches = nw.match_phrases(spikes.where("phrase <> ''"), docs, since="since", span="25 hours")
+    # titles that read the same share their news
+    news = (matches.groupBy("phrase", "since")
             .agg(F.count("*").alias("articles"), F.min(F.struct("published_at", "doc_key")).alias("first")))
-    return spikes.join(news, keys, "left").select(
-        *keys, "views", "usual_views", F.coalesce("articles", F.lit(0)).alias("articles"), F.col("first.doc_key").alias("first_article_id"))
+    return spikes.join(news, ["phrase", "since"], "left").select(
+        "page_title", "spike_hour", "views", "usual_views", F.coalesce("articles", F.lit(0)).alias("articles"),
+        F.col("first.doc_key").alias("first_article_id"))
 
 
 def views_news_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
