@@ -14,7 +14,7 @@ from trendlens.operators import trending as tr
 from trendlens.plans import streaming as plan
 from trendlens.plans import trending as batch_plan
 from trendlens.sources import topic
-from trendlens.sources.revisions import batch_writer, read_latest
+from trendlens.sources.revisions import _split, batch_writer, read_latest, read_revisions
 from trendlens.streaming import jobs as sj
 from tests.oracle import assert_same, duck_rows
 
@@ -101,6 +101,23 @@ def test_revision_reader_keeps_latest(spark, scratch):
     assert got == {"Comet": 4.0, None: None}
 
 
+@pytest.mark.parametrize("batches,apart", [
+    ([[1, 2, 3], [3, 4, 5], [5, 6], [7]], 4),               # in order: just the rows of windows 3 and 5 overlap
+    ([[4, 9], [1, 4, None], [4, 5, None], [2, 9]], 10),     # in no order
+    ([[None], [1, None], [2]], 2),
+])
+def test_only_overlapping_batches_are_compared(spark, scratch, batches, apart):
+    out = f"{scratch}/revisions"
+    for n, starts in enumerate(batches):
+        rows = [(s, title, float(n)) for s in starts for title in ("A", None)]
+        batch_writer(out)(spark.createDataFrame(rows, "window_start int, page_title string, avg_view_count double"), n)
+    for read in (read_revisions, read_latest):
+        rows = [read(spark, out, sj.SCORE_KEYS, rising=by) for by in (None, "window_start")]
+        plain, split = [sorted(repr(r) for r in df.select(*sorted(df.columns)).collect()) for df in rows]
+        assert plain == split
+    assert _split(spark.read.parquet(out), "window_start")[1].count() == 2 * apart
+
+
 def test_event_time_scores_drop_and_count_late_messages(spark, sf_dir):
     rows = plan.stream_event_time_scores(spark, sf_dir)
     batch = tr.window_scores(pv.parse_messages(spark.read.parquet(os.path.join(sf_dir, "view_messages.parquet")))

stream_window_scores_restart: shuffle only log rows that can repeat

Symptom: over 2.4 MB of messages the query shuffled 46 MB, and 394 MB over ten times as many.
Evidence: at the larger size 168 MB of it came from reading the log back: every row was dealt out by window and title to number its revisions, though only windows at the edge of two batches have more than one.
Fix: each batch's first and last window, one small row a batch, tell which rows can occur in another batch; only these are shuffled and numbered, in a log without order all of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1427 -> 1170 s, shuffle 3.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 4147 -> 3351 s, shuffle 19.82 -> 13.76 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 6.63 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1297 -> 1114 s, shuffle 3.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.76 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -58,7 +58,7 @@ def scores_by_day(spark: SparkSession, messages: DataFrame, base: str) -> DataFr
 
 def score_revisions(spark: SparkSession, base: str) -> DataFrame:
     """The stored log of :func:`score_arrivals`: every revision of each window and title."""
-    return read_revisions(spark, sj.StreamPaths.under(base).output, sj.SCORE_KEYS).select(
+    return read_revisions(spark, sj.StreamPaths.under(base).output, sj.SCORE_KEYS, rising="window_start").select(
         "batch_id", "revision", "window_start", "page_title", "avg_view_count", "decay_exponent")
 
 
